@@ -1,8 +1,10 @@
 """Scheduled jobs: each reads the tables under one folder and runs an operator.
 
 Every job has the signature ``job(spark, base) -> DataFrame`` where ``base``
-is the folder holding ``<table>.parquet``. Parameters that a user would pass
-are derived with the rules in :mod:`guildlens.params`.
+is the folder holding ``<table>.parquet``. Parameters a user would pass are
+derived with the rules in :mod:`guildlens.params`; jobs that write (ingest,
+export, appends) write below the shared folder named by
+``spark.checkpoint.dir``, each run into a fresh folder.
 """
 
 from __future__ import annotations
@@ -10,41 +12,64 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import params as P
-from .operators import report
+from .functions import utc_date
+from .operators import approx, games, graph, members, report, servers, sessions, voice
+from .session import fresh_dir
+from .sources import export, roster_files, sinks, snapshots
 from .tables import Tables
 
 
+def _report_args(t: Tables):
+    p = P.report_params(t.voice_users, t.user_guild)
+    return p
+
+
+# --- the overlap report and its parts --------------------------------------
+
 def overlap_report(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    p = P.report_params(t.voice_users, t.user_guild)
+    p = _report_args(t)
     return report.overlap_report(t.user_guild, t.voice_users, t.server_full_info,
                                  p.home_id, p.excluded_id, p.as_of)
 
 
 def report_preview(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    p = P.report_params(t.voice_users, t.user_guild)
+    p = _report_args(t)
     return report.report_preview(t.user_guild, t.voice_users, t.server_full_info,
                                  p.home_id, p.excluded_id, p.as_of)
 
 
+def overlap_report_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export the ordered report to a fresh folder and return it as read back."""
+    t = Tables(spark, base)
+    p = _report_args(t)
+    rows = report._report_rows(t.user_guild, t.voice_users, t.server_full_info,
+                               p.home_id, p.excluded_id, p.as_of)
+    path = fresh_dir(spark, "overlap-report-export")
+    run_ts = _dt.datetime.now(_dt.timezone.utc).replace(second=0, microsecond=0)
+    export.write_export(rows, report.report_order(), path, run_ts.isoformat())
+    return export.read_export(spark, path, list(report.REPORT_COLUMNS))
+
+
 def home_cohort(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    p = P.report_params(t.voice_users, t.user_guild)
+    p = _report_args(t)
     return report.home_cohort(t.user_guild, t.server_full_info, p.home_id, p.excluded_id)
 
 
 def peer_cohort(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    p = P.report_params(t.voice_users, t.user_guild)
+    p = _report_args(t)
     return report.peer_cohort(t.user_guild, t.server_full_info, p.home_id, p.excluded_id)
 
 
 def membership_overlap_pairs(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    p = P.report_params(t.voice_users, t.user_guild)
+    p = _report_args(t)
     return report.membership_overlap_pairs(t.user_guild, t.server_full_info,
                                            p.home_id, p.excluded_id)
 
@@ -69,3 +94,335 @@ def pair_voice_summary(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     as_of = P.latest_roster_date(t.user_guild)
     return report.pair_voice_summary(t.voice_users, as_of, as_of - _dt.timedelta(days=1))
+
+
+# --- voice dashboards --------------------------------------------------------
+
+def daily_voice_users(spark: SparkSession, base: str) -> DataFrame:
+    return voice.daily_voice_users(Tables(spark, base).voice_users)
+
+
+def weekly_voice(spark: SparkSession, base: str) -> DataFrame:
+    return voice.weekly_voice(Tables(spark, base).voice_users)
+
+
+def activity_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    return voice.activity_heatmap(Tables(spark, base).voice_users)
+
+
+def channel_load(spark: SparkSession, base: str) -> DataFrame:
+    return voice.channel_load(Tables(spark, base).voice_users)
+
+
+def server_detail(spark: SparkSession, base: str) -> DataFrame:
+    vu = Tables(spark, base).voice_users
+    return voice.server_detail(vu, P.busiest_servers(vu, 1)[0])
+
+
+def compare_servers_hourly(spark: SparkSession, base: str) -> DataFrame:
+    vu = Tables(spark, base).voice_users
+    a, b = (P.busiest_servers(vu, 2) * 2)[:2]
+    start, end = P.last_voice_hours(vu)
+    return voice.compare_servers_hourly(vu, a, b, start, end)
+
+
+def category_active_users(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    _, end = P.last_voice_hours(t.voice_users)
+    return voice.category_active_users(t.voice_users, t.server_full_info, end)
+
+
+def channel_name_history(spark: SparkSession, base: str) -> DataFrame:
+    return voice.channel_name_history(Tables(spark, base).voice_users)
+
+
+def cross_server_voice_users(spark: SparkSession, base: str) -> DataFrame:
+    vu = Tables(spark, base).voice_users
+    lo, hi = P.last_voice_week(vu)
+    return voice.cross_server_voice_users(vu, lo, hi)
+
+
+def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return voice.retention_cohorts(Tables(spark, base).voice_users)
+
+
+def voice_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.voice_sessions(Tables(spark, base).voice_users)
+
+
+def approx_session_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.approx_session_length_quantiles(Tables(spark, base).voice_users)
+
+
+def approx_daily_voice_users(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_daily_voice_users(Tables(spark, base).voice_users)
+
+
+def copresence_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return graph.copresence_pairs(Tables(spark, base).voice_users)
+
+
+def copresence_groups(spark: SparkSession, base: str) -> DataFrame:
+    return graph.copresence_groups(Tables(spark, base).voice_users)
+
+
+# --- games -------------------------------------------------------------------
+
+def top_games(spark: SparkSession, base: str) -> DataFrame:
+    return games.top_games(Tables(spark, base).user_activity)
+
+
+def daily_game_players(spark: SparkSession, base: str) -> DataFrame:
+    return games.daily_game_players(Tables(spark, base).user_activity)
+
+
+def approx_top_games(spark: SparkSession, base: str) -> DataFrame:
+    return games.approx_top_games(Tables(spark, base).user_activity)
+
+
+# --- rosters and members -----------------------------------------------------
+
+def roster_member_count(spark: SparkSession, base: str) -> DataFrame:
+    return members.roster_member_count(Tables(spark, base).user_guild)
+
+
+def booster_summary(spark: SparkSession, base: str) -> DataFrame:
+    return members.booster_summary(Tables(spark, base).user_guild)
+
+
+def new_account_joins(spark: SparkSession, base: str) -> DataFrame:
+    return members.new_account_joins(Tables(spark, base).user_guild)
+
+
+def member_churn(spark: SparkSession, base: str) -> DataFrame:
+    return members.member_churn(Tables(spark, base).user_guild)
+
+
+def role_changes(spark: SparkSession, base: str) -> DataFrame:
+    return members.role_changes(Tables(spark, base).user_guild)
+
+
+SEARCH_TEXT = "an"
+
+
+def member_search(spark: SparkSession, base: str) -> DataFrame:
+    ug = Tables(spark, base).user_guild
+    hi = P.latest_roster_date(ug)
+    return members.member_search(ug, None, hi - _dt.timedelta(days=6), hi, SEARCH_TEXT)
+
+
+def inactive_members(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    as_of = P.last_voice_time(t.voice_users).date() + _dt.timedelta(days=1)
+    return members.inactive_members(t.user_guild, t.voice_users, as_of)
+
+
+def first_voice_after_join(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return members.first_voice_after_join(t.user_guild, t.voice_users)
+
+
+def user_detail(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return members.user_detail(t.user_guild, t.voice_users, P.most_active_voice_user(t.voice_users))
+
+
+def member_migration_flows(spark: SparkSession, base: str) -> DataFrame:
+    ug = Tables(spark, base).user_guild
+    return members.member_migration_flows(ug, P.first_roster_date(ug), P.latest_roster_date(ug))
+
+
+def server_overlap_matrix(spark: SparkSession, base: str) -> DataFrame:
+    ug = Tables(spark, base).user_guild
+    return graph.server_overlap_matrix(ug, P.latest_roster_date(ug))
+
+
+def server_communities(spark: SparkSession, base: str) -> DataFrame:
+    ug = Tables(spark, base).user_guild
+    return graph.server_communities(ug, P.latest_roster_date(ug))
+
+
+def approx_server_similarity(spark: SparkSession, base: str) -> DataFrame:
+    ug = Tables(spark, base).user_guild
+    return graph.approx_server_similarity(ug, P.latest_roster_date(ug))
+
+
+# --- servers -----------------------------------------------------------------
+
+def server_growth(spark: SparkSession, base: str) -> DataFrame:
+    return servers.server_growth(Tables(spark, base).server_info)
+
+
+def roster_vs_size_gap(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return servers.roster_vs_size_gap(t.user_guild, t.server_info)
+
+
+def coverage_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return servers.coverage_summary(t.server_info, t.voice_users, t.user_guild)
+
+
+def server_overview(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    as_of = P.last_voice_time(t.voice_users).date() + _dt.timedelta(days=1)
+    return servers.server_overview(t.server_info, t.voice_users, t.server_full_info, as_of)
+
+
+def missed_ticks(spark: SparkSession, base: str) -> DataFrame:
+    return servers.missed_ticks(Tables(spark, base).server_info)
+
+
+def duplicate_sample_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return servers.duplicate_sample_audit(t.voice_users, t.server_info, t.user_activity)
+
+
+# --- landed roster files -----------------------------------------------------
+
+def roster_line_fields(spark: SparkSession, base: str) -> DataFrame:
+    return roster_files.roster_line_fields(Tables(spark, base).roster_lines)
+
+
+def role_cleaning(spark: SparkSession, base: str) -> DataFrame:
+    return roster_files.role_cleaning(Tables(spark, base).roster_lines)
+
+
+def roster_file_gate(spark: SparkSession, base: str) -> DataFrame:
+    return roster_files.roster_file_gate(Tables(spark, base).roster_lines)
+
+
+def roster_bot_rows(spark: SparkSession, base: str) -> DataFrame:
+    return roster_files.roster_bot_rows(Tables(spark, base).roster_lines)
+
+
+def ingest_audit(spark: SparkSession, base: str) -> DataFrame:
+    return roster_files.ingest_audit(Tables(spark, base).roster_lines)
+
+
+def roster_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Load the landed rosters into a fresh user_guild folder and read it back."""
+    lines = Tables(spark, base).roster_lines
+    run_ts = _dt.datetime.now(_dt.timezone.utc).replace(second=0, microsecond=0)
+    rows = roster_files.roster_ingest(lines, run_ts.isoformat())
+    path = fresh_dir(spark, "user-guild")
+    sinks.append_by_date(rows, path)
+    return spark.read.parquet(path).drop("snapshot_date")
+
+
+# --- landed snapshots --------------------------------------------------------
+
+def voice_channel_list(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.voice_channel_list(Tables(spark, base).channel_responses)
+
+
+def snapshot_members(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.snapshot_members(Tables(spark, base).server_snapshots)
+
+
+def playing_games(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.playing_games(Tables(spark, base).server_snapshots)
+
+
+def server_sizes_from_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.server_sizes_from_snapshots(Tables(spark, base).server_snapshots)
+
+
+def server_profile_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Write the profiles to a fresh date-partitioned table and read it back."""
+    rows = snapshots.server_profile_ingest(Tables(spark, base).server_snapshots)
+    path = fresh_dir(spark, "server-profile")
+    sinks.append_by_date(rows, path)
+    return spark.read.parquet(path).drop("snapshot_date")
+
+
+def collector_overlap(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.collector_overlap(Tables(spark, base).server_snapshots)
+
+
+def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Append the three fact tables of the landed day; return the voice rows written."""
+    t = Tables(spark, base)
+    root = fresh_dir(spark, "snapshot-ingest")
+    voice_rows = snapshots.snapshot_ingest(t.server_snapshots, t.channel_responses)
+    sinks.append_batches(voice_rows, f"{root}/voice_users")
+    sinks.append_batches(snapshots.server_sizes_from_snapshots(t.server_snapshots), f"{root}/server_info")
+    sinks.append_batches(snapshots.playing_games(t.server_snapshots), f"{root}/user_activity")
+    return sinks.read_batches(spark, f"{root}/voice_users").drop("snapshot_date")
+
+
+def voice_backfill_merge(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    incoming = snapshots.snapshot_ingest(t.server_snapshots, t.channel_responses)
+    return sinks.voice_backfill_merge(t.voice_users, incoming)
+
+
+def retry_safe_append(spark: SparkSession, base: str) -> DataFrame:
+    """Append every tick, then retry the ticks of the last stored day."""
+    vu = Tables(spark, base).voice_users
+    last_day = vu.agg(F.max(utc_date("datetime"))).scalar()
+    retry = vu.filter(utc_date("datetime") == last_day)
+    return sinks.retry_safe_append(vu, fresh_dir(spark, "voice-users"), retry)
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ----------
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating what each job returns, with the jobs' own defaults.
+
+    Parameters that the jobs derive from the tables appear here as the same
+    derivations written as subqueries.
+    """
+    busiest, second = P.BUSIEST_SERVER_SQL, P.SECOND_BUSIEST_SERVER_SQL
+    roster_day, first_roster_day = P.LATEST_ROSTER_DATE_SQL, P.FIRST_ROSTER_DATE_SQL
+    voice_day = P.LAST_VOICE_DATE_SQL
+    week_start = f"({voice_day} - INTERVAL 6 DAY)"
+    hours_start = f"CAST({week_start} AS TIMESTAMPTZ)"
+    hours_end = f"CAST({voice_day} + INTERVAL 1 DAY AS TIMESTAMPTZ)"
+    day_after_voice = f"CAST({voice_day} + INTERVAL 1 DAY AS DATE)"
+    return {
+        "overlap_report": report.overlap_report_sql(),
+        "current_season_servers": report.CURRENT_SEASON_SERVERS_SQL,
+        "display_name_history": members.DISPLAY_NAME_HISTORY_SQL,
+        "latest_user_profile": members.LATEST_USER_PROFILE_SQL,
+        "first_voice_date": voice.FIRST_VOICE_DATE_SQL,
+        "pair_voice_summary": report.pair_voice_summary_sql(
+            roster_day, f"CAST({roster_day} - INTERVAL 1 DAY AS DATE)"),
+        "daily_voice_users": voice.DAILY_VOICE_USERS_SQL,
+        "weekly_voice": voice.WEEKLY_VOICE_SQL,
+        "activity_heatmap": voice.ACTIVITY_HEATMAP_SQL,
+        "channel_load": voice.CHANNEL_LOAD_SQL,
+        "server_detail": voice.server_detail_sql(busiest),
+        "compare_servers_hourly": voice.compare_servers_hourly_sql(busiest, second, hours_start, hours_end),
+        "category_active_users": voice.category_active_users_sql(hours_end),
+        "channel_name_history": voice.CHANNEL_NAME_HISTORY_SQL,
+        "cross_server_voice_users": voice.cross_server_voice_users_sql(
+            f"CAST({week_start} AS DATE)", voice_day),
+        "retention_cohorts": voice.RETENTION_COHORTS_SQL,
+        "voice_sessions": sessions.voice_sessions_sql(),
+        "copresence_pairs": graph.copresence_pairs_sql(),
+        "top_games": games.top_games_sql(),
+        "daily_game_players": games.DAILY_GAME_PLAYERS_SQL,
+        "roster_member_count": members.ROSTER_MEMBER_COUNT_SQL,
+        "booster_summary": members.BOOSTER_SUMMARY_SQL,
+        "new_account_joins": members.new_account_joins_sql(),
+        "member_churn": members.MEMBER_CHURN_SQL,
+        "role_changes": members.ROLE_CHANGES_SQL,
+        "member_search": members.member_search_sql(
+            f"CAST({roster_day} - INTERVAL 6 DAY AS DATE)", roster_day, f"'{SEARCH_TEXT}'"),
+        "inactive_members": members.inactive_members_sql(day_after_voice),
+        "first_voice_after_join": members.FIRST_VOICE_AFTER_JOIN_SQL,
+        "user_detail": members.user_detail_sql(P.MOST_ACTIVE_VOICE_USER_SQL),
+        "member_migration_flows": members.member_migration_flows_sql(first_roster_day, roster_day),
+        "server_overlap_matrix": graph.server_overlap_matrix_sql(roster_day),
+        "server_growth": servers.SERVER_GROWTH_SQL,
+        "roster_vs_size_gap": servers.ROSTER_VS_SIZE_GAP_SQL,
+        "coverage_summary": servers.COVERAGE_SUMMARY_SQL,
+        "server_overview": servers.server_overview_sql(day_after_voice),
+        "missed_ticks": servers.MISSED_TICKS_SQL,
+        "duplicate_sample_audit": servers.DUPLICATE_SAMPLE_AUDIT_SQL,
+        "server_sizes_from_snapshots": snapshots.SERVER_SIZES_FROM_SNAPSHOTS_SQL,
+        "voice_channel_list": snapshots.VOICE_CHANNEL_LIST_SQL,
+        "snapshot_ingest": snapshots.SNAPSHOT_INGEST_SQL,
+        "playing_games": snapshots.PLAYING_GAMES_SQL,
+    }

@@ -294,3 +294,33 @@ def overlap_report_sql() -> str:
     from importlib.resources import files
 
     return files(__package__).joinpath("overlap_report.sql").read_text(encoding="utf-8")
+
+
+CURRENT_SEASON_SERVERS_SQL = """
+SELECT DISTINCT server_id, server_name, language, faction, clan_name, season, datetime, created_at,
+       vanity_url, owner_id, faction IS NOT NULL AS classified
+FROM server_full_info WHERE season = (SELECT max(season) FROM server_full_info)
+"""
+
+
+def pair_voice_summary_sql(as_of: str, digest_day: str) -> str:
+    """Reference SQL (DuckDB); the arguments are SQL date expressions."""
+    return f"""
+WITH v AS (
+    SELECT *, datetime BETWEEN CAST({as_of} - INTERVAL 7 DAY AS TIMESTAMPTZ)
+                           AND CAST({as_of} AS TIMESTAMPTZ) AS w
+    FROM voice_users
+),
+d AS (
+    SELECT *,
+           CASE WHEN CAST(datetime AS DATE) = {digest_day}
+                THEN strftime(datetime, '%Y-%m-%d %H:00:00') || ': ' || voice_name END AS h,
+           CASE WHEN w THEN strftime(datetime, '%Y-%m-%d') || ': ' || voice_name END AS dd
+    FROM v
+)
+SELECT user_id, server_id, bool_or(w) AS has_recent,
+       string_agg(DISTINCT h, chr(10) ORDER BY h) AS hour_digest,
+       string_agg(DISTINCT dd, chr(10) ORDER BY dd) AS day_digest,
+       CAST(max(CASE WHEN w THEN datetime END) AS DATE) AS last_voice
+FROM d GROUP BY user_id, server_id
+"""

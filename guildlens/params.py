@@ -69,3 +69,38 @@ def report_params(voice_users: DataFrame, user_guild: DataFrame) -> ReportParams
         excluded_id=collector_account(user_guild, home_id),
         as_of=latest_roster_date(user_guild),
     )
+
+
+def most_active_voice_user(voice_users: DataFrame) -> int:
+    row = (voice_users.groupBy("user_id").agg(F.countDistinct("datetime").alias("n"))
+           .orderBy(F.desc("n"), F.asc("user_id")).first())
+    return row["user_id"]
+
+
+def last_voice_week(voice_users: DataFrame) -> tuple[_dt.date, _dt.date]:
+    """The seven UTC dates ending with the last voice sample's date."""
+    last = last_voice_time(voice_users).date()
+    return last - _dt.timedelta(days=6), last
+
+
+def last_voice_hours(voice_users: DataFrame) -> tuple[_dt.datetime, _dt.datetime]:
+    """[start, end) on hour boundaries spanning the last seven sampled days."""
+    first_day, last_day = last_voice_week(voice_users)
+    start = _dt.datetime.combine(first_day, _dt.time())
+    end = _dt.datetime.combine(last_day + _dt.timedelta(days=1), _dt.time())
+    return start, end
+
+
+# The same defaults as SQL expressions (DuckDB), for reference queries.
+BUSIEST_SERVER_SQL = (
+    "(SELECT server_id FROM voice_users GROUP BY server_id "
+    "ORDER BY count(*) DESC, server_id LIMIT 1)")
+SECOND_BUSIEST_SERVER_SQL = (
+    "(SELECT server_id FROM voice_users GROUP BY server_id "
+    "ORDER BY count(*) DESC, server_id LIMIT 1 OFFSET 1)")
+LATEST_ROSTER_DATE_SQL = "(SELECT max(CAST(datetime AS DATE)) FROM user_guild)"
+FIRST_ROSTER_DATE_SQL = "(SELECT min(CAST(datetime AS DATE)) FROM user_guild)"
+LAST_VOICE_DATE_SQL = "(SELECT max(CAST(datetime AS DATE)) FROM voice_users)"
+MOST_ACTIVE_VOICE_USER_SQL = (
+    "(SELECT user_id FROM voice_users GROUP BY user_id "
+    "ORDER BY count(DISTINCT datetime) DESC, user_id LIMIT 1)")
