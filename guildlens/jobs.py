@@ -426,3 +426,60 @@ def reference_sql() -> dict[str, str]:
         "snapshot_ingest": snapshots.SNAPSHOT_INGEST_SQL,
         "playing_games": snapshots.PLAYING_GAMES_SQL,
     }
+
+
+# --- streaming ---------------------------------------------------------------
+# Each stream job processes everything available under ``base`` and stops
+# (trigger availableNow); its checkpoint and tables live in a fresh folder
+# below the shared root, so running the job again starts a new pipeline.
+
+def stream_hourly_online(spark: SparkSession, base: str) -> DataFrame:
+    from .streaming import aggregates as A
+    return A.hourly_online(spark, A.stream_of(spark, base, "voice_users"),
+                           fresh_dir(spark, "stream-hourly-online"))
+
+
+def stream_channel_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    from .streaming import aggregates as A
+    return A.channel_occupancy(spark, A.stream_of(spark, base, "voice_users"),
+                               fresh_dir(spark, "stream-channel-occupancy"))
+
+
+def stream_game_players_hourly(spark: SparkSession, base: str) -> DataFrame:
+    from .streaming import aggregates as A
+    return A.game_players_hourly(spark, A.stream_of(spark, base, "user_activity"),
+                                 fresh_dir(spark, "stream-game-players"))
+
+
+def stream_tick_health(spark: SparkSession, base: str) -> DataFrame:
+    from .streaming import aggregates as A
+    return A.tick_health(spark, A.stream_of(spark, base, "server_info"),
+                         fresh_dir(spark, "stream-tick-health"))
+
+
+def stream_server_size_latest(spark: SparkSession, base: str) -> DataFrame:
+    from .streaming import aggregates as A
+    return A.server_size_latest(spark, A.stream_of(spark, base, "server_info"),
+                                fresh_dir(spark, "stream-server-size"))
+
+
+def stream_voice_sessions(spark: SparkSession, base: str) -> DataFrame:
+    from .streaming import aggregates as A
+    from .streaming.sessions import session_stream
+    return session_stream(spark, A.stream_of(spark, base, "voice_users"),
+                          fresh_dir(spark, "stream-voice-sessions"))
+
+
+def stream_roster_ingest(spark: SparkSession, base: str) -> DataFrame:
+    from .streaming import aggregates as A
+    from .streaming.ingest import roster_stream_ingest
+    return roster_stream_ingest(spark, A.stream_of(spark, base, "roster_lines"),
+                                fresh_dir(spark, "stream-roster-ingest"))
+
+
+def stream_presence_ingest(spark: SparkSession, base: str) -> DataFrame:
+    from .streaming import aggregates as A
+    from .streaming.ingest import presence_stream_ingest
+    return presence_stream_ingest(spark, A.stream_of(spark, base, "server_snapshots"),
+                                  A.stream_of(spark, base, "channel_responses"),
+                                  fresh_dir(spark, "stream-presence-ingest"))
