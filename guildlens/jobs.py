@@ -382,6 +382,7 @@ def reference_sql() -> dict[str, str]:
     day_after_voice = f"CAST({voice_day} + INTERVAL 1 DAY AS DATE)"
     return {
         "overlap_report": report.overlap_report_sql(),
+        "sql_over_tables": report.overlap_report_sql(),
         "current_season_servers": report.CURRENT_SEASON_SERVERS_SQL,
         "display_name_history": members.DISPLAY_NAME_HISTORY_SQL,
         "latest_user_profile": members.LATEST_USER_PROFILE_SQL,
@@ -483,3 +484,39 @@ def stream_presence_ingest(spark: SparkSession, base: str) -> DataFrame:
     return presence_stream_ingest(spark, A.stream_of(spark, base, "server_snapshots"),
                                   A.stream_of(spark, base, "channel_responses"),
                                   fresh_dir(spark, "stream-presence-ingest"))
+
+
+# --- models ------------------------------------------------------------------
+
+def game_taste_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from .operators import models
+    return models.game_taste_clusters(Tables(spark, base).user_activity)
+
+
+def churn_model(spark: SparkSession, base: str) -> DataFrame:
+    from .operators import models
+    t = Tables(spark, base)
+    return models.churn_model(t.user_guild, t.voice_users, t.user_activity)
+
+
+def faction_classifier(spark: SparkSession, base: str) -> DataFrame:
+    from .operators import models
+    t = Tables(spark, base)
+    return models.faction_classifier(t.user_guild, t.server_full_info, P.latest_roster_date(t.user_guild))
+
+
+def server_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    from .operators import models
+    t = Tables(spark, base)
+    return models.server_recommendations(t.voice_users, t.user_guild)
+
+
+# --- stored SQL --------------------------------------------------------------
+
+def sql_over_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The stored overlap-report SQL with the scheduled job's parameters."""
+    from .plans.sql_runner import sql_over_tables as run, stored_sql
+    t = Tables(spark, base)
+    p = _report_args(t)
+    return run(spark, base, stored_sql("overlap_report"),
+               {"home_id": p.home_id, "excluded_id": p.excluded_id, "as_of": p.as_of})

@@ -269,6 +269,19 @@ def report_order() -> list[Column]:
         F.col("user_name").asc_nulls_last(),
         F.col("user_id").asc_nulls_last(),
         F.col("server2_server_id").asc_nulls_last(),
+        # Rows equal in all of the above differ elsewhere; order them fully
+        # so the report (and its preview) is deterministic.
+        F.col("datetime_s2_role").asc_nulls_last(),
+        F.col("server1_roles").asc_nulls_last(),
+        F.col("server2_roles").asc_nulls_last(),
+        F.col("server1_joined_at").asc_nulls_last(),
+        F.col("server2_joined_at").asc_nulls_last(),
+        F.col("faction").asc_nulls_last(),
+        F.col("min_date_info_server2_at").asc_nulls_last(),
+        F.col("clan_name").asc_nulls_last(),
+        F.col("server_language").asc_nulls_last(),
+        F.col("last_voice").asc_nulls_last(),
+        F.col("avatar").asc_nulls_last(),
     ]
 
 
