@@ -86,8 +86,10 @@ def new_account_joins_sql(days: int = 7) -> str:
     return f"""
 WITH r AS (
     SELECT server_id, user_id,
-           arg_max(created_at, (datetime, joined_at, created_at)) AS created_at,
-           arg_max(joined_at, (datetime, joined_at, created_at)) AS joined_at
+           arg_max_null(created_at, (datetime, coalesce(joined_at, TIMESTAMPTZ '0001-01-01'),
+                                     coalesce(created_at, TIMESTAMPTZ '0001-01-01'))) AS created_at,
+           arg_max_null(joined_at, (datetime, coalesce(joined_at, TIMESTAMPTZ '0001-01-01'),
+                                    coalesce(created_at, TIMESTAMPTZ '0001-01-01'))) AS joined_at
     FROM user_guild GROUP BY 1, 2
 )
 SELECT server_id, user_id, created_at, joined_at,
@@ -285,7 +287,8 @@ def first_voice_after_join(user_guild: DataFrame, voice_users: DataFrame) -> Dat
 
 FIRST_VOICE_AFTER_JOIN_SQL = """
 WITH m AS (
-    SELECT user_id, server_id, arg_max(joined_at, (datetime, joined_at)) AS joined_at
+    SELECT user_id, server_id,
+           arg_max_null(joined_at, (datetime, coalesce(joined_at, TIMESTAMPTZ '0001-01-01'))) AS joined_at
     FROM user_guild GROUP BY 1, 2
 ),
 f AS (

@@ -1,4 +1,6 @@
-"""Every job with reference SQL returns the same rows as DuckDB at sf0.01."""
+"""Every job with reference SQL returns the same rows as DuckDB (sf0.01 and odd rows)."""
+
+import os
 
 import pytest
 
@@ -10,14 +12,21 @@ REFERENCE = jobs.reference_sql()
 ORDERED = {"overlap_report"}
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+_CONS = {}
+
+
+def _con(base):
+    if base not in _CONS:
+        _CONS[base] = duck(base)
+    return _CONS[base]
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_job_matches_reference(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference(spark, data_dir, name, sf):
+    base = os.path.join(data_dir, sf)
+    con = _con(base)
+    df = getattr(jobs, name)(spark, base)
     got = rows_of_spark(df)
     want = rows_of_duck(con, REFERENCE[name])
     assert len(df.columns) == len(con.execute(REFERENCE[name]).description)
