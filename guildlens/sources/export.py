@@ -32,6 +32,9 @@ CSV_OPTIONS = {
 }
 
 
+_READ_NULL = "\u0000null\u0000"
+
+
 def number_rows(df: DataFrame, order: list[Column]) -> DataFrame:
     """Add ``row_no``, the 1-based position of each row in ``order``."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -71,7 +74,10 @@ def write_export(df: DataFrame, order: list[Column], path: str,
 def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an export back as text columns, with an integer ``row_no``."""
     schema = ", ".join(["row_no int", *[f"`{c}` string" for c in columns]])
-    opts = dict(CSV_OPTIONS, multiLine="true")
+    # An unquoted empty field is NULL and a quoted one ("") the empty string:
+    # the parser hands back nullValue for the first, so make it a token that
+    # no text field can equal.
+    opts = dict(CSV_OPTIONS, multiLine="true", emptyValue="", nullValue=_READ_NULL)
     return spark.read.options(**opts).schema(schema).csv(f"{path}/rows")
 
 
