@@ -1,13 +1,22 @@
 """Voice sessions emitted as they close, from a stream of presence samples.
 
-Every batch stores its distinct samples (per day and batch, replay-safe)
-and advances a watermark: the newest sample seen minus the lateness bound.
-A session is closed once the watermark has passed its end by more than the
-gap; closed sessions of the keys the batch touched are emitted once into
-the output and never revised. A sample older than the previous watermark
-would revise an emitted session, so it goes to the backfill table instead
-of the stream. When the stream has ended, the still-open sessions are
-emitted.
+State lives in tables under one folder, each written per batch with
+dynamic partition overwrite so a replayed batch only rewrites itself:
+
+* ``samples``: the distinct on-time samples, by (day, batch);
+* ``watermarks``: the newest sample time seen by each batch;
+* ``sessions``: the emitted sessions, by emitting batch;
+* ``pending``: keys with a session still open after each batch;
+* ``backfill``: late samples, older than the previous watermark.
+
+A batch examines the keys it touched plus the keys left pending, rebuilds
+their sessions from the samples after their last emitted session, emits
+those the watermark (newest sample minus the lateness bound) has passed by
+more than the gap, and records the rest as pending. An emitted session can
+never change: an on-time sample lies after the watermark, so beyond the
+gap of every emitted session. A late sample could change one, so it goes
+to the backfill table for a batch repair instead. When the stream has
+ended, the pending sessions are emitted.
 """
 
 from __future__ import annotations
@@ -22,72 +31,120 @@ from ..operators.sessions import DEFAULT_GAP_MINUTES, SESSION_KEYS, voice_sessio
 from .common import run_available
 
 OUTPUT_COLUMNS = ("user_id", "server_id", "voice_id", "session_start", "session_end", "samples")
+EMPTY_SESSIONS = ("user_id long, server_id long, voice_id long, session_start timestamp, "
+                  "session_end timestamp, samples long")
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, day: bool = True) -> None:
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = False) -> None:
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df.withColumn("batch", F.lit(int(batch_id)))
-    cols = ["day", "batch"] if day else ["batch"]
-    out.write.mode("overwrite").partitionBy(*cols).parquet(path)
+    out.write.mode("overwrite").partitionBy(*(["day", "batch"] if by_day else ["batch"])).parquet(path)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except Exception:  # the table has no batch yet
         return None
 
 
-def session_stream(spark: SparkSession, stream: DataFrame, root: str,
-                   gap_minutes: int = DEFAULT_GAP_MINUTES,
-                   lateness: _dt.timedelta = _dt.timedelta(hours=2)) -> DataFrame:
-    samples_path, late_path = f"{root}/samples", f"{root}/backfill"
-    out_path, marks_path = f"{root}/sessions", f"{root}/watermarks"
-    gap_us = gap_minutes * 60 * 1_000_000
+class SessionState:
+    def __init__(self, spark: SparkSession, root: str, gap_minutes: int, lateness: _dt.timedelta):
+        self.spark = spark
+        self.samples, self.backfill = f"{root}/samples", f"{root}/backfill"
+        self.sessions, self.pending = f"{root}/sessions", f"{root}/pending"
+        self.marks = f"{root}/watermarks"
+        self.gap_minutes = gap_minutes
+        self.gap_us = gap_minutes * 60 * 1_000_000
+        self.late_us = int(lateness.total_seconds() * 1_000_000)
 
-    def emit(batch_id: int, keys: DataFrame | None, watermark_us: int | None) -> None:
-        samples = _read(spark, samples_path)
+    def previous_newest(self, batch_id: int) -> int | None:
+        marks = _read(self.spark, self.marks)
+        if marks is None:
+            return None
+        return marks.filter(F.col("batch") < batch_id).agg(F.max("newest_us")).first()[0]
+
+    def previous_pending(self, batch_id: int) -> DataFrame | None:
+        pending = _read(self.spark, self.pending)
+        if pending is None:
+            return None
+        last = pending.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        if last is None:
+            return None
+        return pending.filter(F.col("batch") == last).select(*SESSION_KEYS)
+
+    def emit(self, batch_id: int, keys: DataFrame | None, watermark_us: int | None) -> None:
+        samples = _read(self.spark, self.samples)
         if samples is None:
             return
+        samples = samples.select(*SESSION_KEYS, "datetime")
         if keys is not None:
             samples = samples.join(keys, list(SESSION_KEYS), "left_semi")
-        sess = voice_sessions(samples.select(*SESSION_KEYS, "datetime"), gap_minutes)
-        if watermark_us is not None:
-            sess = sess.filter(F.unix_micros("session_end") + F.lit(gap_us) < F.lit(watermark_us))
-        done = _read(spark, out_path)
+        done = _read(self.spark, self.sessions)
         if done is not None:
-            done = done.filter(F.col("batch") != int(batch_id))
-            sess = sess.join(done.select(*SESSION_KEYS, "session_start"),
-                             [*SESSION_KEYS, "session_start"], "left_anti")
-        _overwrite_batch(sess.select(*OUTPUT_COLUMNS), out_path, batch_id, day=False)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        marks = _read(spark, marks_path)
-        prev = None
-        if marks is not None:
-            prev = marks.filter(F.col("batch") < int(batch_id)).agg(F.max("newest_us")).first()[0]
-        prev_mark = None if prev is None else prev - int(lateness.total_seconds() * 1e6)
+            done = done.filter(F.col("batch") != batch_id)
+            last_end = done.groupBy(*SESSION_KEYS).agg(F.max("session_end").alias("_last_end"))
+            samples = (samples.join(last_end, list(SESSION_KEYS), "left")
+                       .filter(F.col("_last_end").isNull() | (F.col("datetime") > F.col("_last_end")))
+                       .drop("_last_end"))
+        sess = voice_sessions(samples, self.gap_minutes)
+        if watermark_us is None:
+            closed = F.lit(True)
+        else:
+            closed = F.unix_micros("session_end") + F.lit(self.gap_us) < F.lit(watermark_us)
+        sess = sess.withColumn("_closed", closed).checkpoint()
+        _overwrite_batch(sess.filter("_closed").select(*OUTPUT_COLUMNS), self.sessions, batch_id)
+        _overwrite_batch(sess.filter(~F.col("_closed")).select(*SESSION_KEYS).distinct(),
+                         self.pending, batch_id)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        prev = self.previous_newest(batch_id)
         rows = batch.select(*SESSION_KEYS, "datetime").distinct().withColumn("day", utc_date("datetime"))
-        is_late = (F.unix_micros("datetime") < F.lit(prev_mark)) if prev_mark is not None else F.lit(False)
-        _overwrite_batch(rows.filter(is_late), late_path, batch_id)
-        on_time = rows.filter(~is_late)
-        _overwrite_batch(on_time, samples_path, batch_id)
-        newest = on_time.agg(F.max(F.unix_micros("datetime"))).first()[0]
-        newest = max(x for x in (newest, prev) if x is not None) if (newest or prev) else None
-        (spark.createDataFrame([(newest,)], "newest_us long")
+        if prev is not None:
+            late = F.unix_micros("datetime") < F.lit(prev - self.late_us)
+        else:
+            late = F.lit(False)
+        rows = rows.withColumn("_late", late).checkpoint()
+        _overwrite_batch(rows.filter("_late").drop("_late"), self.backfill, batch_id, by_day=True)
+        on_time = rows.filter(~F.col("_late")).drop("_late")
+        _overwrite_batch(on_time, self.samples, batch_id, by_day=True)
+        newest_here = on_time.agg(F.max(F.unix_micros("datetime"))).first()[0]
+        newest = max([x for x in (prev, newest_here) if x is not None], default=None)
+        (self.spark.createDataFrame([(newest,)], "newest_us long")
          .withColumn("batch", F.lit(int(batch_id)))
-         .write.mode("overwrite").partitionBy("batch").parquet(marks_path))
+         .write.mode("overwrite").partitionBy("batch").parquet(self.marks))
+        keys = on_time.select(*SESSION_KEYS).distinct()
+        pending = self.previous_pending(batch_id)
+        if pending is not None:
+            keys = keys.unionByName(pending).distinct()
         if newest is not None:
-            keys = on_time.select(*SESSION_KEYS).distinct()
-            emit(batch_id, keys, newest - int(lateness.total_seconds() * 1e6))
-
-    run_available(stream, process, f"{root}/checkpoint")
-    # The stream has ended: emit what is still open (batch id after the last).
-    marks = _read(spark, marks_path)
-    final_id = 0 if marks is None else marks.agg(F.max("batch")).first()[0] + 1
-    emit(final_id, None, None)
-    out = _read(spark, out_path)
+            self.emit(batch_id, keys, newest - self.late_us)
+
+    def finish(self) -> None:
+        marks = _read(self.spark, self.marks)
+        if marks is None:
+            return
+        final_id = marks.agg(F.max("batch")).first()[0] + 1
+        self.emit(final_id, self.previous_pending(final_id), None)
+
+
+def session_stream(spark: SparkSession, stream: DataFrame, root: str,
+                   gap_minutes: int = DEFAULT_GAP_MINUTES,
+                   lateness: _dt.timedelta = _dt.timedelta(hours=2),
+                   finish: bool = True) -> DataFrame:
+    """Run the session stream over what is available; emit open sessions at the end.
+
+    With ``finish=False`` the open sessions stay pending, as in a stream
+    that will resume; late samples are in ``<root>/backfill``.
+    """
+    from ..session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    state = SessionState(spark, root, gap_minutes, lateness)
+    run_available(stream, state.process, f"{root}/checkpoint")
+    if finish:
+        state.finish()
+    out = _read(spark, state.sessions)
     if out is None:
-        return spark.createDataFrame([], "user_id long, server_id long, voice_id long, "
-                                         "session_start timestamp, session_end timestamp, samples long")
+        return spark.createDataFrame([], EMPTY_SESSIONS)
     return out.select(*OUTPUT_COLUMNS)
