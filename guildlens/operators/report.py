@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import day_text, hour_text, sorted_distinct_join, utc_date
@@ -207,19 +207,21 @@ def _report_rows(user_guild: DataFrame, voice_users: DataFrame, server_full_info
                  home_id: int, excluded_id: int, as_of: _dt.date | str) -> DataFrame:
     pairs = membership_overlap_pairs(user_guild, server_full_info, home_id, excluded_id)
     roster_day = user_guild.agg(F.max(utc_date("datetime"))).scalar()
-    pair_keys = pairs.select("user_id", F.col("server2_server_id").alias("server_id")).distinct()
 
-    # Only the pairs' voice rows matter; the semi-join shrinks the scan
-    # before the per-pair aggregation.
-    pair_voice = voice_users.join(pair_keys, ["user_id", "server_id"], "left_semi")
-    summary = pair_voice_summary(pair_voice, as_of, F.date_sub(roster_day, 1)).select(
+    # Every lookup is restricted to the home cohort's users: a filtered scan
+    # of one server's roster (the home id is pushed into the Parquet scan),
+    # cheap to repeat, so the pairs themselves are planned only once.
+    home_users = home_cohort(user_guild, server_full_info, home_id, excluded_id).select("user_id").distinct()
+    peer_voice = (voice_users.filter(F.col("server_id") != F.lit(home_id))
+                  .join(home_users, "user_id", "left_semi"))
+    summary = pair_voice_summary(peer_voice, as_of, F.date_sub(roster_day, 1)).select(
         "user_id", F.col("server_id").alias("server2_server_id"),
         "has_recent", "hour_digest", "day_digest", "last_voice",
         F.lit(True).alias("has_voice"),
     )
-    pair_users = pairs.select("user_id").distinct()
-    profile = latest_user_profile(user_guild.join(pair_users, "user_id", "left_semi"))
-    names = display_name_history(user_guild.join(pair_users, "user_id", "left_semi"))
+    home_rows = user_guild.join(home_users, "user_id", "left_semi")
+    profile = latest_user_profile(home_rows)
+    names = display_name_history(home_rows)
     first_voice = first_voice_date(voice_users).withColumnRenamed("server_id", "server2_server_id")
 
     # A single-space role text hides the pair's voice history (but not its
@@ -249,13 +251,10 @@ def _report_rows(user_guild: DataFrame, voice_users: DataFrame, server_full_info
         )
     )
     # Rows per peer server name, counted before the final DISTINCT; a NULL
-    # name counts 0. Aggregating and joining back keeps a popular name
-    # from landing whole in one window partition.
-    counts = rows.groupBy("server2_name").agg(F.count("server2_name").alias("count_common_server"))
-    rows = rows.join(
-        counts.withColumnRenamed("server2_name", "_name"),
-        rows["server2_name"].eqNullSafe(F.col("_name")), "left",
-    ).drop("_name")
+    # name counts 0. One window partition holds the report rows of one peer
+    # name, at most one per home member, and spills if it must.
+    rows = rows.withColumn("count_common_server",
+                           F.count("server2_name").over(Window.partitionBy("server2_name")))
     return rows.select(*REPORT_COLUMNS).distinct()
 
 
