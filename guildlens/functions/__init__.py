@@ -4,6 +4,7 @@ from .columns import (
     day_text,
     hour_text,
     games_of,
+    on_dates,
     sorted_distinct_join,
     utc_date,
     week_start,
@@ -19,6 +20,7 @@ __all__ = [
     "hour_text",
     "is_bot_flags",
     "null_missing",
+    "on_dates",
     "parse_roster_date",
     "server_ref_from_name",
     "sorted_distinct_join",

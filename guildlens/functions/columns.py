@@ -50,3 +50,26 @@ def games_of(names: Column | str) -> Column:
     """
     parts = F.split(names, ", ", -1)
     return F.filter(parts, lambda p: p != F.lit(""))
+
+
+PARTITION_DATE = "snapshot_date"
+
+
+def on_dates(df, lo=None, hi=None, ts: str = "datetime"):
+    """Rows whose UTC date of ``ts`` lies in [lo, hi] (either bound optional).
+
+    Stored fact tables are partitioned by ``snapshot_date``, the UTC date of
+    ``datetime``; when that column is present the same bounds are applied to
+    it, so Spark prunes whole partitions instead of reading all history.
+    """
+    day = utc_date(ts)
+    cond = F.lit(True)
+    for bound, op in ((lo, "ge"), (hi, "le")):
+        if bound is None:
+            continue
+        b = bound if isinstance(bound, Column) else F.to_date(F.lit(str(bound)))
+        cond = cond & (day >= b if op == "ge" else day <= b)
+        if PARTITION_DATE in df.columns and ts == "datetime":
+            part = F.col(PARTITION_DATE)
+            cond = cond & (part >= b if op == "ge" else part <= b)
+    return df.filter(cond)

@@ -142,6 +142,10 @@ def cross_server_voice_users(spark: SparkSession, base: str) -> DataFrame:
     return voice.cross_server_voice_users(vu, lo, hi)
 
 
+def server_peak_hours(spark: SparkSession, base: str) -> DataFrame:
+    return voice.server_peak_hours(Tables(spark, base).voice_users)
+
+
 def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return voice.retention_cohorts(Tables(spark, base).voice_users)
 
@@ -400,6 +404,7 @@ def reference_sql() -> dict[str, str]:
         "cross_server_voice_users": voice.cross_server_voice_users_sql(
             f"CAST({week_start} AS DATE)", voice_day),
         "retention_cohorts": voice.RETENTION_COHORTS_SQL,
+        "server_peak_hours": voice.server_peak_hours_sql(),
         "voice_sessions": sessions.voice_sessions_sql(),
         "copresence_pairs": graph.copresence_pairs_sql(),
         "top_games": games.top_games_sql(),

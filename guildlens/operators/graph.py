@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import utc_date
+from ..functions import on_dates, utc_date
 from ..session import ensure_checkpoint_dir
 
 DEFAULT_MIN_TICKS = 3
@@ -107,7 +107,7 @@ def copresence_groups(voice_users: DataFrame, min_ticks: int = DEFAULT_MIN_TICKS
 
 def day_members(user_guild: DataFrame, day: _dt.date | str | Column) -> DataFrame:
     """Distinct (server, user) with a roster row dated ``day``."""
-    return (user_guild.filter(utc_date("datetime") == _date(day))
+    return (on_dates(user_guild, _date(day), _date(day))
             .select("server_id", "user_id").distinct())
 
 

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import utc_date
+from ..functions import on_dates, utc_date
 
 
 def _date(v: _dt.date | str | Column) -> Column:
@@ -193,10 +193,8 @@ def member_search(user_guild: DataFrame, servers: list[int] | None = None,
     rows = user_guild
     if servers is not None:
         rows = rows.filter(F.col("server_id").isin(list(servers)))
-    if from_date is not None:
-        rows = rows.filter(utc_date("datetime") >= _date(from_date))
-    if to_date is not None:
-        rows = rows.filter(utc_date("datetime") <= _date(to_date))
+    rows = on_dates(rows, None if from_date is None else _date(from_date),
+                    None if to_date is None else _date(to_date))
     if q is not None:
         needle = F.lower(F.lit(q))
         rows = rows.filter(
@@ -236,7 +234,8 @@ def inactive_members(user_guild: DataFrame, voice_users: DataFrame,
         F.min_by("user_name", order).alias("user_name"))
     end = _date(as_of).cast("timestamp")
     start = F.date_sub(_date(as_of), days).cast("timestamp")
-    recent = voice_users.filter((F.col("datetime") >= start) & (F.col("datetime") < end))
+    recent = on_dates(voice_users, F.date_sub(_date(as_of), days), _date(as_of)).filter(
+        (F.col("datetime") >= start) & (F.col("datetime") < end))
     member_voice = voice_users.join(members.select("server_id", "user_id"),
                                     ["server_id", "user_id"], "left_semi")
     last_voice = member_voice.groupBy("server_id", "user_id").agg(
@@ -345,9 +344,9 @@ FROM r FULL JOIN v ON r.server_id = v.server_id
 def member_migration_flows(user_guild: DataFrame, from_date: _dt.date | str,
                            to_date: _dt.date | str) -> DataFrame:
     """Users who left one server and joined another between two roster dates."""
-    dated = user_guild.select("user_id", "server_id", utc_date("datetime").alias("day"))
-    on_from = dated.filter(F.col("day") == _date(from_date)).select("user_id", "server_id").distinct()
-    on_to = dated.filter(F.col("day") == _date(to_date)).select("user_id", "server_id").distinct()
+    on_from = (on_dates(user_guild, _date(from_date), _date(from_date))
+               .select("user_id", "server_id").distinct())
+    on_to = on_dates(user_guild, _date(to_date), _date(to_date)).select("user_id", "server_id").distinct()
     both = on_from.select("server_id").distinct().join(
         on_to.select("server_id").distinct(), "server_id")
     on_from = on_from.join(both, "server_id", "left_semi")

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import utc_date
+from ..functions import on_dates, utc_date
 from .members import roster_member_count
 from .report import current_season
 
@@ -110,7 +110,8 @@ def server_overview(server_info: DataFrame, voice_users: DataFrame, server_full_
     end = _date(as_of).cast("timestamp")
     start = F.date_sub(_date(as_of), days).cast("timestamp")
     recent = (
-        voice_users.filter((F.col("datetime") >= start) & (F.col("datetime") < end))
+        on_dates(voice_users, F.date_sub(_date(as_of), days), _date(as_of))
+        .filter((F.col("datetime") >= start) & (F.col("datetime") < end))
         .groupBy("server_id").agg(F.countDistinct("user_id").alias("voice_users"))
     )
     dim = current_season(server_full_info).groupBy("server_id").agg(

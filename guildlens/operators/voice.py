@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import utc_date, week_start
+from ..functions import on_dates, utc_date, week_start
 from .report import current_season
 
 
@@ -168,7 +168,7 @@ def compare_servers_hourly(voice_users: DataFrame, server_a: int, server_b: int,
         F.explode(F.sequence(start_c, end_c - F.expr("INTERVAL 1 HOUR"),
                              F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     ).filter(F.col("hour_start") < end_c)
-    rows = voice_users.filter(
+    rows = on_dates(voice_users, F.to_date(start_c), F.to_date(end_c)).filter(
         F.col("server_id").isin(server_a, server_b)
         & (F.col("datetime") >= start_c) & (F.col("datetime") < end_c)
     )
@@ -213,8 +213,9 @@ def category_active_users(voice_users: DataFrame, server_full_info: DataFrame,
         current_season(server_full_info).filter(F.col("faction").isNotNull())
         .select("server_id", "faction").distinct()
     )
-    rows = voice_users.filter(
-        (F.col("datetime") >= end_c - F.expr("INTERVAL 24 HOURS")) & (F.col("datetime") < end_c)
+    start_c = end_c - F.expr("INTERVAL 24 HOURS")
+    rows = on_dates(voice_users, F.to_date(start_c), F.to_date(end_c)).filter(
+        (F.col("datetime") >= start_c) & (F.col("datetime") < end_c)
     )
     return (
         rows.join(factions, "server_id", "left")
@@ -264,8 +265,7 @@ FROM voice_users v GROUP BY voice_id, voice_name
 def cross_server_voice_users(voice_users: DataFrame, from_date: _dt.date | str,
                              to_date: _dt.date | str) -> DataFrame:
     """Users in voice on at least two servers between two UTC dates (inclusive)."""
-    day = utc_date("datetime")
-    rows = voice_users.filter((day >= _date(from_date)) & (day <= _date(to_date)))
+    rows = on_dates(voice_users, _date(from_date), _date(to_date))
     return (
         rows.groupBy("user_id").agg(
             F.countDistinct("server_id").alias("servers"),
@@ -342,3 +342,35 @@ FROM spine sp LEFT JOIN ret r USING (server_id, cohort_week, week_offset)
 FIRST_VOICE_DATE_SQL = """
 SELECT server_id, min(CAST(datetime AS DATE)) AS first_voice_date FROM voice_users GROUP BY 1
 """
+
+
+def server_peak_hours(voice_users: DataFrame, top: int = 3) -> DataFrame:
+    """Each server's busiest clock hours (UTC), by mean concurrent voice users.
+
+    Concurrency is the distinct users at a tick; a clock hour's mean runs
+    over the ticks sampled in that hour of the day on any date. The top
+    hours per server are ranked by that mean (ties to the earlier hour);
+    the ranking window runs over at most 24 rows per server.
+    """
+    ticks = voice_users.groupBy("server_id", "datetime").agg(F.countDistinct("user_id").alias("n"))
+    hours = ticks.groupBy("server_id", F.hour("datetime").cast("int").alias("hour")).agg(
+        F.avg("n").alias("mean_users"), F.max("n").alias("peak_users"), F.count("*").alias("ticks"))
+    rank = F.row_number().over(Window.partitionBy("server_id").orderBy(F.desc("mean_users"), F.asc("hour")))
+    return (hours.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= top)
+            .select("server_id", "rank", "hour", "mean_users", "peak_users", "ticks"))
+
+
+def server_peak_hours_sql(top: int = 3) -> str:
+    return f"""
+WITH t AS (SELECT server_id, datetime, count(DISTINCT user_id) AS n FROM voice_users GROUP BY 1, 2),
+h AS (
+    SELECT server_id, CAST(hour(datetime) AS INTEGER) AS hour, avg(n) AS mean_users,
+           max(n) AS peak_users, count(*) AS ticks
+    FROM t GROUP BY 1, 2
+),
+r AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY server_id ORDER BY mean_users DESC, hour) AS INTEGER) AS rank
+    FROM h
+)
+SELECT server_id, rank, hour, mean_users, peak_users, ticks FROM r WHERE rank <= {int(top)}
+"""
