@@ -5,6 +5,7 @@ from .columns import (
     hour_text,
     games_of,
     on_dates,
+    parse_run_stamp,
     sorted_distinct_join,
     utc_date,
     week_start,
@@ -21,6 +22,7 @@ __all__ = [
     "is_bot_flags",
     "null_missing",
     "on_dates",
+    "parse_run_stamp",
     "parse_roster_date",
     "server_ref_from_name",
     "sorted_distinct_join",

@@ -73,3 +73,14 @@ def on_dates(df, lo=None, hi=None, ts: str = "datetime"):
             part = F.col(PARTITION_DATE)
             cond = cond & (part >= b if op == "ge" else part <= b)
     return df.filter(cond)
+
+
+# Run stamps as the collectors have written them: day first (one collector)
+# or ISO order (the roster loader), both at minute precision.
+RUN_STAMP_FORMATS = ("dd-MM-yyyy HH:mm", "yyyy-MM-dd HH:mm")
+
+
+def parse_run_stamp(text: Column | str) -> Column:
+    """A run stamp in either collector format to a UTC timestamp, else NULL."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in RUN_STAMP_FORMATS])

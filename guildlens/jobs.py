@@ -305,13 +305,10 @@ def ingest_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def roster_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Load the landed rosters into a fresh user_guild folder and read it back."""
+    """Load the landed rosters into a fresh folder (table, rejects, audit); read back."""
     lines = Tables(spark, base).roster_lines
     run_ts = _dt.datetime.now(_dt.timezone.utc).replace(second=0, microsecond=0)
-    rows = roster_files.roster_ingest(lines, run_ts.isoformat())
-    path = fresh_dir(spark, "user-guild")
-    sinks.append_by_date(rows, path)
-    return spark.read.parquet(path).drop("snapshot_date")
+    return roster_files.load_rosters(lines, run_ts.isoformat(), fresh_dir(spark, "roster-load"))
 
 
 # --- landed snapshots --------------------------------------------------------

@@ -30,6 +30,29 @@ def minute(c: Column | str) -> Column:
     return F.date_trunc("minute", c)
 
 
+def tracked_servers(rows: DataFrame, guild_ids: str, col: str = "server_id") -> DataFrame:
+    """Rows of the servers named in a comma-separated id list (spaces trimmed).
+
+    An empty list selects nothing. The list is a configuration value, a
+    handful of ids, so it becomes an ``isin`` literal filter that reaches
+    the scan.
+    """
+    ids = [int(x.strip()) for x in guild_ids.split(",") if x.strip()]
+    if not ids:
+        return rows.limit(0)
+    return rows.filter(F.col(col).isin(ids))
+
+
+def union_collectors(first: DataFrame, second: DataFrame, grain: list[str] | None = None) -> DataFrame:
+    """One tick's output of two collectors, matched by column name.
+
+    A server both collectors see appears twice; pass ``grain`` (the table's
+    key columns) to keep one row per key instead.
+    """
+    both = first.unionByName(second)
+    return both.dropDuplicates(grain) if grain else both
+
+
 def voice_channel_list(channel_responses: DataFrame) -> DataFrame:
     """Voice channels (type 2) listed by successful channel-list responses.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import utc_date
 from ..sources import roster_files, snapshots
 from ..sources.sinks import VOICE_KEY
+from ..tables import USER_GUILD
 from .common import run_available
 
 
@@ -42,14 +43,8 @@ def roster_stream_ingest(spark: SparkSession, lines: DataFrame, root: str) -> Da
     run_available(lines, process, f"{root}/checkpoint")
     try:
         return spark.read.parquet(table).drop("snapshot_date", "batch")
-    except Exception:
-        return spark.createDataFrame([], roster_files_schema())
-
-
-def roster_files_schema():
-    from ..tables import USER_GUILD
-
-    return USER_GUILD
+    except Exception:  # no batch has run yet
+        return spark.createDataFrame([], USER_GUILD)
 
 
 def presence_stream_ingest(spark: SparkSession, snapshot_stream: DataFrame,

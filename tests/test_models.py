@@ -30,11 +30,14 @@ def test_churn_scores_every_current_member(spark, data_dir):
 
 
 def test_churn_labels_follow_next_roster(spark):
-    from guildlens.tables import USER_ACTIVITY, USER_GUILD, VOICE_USERS
     import datetime as dt
 
+    from guildlens.tables import USER_ACTIVITY, USER_GUILD, VOICE_USERS
+
     d1, d2 = dt.datetime(2024, 1, 1, 3), dt.datetime(2024, 1, 2, 3)
-    row = lambda ts, u: (ts, u, 1, "n", None, None, "r", None, None, None, None)
+    def row(ts, u):
+        return (ts, u, 1, "n", None, None, "r", None, None, None, None)
+
     ug = spark.createDataFrame([row(d1, 1), row(d1, 2), row(d2, 1)], USER_GUILD)
     vu = spark.createDataFrame([(dt.datetime(2023, 12, 31, 12), 1, 1, "c", 5)], VOICE_USERS)
     ua = spark.createDataFrame([], USER_ACTIVITY)

@@ -87,3 +87,23 @@ def test_sizes_and_profiles(spark):
     assert len(sizes) == 2 and all(r.member_count is None for r in sizes)
     prof = snapshots.server_profile_ingest(snaps).collect()
     assert len(prof) == 1 and prof[0].server_name == "s1" and prof[0].vanity_url is None
+
+
+def test_tracked_servers_and_collector_union(spark):
+    from pyspark.sql import functions as F
+
+    snaps = spark.createDataFrame([_snap(1), _snap(2), _snap(3)], SERVER_SNAPSHOTS)
+    sizes = snapshots.server_sizes_from_snapshots(snaps)
+    assert sorted(r.server_id for r in snapshots.tracked_servers(sizes, " 1, 3 ,").collect()) == [1, 3]
+    assert snapshots.tracked_servers(sizes, " ").count() == 0
+    both = snapshots.union_collectors(sizes, sizes.withColumn("member_count", F.lit(11).cast("bigint")))
+    assert both.count() == 6
+    assert snapshots.union_collectors(sizes, sizes, ["datetime", "server_id"]).count() == 3
+
+
+def test_run_stamps(spark):
+    from guildlens.functions import parse_run_stamp
+
+    df = spark.createDataFrame([("05-03-2024 12:30",), ("2024-03-05 12:30",), ("5 March",)], "s string")
+    got = [r[0] for r in df.select(parse_run_stamp("s")).collect()]
+    assert got == [dt.datetime(2024, 3, 5, 12, 30), dt.datetime(2024, 3, 5, 12, 30), None]

@@ -49,7 +49,9 @@ def _voice_days(data_dir, base, days):
 def test_hourly_online_survives_restart_replay_and_late_files(spark, data_dir, tmp_path):
     base, root = str(tmp_path / "landing"), str(tmp_path / "state")
     _voice_days(data_dir, base, DAYS[:3])
-    stream = lambda: common.table_stream(spark, base, "voice_users", 1)
+    def stream():
+        return common.table_stream(spark, base, "voice_users", 1)
+
     aggregates.hourly_online(spark, stream(), root)
     _voice_days(data_dir, base, DAYS[3:])
     _voice_days(data_dir, base, DAYS[:1])  # a late, repeated file of an old day
@@ -65,7 +67,9 @@ def test_tick_health_and_size_latest_restart(spark, data_dir, tmp_path):
     base = str(tmp_path / "landing")
     src = os.path.join(data_dir, "odd")
     _land(src, base, "server_info", [_on_day("datetime", d) for d in DAYS[:4]])
-    stream = lambda: common.table_stream(spark, base, "server_info", 1)
+    def stream():
+        return common.table_stream(spark, base, "server_info", 1)
+
     aggregates.tick_health(spark, stream(), str(tmp_path / "health"))
     aggregates.server_size_latest(spark, stream(), str(tmp_path / "size"))
     _land(src, base, "server_info", [_on_day("datetime", d) for d in DAYS[4:]] + [_on_day("datetime", DAYS[0])])
@@ -105,7 +109,9 @@ def test_channel_occupancy_and_game_players(spark, data_dir, tmp_path):
 def test_sessions_across_batches_and_restart(spark, data_dir, tmp_path):
     base, root = str(tmp_path / "landing"), str(tmp_path / "sessions")
     _voice_days(data_dir, base, DAYS[:3])
-    stream = lambda: common.table_stream(spark, base, "voice_users", 1)
+    def stream():
+        return common.table_stream(spark, base, "voice_users", 1)
+
     session_stream(spark, stream(), root, finish=False)
     _voice_days(data_dir, base, DAYS[3:])
     got = session_stream(spark, stream(), root)
@@ -133,7 +139,9 @@ def test_roster_stream_processes_each_file_once(spark, data_dir, tmp_path):
     half = len(paths) // 2
     by_file = [lambda t, p=p: pc.equal(t["file_path"], p) for p in paths]
     _land(src, base, "roster_lines", by_file[:half])
-    stream = lambda: common.table_stream(spark, base, "roster_lines", 3)
+    def stream():
+        return common.table_stream(spark, base, "roster_lines", 3)
+
     ingest.roster_stream_ingest(spark, stream(), root)
     _land(src, base, "roster_lines", by_file[half:])
     _drop_last_commit(f"{root}/checkpoint")
@@ -150,8 +158,12 @@ def test_presence_stream_keeps_each_sample_once(spark, data_dir, tmp_path):
     hours = [lambda t, h=h: pc.equal(pc.hour(t["captured_at"]), h) for h in range(24)]
     _land(src, base, "server_snapshots", hours[:12])
     _land(src, base, "channel_responses", hours[:12])
-    snaps = lambda: common.table_stream(spark, base, "server_snapshots", 4)
-    resp = lambda: common.table_stream(spark, base, "channel_responses", 4)
+    def snaps():
+        return common.table_stream(spark, base, "server_snapshots", 4)
+
+    def resp():
+        return common.table_stream(spark, base, "channel_responses", 4)
+
     ingest.presence_stream_ingest(spark, snaps(), resp(), root)
     _land(src, base, "server_snapshots", hours[12:] + hours[3:4])
     _land(src, base, "channel_responses", hours[12:])
