@@ -22,9 +22,8 @@ from .sources import export, roster_files, sinks, snapshots
 from .tables import Tables
 
 
-def _report_args(t: Tables):
-    p = P.report_params(t.voice_users, t.user_guild)
-    return p
+def _report_args(t: Tables) -> P.ReportParams:
+    return P.report_params(t.voice_users, t.user_guild)
 
 
 # --- the overlap report and its parts --------------------------------------

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import on_dates, utc_date
+from ..functions import on_dates
 from ..session import ensure_checkpoint_dir
 
 DEFAULT_MIN_TICKS = 3
