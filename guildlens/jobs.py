@@ -466,10 +466,12 @@ def stream_server_size_latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_voice_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions emitted by the stream, with late samples repaired from the backfill."""
     from .streaming import aggregates as A
-    from .streaming.sessions import session_stream
-    return session_stream(spark, A.stream_of(spark, base, "voice_users"),
-                          fresh_dir(spark, "stream-voice-sessions"))
+    from .streaming.sessions import repaired_sessions, session_stream
+    root = fresh_dir(spark, "stream-voice-sessions")
+    session_stream(spark, A.stream_of(spark, base, "voice_users"), root)
+    return repaired_sessions(spark, root)
 
 
 def stream_roster_ingest(spark: SparkSession, base: str) -> DataFrame:

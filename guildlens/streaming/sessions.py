@@ -148,3 +148,27 @@ def session_stream(spark: SparkSession, stream: DataFrame, root: str,
     if out is None:
         return spark.createDataFrame([], EMPTY_SESSIONS)
     return out.select(*OUTPUT_COLUMNS)
+
+
+def repaired_sessions(spark: SparkSession, root: str,
+                      gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Sessions over all samples, late ones included, from a session stream's state.
+
+    Keys without late samples keep their emitted sessions unchanged; keys
+    with late samples (in ``backfill``) are rebuilt from their on-time and
+    late samples together. The emitted table itself is never rewritten.
+    """
+    state = SessionState(spark, root, gap_minutes, _dt.timedelta(0))
+    emitted = _read(spark, state.sessions)
+    late = _read(spark, state.backfill)
+    if emitted is None:
+        return spark.createDataFrame([], EMPTY_SESSIONS)
+    emitted = emitted.select(*OUTPUT_COLUMNS)
+    if late is None or late.isEmpty():
+        return emitted
+    touched = late.select(*SESSION_KEYS).distinct()
+    samples = _read(spark, state.samples).select(*SESSION_KEYS, "datetime")
+    every = samples.unionByName(late.select(*SESSION_KEYS, "datetime"))
+    rebuilt = voice_sessions(every.join(touched, list(SESSION_KEYS), "left_semi"), gap_minutes)
+    kept = emitted.join(touched, list(SESSION_KEYS), "left_anti")
+    return kept.unionByName(rebuilt.select(*OUTPUT_COLUMNS))

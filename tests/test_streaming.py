@@ -11,7 +11,7 @@ from guildlens.operators import sessions
 from guildlens.operators.games import game_rows
 from guildlens.sources import roster_files, snapshots
 from guildlens.streaming import aggregates, common, ingest
-from guildlens.streaming.sessions import session_stream
+from guildlens.streaming.sessions import repaired_sessions, session_stream
 from guildlens.tables import read_table
 
 from .helpers import assert_same_rows, rows_of_spark
@@ -129,6 +129,10 @@ def test_sessions_route_late_samples_to_backfill(spark, data_dir, tmp_path):
     assert_same_rows(rows_of_spark(got), rows_of_spark(sessions.voice_sessions(on_time)))
     late = spark.read.parquet(f"{root}/backfill")
     assert late.count() > 0 and late.filter(F.col("day") != DAYS[0]).count() == 0
+    every = read_table(spark, os.path.join(data_dir, "sf0.01"), "voice_users").filter(
+        F.to_date("datetime").isin(DAYS[2:5] + DAYS[:1]))
+    assert_same_rows(rows_of_spark(repaired_sessions(spark, root)),
+                     rows_of_spark(sessions.voice_sessions(every)))
 
 
 def test_roster_stream_processes_each_file_once(spark, data_dir, tmp_path):
