@@ -227,3 +227,58 @@ def server_recommendations(voice_users: DataFrame, user_guild: DataFrame, k: int
             .join(members, ["user_id", "server_id"], "left")
             .select("user_id", "rank", "server_id", "score",
                     F.coalesce("is_member", F.lit(False)).alias("is_member")))
+
+
+def recommendation_hit_rate(voice_users: DataFrame, user_guild: DataFrame, k: int = 5,
+                            holdout_days: int = 7) -> tuple[float, float]:
+    """Held-out quality of ``server_recommendations`` against popularity.
+
+    Trains on voice before the last ``holdout_days`` days; for users in voice
+    in both periods, a hit is a recommended server they used in the held-out
+    days. Returns (model hit rate, hit rate of the k most popular servers).
+    """
+    last = voice_users.agg(F.max(utc_date("datetime"))).first()[0]
+    cut = last - _dt.timedelta(days=holdout_days)
+    train = voice_users.filter(utc_date("datetime") <= F.lit(cut))
+    test = voice_users.filter(utc_date("datetime") > F.lit(cut)).select("user_id", "server_id").distinct()
+    both = train.select("user_id").distinct().join(test.select("user_id").distinct(), "user_id")
+    recs = server_recommendations(train, user_guild, k).select("user_id", "server_id")
+    popular = (train.groupBy("server_id").agg(F.countDistinct("user_id").alias("n"))
+               .orderBy(F.desc("n"), "server_id").limit(k).select("server_id"))
+
+    def rate(cands: DataFrame) -> float:
+        hits = cands.join(test, ["user_id", "server_id"]).select("user_id").distinct()
+        users = both.count()
+        return hits.join(both, "user_id").count() / users if users else 0.0
+
+    return rate(recs.join(both, "user_id")), rate(both.join(F.broadcast(popular)))
+
+
+def faction_cv_accuracy(user_guild: DataFrame, server_full_info: DataFrame, day: _dt.date | str,
+                        folds: int = 3) -> tuple[float, float]:
+    """k-fold accuracy of the faction classifier against the majority faction.
+
+    Servers are split into folds by a hash of their id; each fold is
+    predicted by a model trained on the others. Returns (model accuracy,
+    accuracy of always predicting the training majority).
+    """
+    feats, cols = faction_features(user_guild, server_full_info, day)
+    labelled = feats.filter(F.col("faction").isNotNull()).withColumn(
+        "_fold", F.pmod(F.xxhash64("server_id"), F.lit(folds)))
+    right = base = total = 0
+    for f in range(folds):
+        train, test = labelled.filter(F.col("_fold") != f), labelled.filter(F.col("_fold") == f)
+        if train.select("faction").distinct().count() < 2 or test.isEmpty():
+            continue
+        indexer = StringIndexer(inputCol="faction", outputCol="label").fit(train)
+        assembler = VectorAssembler(inputCols=cols, outputCol="features")
+        model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.05).fit(
+            assembler.transform(indexer.transform(train)))
+        names = F.array(*[F.lit(x) for x in indexer.labels])
+        scored = model.transform(assembler.transform(test)).select(
+            "faction", F.element_at(names, F.col("prediction").cast("int") + 1).alias("p"))
+        majority = indexer.labels[0]
+        right += scored.filter(F.col("faction") == F.col("p")).count()
+        base += scored.filter(F.col("faction") == F.lit(majority)).count()
+        total += scored.count()
+    return (right / total, base / total) if total else (0.0, 0.0)

@@ -71,3 +71,16 @@ def test_recommendations_are_ranked_per_user(spark, data_dir):
     per_user = out.groupBy("user_id").agg(F.collect_list("rank").alias("r"), F.count("*").alias("n"))
     assert per_user.filter(F.col("n") > 3).count() == 0
     assert out.select("user_id").distinct().count() == t.voice_users.select("user_id").distinct().count()
+
+
+def test_recommendations_beat_popularity_on_held_out_week(spark, data_dir):
+    t = _t(spark, data_dir)
+    model, popular = models.recommendation_hit_rate(t.voice_users, t.user_guild)
+    assert model >= popular and model > 0.5
+
+
+def test_faction_cross_validation_beats_majority(spark, data_dir):
+    t = _t(spark, data_dir)
+    day = t.user_guild.agg(F.max(utc_date("datetime"))).first()[0]
+    acc, majority = models.faction_cv_accuracy(t.user_guild, t.server_full_info, day)
+    assert acc >= majority
