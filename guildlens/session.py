@@ -39,3 +39,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared root."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 << 20,
+                     max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+    """Session settings sized for reading ``input_bytes`` of Parquet.
+
+    Scan splits and the adaptive target partition size are ``partition_bytes``;
+    the initial shuffle width covers the input at that size (capped), and
+    adaptive execution coalesces it to what each shuffle really carries and
+    splits skewed join partitions. Apply with ``SparkSession.builder.config``.
+    """
+    width = int(min(max(200, input_bytes // partition_bytes), max_shuffle_partitions))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.parquet.filterPushdown": "true",
+    }

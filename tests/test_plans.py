@@ -64,3 +64,13 @@ def test_date_bounds_prune_partitions(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan
     want = voice.cross_server_voice_users(src, "2026-11-05", "2026-11-11")
     assert sorted(df.collect()) == sorted(want.collect())
+
+
+def test_cluster_settings_scale_with_input():
+    from guildlens.session import cluster_settings
+
+    small, big = cluster_settings(10 << 30), cluster_settings(100 * 10**12)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert big["spark.sql.session.timeZone"] == "UTC"
