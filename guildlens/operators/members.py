@@ -236,9 +236,9 @@ def inactive_members(user_guild: DataFrame, voice_users: DataFrame,
     start = F.date_sub(_date(as_of), days).cast("timestamp")
     recent = on_dates(voice_users, F.date_sub(_date(as_of), days), _date(as_of)).filter(
         (F.col("datetime") >= start) & (F.col("datetime") < end))
-    member_voice = voice_users.join(members.select("server_id", "user_id"),
-                                    ["server_id", "user_id"], "left_semi")
-    last_voice = member_voice.groupBy("server_id", "user_id").agg(
+    # Reduce the voice history to one row per (server, user) first: the
+    # maximum combines map-side, so the join never shuffles raw samples.
+    last_voice = voice_users.groupBy("server_id", "user_id").agg(
         F.max("datetime").alias("last_voice_at"))
     return (
         members.join(recent.select("server_id", "user_id"), ["server_id", "user_id"], "left_anti")
@@ -267,16 +267,30 @@ WHERE NOT EXISTS (
 
 
 def first_voice_after_join(user_guild: DataFrame, voice_users: DataFrame) -> DataFrame:
-    """Time from joining a server to the first voice sample there."""
+    """Time from joining a server to the first voice sample there.
+
+    Voice is first reduced to each (user, server, day)'s first and last
+    sample, which combines map-side (about 48 samples a day become one
+    row), so the join with the memberships never shuffles the raw voice
+    history. Only a membership that starts in the middle of a sampled day
+    needs that day's raw samples; those few keys are looked up exactly.
+    """
     memberships = user_guild.groupBy("user_id", "server_id").agg(
         F.max(F.struct("datetime", "joined_at")).getField("joined_at").alias("joined_at")
-    ).filter(F.col("joined_at").isNotNull())
-    voice = voice_users.select("user_id", "server_id", F.col("datetime").alias("v_at"))
-    first = (
-        voice.join(memberships, ["user_id", "server_id"])
-        .filter(F.col("v_at") >= F.col("joined_at"))
-        .groupBy("user_id", "server_id").agg(F.min("v_at").alias("first_voice_at"))
-    )
+    ).filter(F.col("joined_at").isNotNull()).withColumn("join_day", utc_date("joined_at"))
+    daily = voice_users.groupBy("user_id", "server_id", utc_date("datetime").alias("day")).agg(
+        F.min("datetime").alias("lo"), F.max("datetime").alias("hi"))
+    days = daily.join(memberships, ["user_id", "server_id"]).filter(F.col("day") >= F.col("join_day"))
+    whole_day = days.filter((F.col("day") > F.col("join_day")) | (F.col("lo") >= F.col("joined_at")))
+    easy = whole_day.select("user_id", "server_id", F.col("lo").alias("v_at"))
+    split = days.filter((F.col("day") == F.col("join_day")) & (F.col("lo") < F.col("joined_at"))
+                        & (F.col("hi") >= F.col("joined_at"))).select("user_id", "server_id", "day", "joined_at")
+    hard = (voice_users.withColumn("day", utc_date("datetime"))
+            .join(split, ["user_id", "server_id", "day"])
+            .filter(F.col("datetime") >= F.col("joined_at"))
+            .select("user_id", "server_id", F.col("datetime").alias("v_at")))
+    first = easy.unionByName(hard).groupBy("user_id", "server_id").agg(
+        F.min("v_at").alias("first_voice_at"))
     minutes = F.floor((F.unix_micros("first_voice_at") - F.unix_micros("joined_at")) / F.lit(60_000_000))
     return memberships.join(first, ["user_id", "server_id"], "left").select(
         "user_id", "server_id", "joined_at", "first_voice_at",
