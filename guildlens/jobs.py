@@ -505,7 +505,8 @@ def churn_model(spark: SparkSession, base: str) -> DataFrame:
 def faction_classifier(spark: SparkSession, base: str) -> DataFrame:
     from .operators import models
     t = Tables(spark, base)
-    return models.faction_classifier(t.user_guild, t.server_full_info, P.latest_roster_date(t.user_guild))
+    return models.faction_classifier(t.user_guild, t.server_full_info, P.latest_roster_date(t.user_guild),
+                                     t.voice_users)
 
 
 def server_recommendations(spark: SparkSession, base: str) -> DataFrame:

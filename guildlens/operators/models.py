@@ -4,11 +4,12 @@
 * ``churn_model``: logistic regression predicting which current members
   are missing from their server's next roster load.
 * ``faction_classifier``: logistic regression predicting an unclassified
-  server's faction from its member overlap with each faction's servers.
+  server's faction from its member and voice overlap with each faction's
+  servers.
 * ``server_recommendations``: implicit-feedback ALS over voice time.
 
-Features are built with joins and aggregations; the only per-row Python is
-none at all (Spark ML runs in the JVM).
+Features are built with joins and aggregations, and the models are Spark
+ML estimators, so no per-row Python runs anywhere.
 """
 
 from __future__ import annotations
@@ -150,40 +151,57 @@ def churn_holdout_auc(user_guild: DataFrame, voice_users: DataFrame, user_activi
 
 # --- faction classifier ------------------------------------------------------
 
-def faction_features(user_guild: DataFrame, server_full_info: DataFrame,
-                     day: _dt.date | str) -> tuple[DataFrame, list[str]]:
-    """Per server: share of its members who also belong to each faction's servers.
+def _faction_shares(pairs: DataFrame, labels: DataFrame, factions: list[str], prefix: str) -> tuple[DataFrame, list[str]]:
+    """Per server: share of its users who also appear on each faction's other servers.
 
     Overlaps are counted per user (a user's servers are few), never by
     comparing every pair of servers.
     """
+    other = pairs.join(labels, "server_id").select(F.col("server_id").alias("other"), "user_id", "faction")
+    touch = (pairs.join(other, "user_id").filter(F.col("other") != F.col("server_id"))
+             .select("server_id", "user_id", "faction").distinct()
+             .groupBy("server_id").pivot("faction", factions).count())
+    sizes = pairs.groupBy("server_id").agg(F.count("*").alias("_n"))
+    cols = [f"{prefix}_{i}" for i in range(len(factions))]
+    shares = sizes.join(touch, "server_id", "left").select(
+        "server_id",
+        *[(F.coalesce(F.col(f"`{f}`"), F.lit(0)) / F.col("_n")).alias(c) for f, c in zip(factions, cols)])
+    return shares, cols
+
+
+def faction_features(user_guild: DataFrame, server_full_info: DataFrame, day: _dt.date | str,
+                     voice_users: DataFrame | None = None,
+                     voice_days: int = 7) -> tuple[DataFrame, list[str]]:
+    """Per server: member (and voice) overlap with each faction's servers.
+
+    Member shares use the roster of ``day``; voice shares use the voice
+    users of the ``voice_days`` days up to ``day``. Servers without voice
+    get zero voice shares.
+    """
     dim = current_season(server_full_info)
     labels = dim.filter(F.col("faction").isNotNull()).select("server_id", "faction").distinct()
     factions = sorted(r["faction"] for r in labels.select("faction").distinct().collect())
-    m = (user_guild.filter(utc_date("datetime") == F.to_date(F.lit(str(day))))
-         .select("server_id", "user_id").distinct())
-    other = m.join(labels, "server_id").select(F.col("server_id").alias("other"), "user_id", "faction")
-    touch = (m.join(other, "user_id").filter(F.col("other") != F.col("server_id"))
-             .select("server_id", "user_id", "faction").distinct()
-             .groupBy("server_id").pivot("faction", factions).count())
-    sizes = m.groupBy("server_id").agg(F.count("*").alias("members"))
-    cols = [f"share_{i}" for i in range(len(factions))]
-    feats = sizes.join(touch, "server_id", "left").select(
-        "server_id", "members",
-        *[(F.coalesce(F.col(f"`{f}`"), F.lit(0)) / F.col("members")).alias(c)
-          for f, c in zip(factions, cols)])
+    the_day = F.to_date(F.lit(str(day)))
+    m = (user_guild.filter(utc_date("datetime") == the_day).select("server_id", "user_id").distinct())
+    feats, cols = _faction_shares(m, labels, factions, "share")
+    if voice_users is not None:
+        v = (voice_users.filter(utc_date("datetime").between(F.date_sub(the_day, voice_days - 1), the_day))
+             .select("server_id", "user_id").distinct())
+        vshares, vcols = _faction_shares(v, labels, factions, "voice_share")
+        feats = feats.join(vshares, "server_id", "left").fillna(0.0, subset=vcols)
+        cols = cols + vcols
     return feats.join(labels, "server_id", "left"), cols
 
 
 def faction_classifier(user_guild: DataFrame, server_full_info: DataFrame,
-                       day: _dt.date | str) -> DataFrame:
+                       day: _dt.date | str, voice_users: DataFrame | None = None) -> DataFrame:
     """Predicted faction for every server on the roster day, classified or not.
 
     Trained on servers whose current-season faction is known (a server with
     several factions contributes one example per faction). Output: server_id,
     faction (known, else NULL), predicted_faction, confidence, labelled.
     """
-    feats, cols = faction_features(user_guild, server_full_info, day)
+    feats, cols = faction_features(user_guild, server_full_info, day, voice_users)
     train = feats.filter(F.col("faction").isNotNull())
     indexer = StringIndexer(inputCol="faction", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
@@ -255,14 +273,14 @@ def recommendation_hit_rate(voice_users: DataFrame, user_guild: DataFrame, k: in
 
 
 def faction_cv_accuracy(user_guild: DataFrame, server_full_info: DataFrame, day: _dt.date | str,
-                        folds: int = 3) -> tuple[float, float]:
+                        folds: int = 3, voice_users: DataFrame | None = None) -> tuple[float, float]:
     """k-fold accuracy of the faction classifier against the majority faction.
 
     Servers are split into folds by a hash of their id; each fold is
     predicted by a model trained on the others. Returns (model accuracy,
     accuracy of always predicting the training majority).
     """
-    feats, cols = faction_features(user_guild, server_full_info, day)
+    feats, cols = faction_features(user_guild, server_full_info, day, voice_users)
     labelled = feats.filter(F.col("faction").isNotNull()).withColumn(
         "_fold", F.pmod(F.xxhash64("server_id"), F.lit(folds)))
     right = base = total = 0

@@ -50,7 +50,7 @@ def test_churn_labels_follow_next_roster(spark):
 def test_faction_classifier_recovers_training_labels(spark, data_dir):
     t = _t(spark, data_dir)
     day = t.user_guild.agg(F.max(utc_date("datetime"))).first()[0]
-    out = models.faction_classifier(t.user_guild, t.server_full_info, day)
+    out = models.faction_classifier(t.user_guild, t.server_full_info, day, t.voice_users)
     labelled = out.filter("labelled")
     right = labelled.filter(F.col("faction") == F.col("predicted_faction")).count()
     assert labelled.count() > 0 and right / labelled.count() >= 0.5
@@ -82,5 +82,6 @@ def test_recommendations_beat_popularity_on_held_out_week(spark, data_dir):
 def test_faction_cross_validation_beats_majority(spark, data_dir):
     t = _t(spark, data_dir)
     day = t.user_guild.agg(F.max(utc_date("datetime"))).first()[0]
-    acc, majority = models.faction_cv_accuracy(t.user_guild, t.server_full_info, day)
-    assert acc >= majority
+    acc, majority = models.faction_cv_accuracy(t.user_guild, t.server_full_info, day,
+                                               voice_users=t.voice_users)
+    assert acc > majority
