@@ -26,18 +26,39 @@ def _date(v: _dt.date | str | Column) -> Column:
 
 
 def copresence_pairs(voice_users: DataFrame, min_ticks: int = DEFAULT_MIN_TICKS) -> DataFrame:
-    """Pairs of users together in one channel at no fewer than min_ticks ticks."""
+    """Pairs of users together in one channel at no fewer than min_ticks ticks.
+
+    Pair rows are combined per (pair, channel) right after the join, which
+    keeps the shuffle to one partial row per pair and channel instead of one
+    per tick. Counting ticks per channel double-counts a tick only when both
+    users sit in two channels at once; those rare rows (users in several
+    channels at one tick) are paired on their own and subtracted, so the
+    counts stay exact.
+    """
     s = voice_users.select("datetime", "voice_id", "user_id").distinct()
-    a = s.select("datetime", "voice_id", F.col("user_id").alias("user_a"))
-    b = s.select("datetime", "voice_id", F.col("user_id").alias("user_b"))
-    together = a.join(b, ["datetime", "voice_id"]).filter(F.col("user_a") < F.col("user_b"))
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        a = rows.select("datetime", "voice_id", F.col("user_id").alias("user_a"))
+        b = rows.select("datetime", "voice_id", F.col("user_id").alias("user_b"))
+        return a.join(b, ["datetime", "voice_id"]).filter(F.col("user_a") < F.col("user_b"))
+
+    per_channel = pairs(s).groupBy("user_a", "user_b", "voice_id").agg(
+        F.count("*").alias("n"), F.min("datetime").alias("lo"), F.max("datetime").alias("hi"))
+    per_pair = per_channel.groupBy("user_a", "user_b").agg(
+        F.sum("n").alias("n"), F.count("*").alias("channels"),
+        F.min("lo").alias("first_together"), F.max("hi").alias("last_together"))
+    split = (s.groupBy("datetime", "user_id").agg(F.count("*").alias("k"))
+             .filter(F.col("k") > 1).select("datetime", "user_id"))
+    repeats = (pairs(s.join(split, ["datetime", "user_id"], "left_semi"))
+               .groupBy("user_a", "user_b", "datetime").agg(F.count("*").alias("k"))
+               .filter(F.col("k") > 1)
+               .groupBy("user_a", "user_b").agg(F.sum(F.col("k") - 1).alias("extra")))
     return (
-        together.groupBy("user_a", "user_b").agg(
-            F.countDistinct("datetime").alias("ticks_together"),
-            F.countDistinct("voice_id").alias("channels"),
-            F.min("datetime").alias("first_together"),
-            F.max("datetime").alias("last_together"),
-        ).filter(F.col("ticks_together") >= F.lit(min_ticks))
+        per_pair.join(repeats, ["user_a", "user_b"], "left")
+        .select("user_a", "user_b",
+                (F.col("n") - F.coalesce("extra", F.lit(0))).alias("ticks_together"),
+                "channels", "first_together", "last_together")
+        .filter(F.col("ticks_together") >= F.lit(min_ticks))
     )
 
 

@@ -95,3 +95,14 @@ def test_server_communities(spark):
     m = {(r.server_a, r.server_b): r for r in graph.server_overlap_matrix(ug, "2024-02-01").collect()}
     assert m[(1, 2)].shared == 10 and m[(1, 2)].jaccard == 1.0
     assert m[(1, 3)].shared == 3 and abs(m[(1, 3)].jaccard - 0.3) < 1e-12
+
+
+def test_copresence_counts_a_tick_once_across_channels(spark):
+    # made-up rows: users 1 and 2 appear in two channels at the same tick
+    t1, t2, t3 = (T + dt.timedelta(minutes=30 * i) for i in range(3))
+    rows = [(t1, 1, 1, "a", 10), (t1, 2, 1, "a", 10), (t1, 1, 1, "b", 11), (t1, 2, 1, "b", 11),
+            (t2, 1, 1, "a", 10), (t2, 2, 1, "a", 10), (t3, 1, 1, "b", 11), (t3, 2, 1, "b", 11)]
+    vu = spark.createDataFrame(rows, VOICE_USERS)
+    got = graph.copresence_pairs(vu, 1).collect()
+    assert [(r.user_a, r.user_b, r.ticks_together, r.channels) for r in got] == [(1, 2, 3, 2)]
+    assert graph.copresence_pairs(vu, 4).count() == 0
