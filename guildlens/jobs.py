@@ -145,6 +145,10 @@ def server_peak_hours(spark: SparkSession, base: str) -> DataFrame:
     return voice.server_peak_hours(Tables(spark, base).voice_users)
 
 
+def voice_user_migration(spark: SparkSession, base: str) -> DataFrame:
+    return voice.voice_user_migration(Tables(spark, base).voice_users)
+
+
 def retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return voice.retention_cohorts(Tables(spark, base).voice_users)
 
@@ -401,6 +405,7 @@ def reference_sql() -> dict[str, str]:
             f"CAST({week_start} AS DATE)", voice_day),
         "retention_cohorts": voice.RETENTION_COHORTS_SQL,
         "server_peak_hours": voice.server_peak_hours_sql(),
+        "voice_user_migration": voice.VOICE_USER_MIGRATION_SQL,
         "voice_sessions": sessions.voice_sessions_sql(),
         "copresence_pairs": graph.copresence_pairs_sql(),
         "top_games": games.top_games_sql(),

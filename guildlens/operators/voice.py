@@ -374,3 +374,67 @@ r AS (
 )
 SELECT server_id, rank, hour, mean_users, peak_users, ticks FROM r WHERE rank <= {int(top)}
 """
+
+
+def voice_user_migration(voice_users: DataFrame) -> DataFrame:
+    """Users whose main voice server changes from one week to the next.
+
+    A user's main server in a Monday-based (UTC) week is the one where they
+    were seen at the most distinct ticks, ties to the lower server id. One
+    row is returned per user and week whose main server differs from the one
+    of the week just before (the user was in voice in both weeks), with the
+    ticks of both servers in both weeks, so a move can be told apart from a
+    user who only split time. Rows with no user, server or time are ignored.
+
+    Voice is reduced to ticks per (user, server, week) once, combining
+    map-side. Each of those rows is also counted as the "previous week" of
+    the week after, so one row per (user, week, server) carries both weeks'
+    ticks; a single aggregate per (user, week) then picks both main servers.
+    Both steps run in one shuffle on (user, week), whose groups hold one row
+    per server the user used in two weeks, however many samples they have.
+    """
+    per = (voice_users
+           .filter(F.col("user_id").isNotNull() & F.col("server_id").isNotNull()
+                   & F.col("datetime").isNotNull())
+           .groupBy("user_id", "server_id", week_start("datetime").alias("week"))
+           .agg(F.countDistinct("datetime").alias("ticks")))
+    both = (per.select("user_id", "server_id", F.explode(F.array(
+                F.struct(F.col("week"), F.col("ticks").alias("now"), F.lit(0).cast("long").alias("prev")),
+                F.struct(F.date_add("week", 7).alias("week"), F.lit(0).cast("long").alias("now"),
+                         F.col("ticks").alias("prev")))).alias("w"))
+            .select("user_id", "server_id", "w.*")
+            .repartition("user_id", "week")
+            .groupBy("user_id", "week", "server_id")
+            .agg(F.sum("now").alias("now"), F.sum("prev").alias("prev")))
+    neg = -F.col("server_id")
+    picked = both.groupBy("user_id", "week").agg(
+        F.max(F.struct(F.col("now"), neg.alias("neg_id"), F.col("prev"))).alias("to"),
+        F.max(F.struct(F.col("prev"), neg.alias("neg_id"), F.col("now"))).alias("fr"))
+    return (picked.filter((F.col("to.now") > 0) & (F.col("fr.prev") > 0)
+                          & (F.col("to.neg_id") != F.col("fr.neg_id")))
+            .select("user_id", "week",
+                    (-F.col("fr.neg_id")).alias("from_server_id"), (-F.col("to.neg_id")).alias("to_server_id"),
+                    F.col("fr.prev").alias("from_ticks_before"), F.col("fr.now").alias("from_ticks_after"),
+                    F.col("to.prev").alias("to_ticks_before"), F.col("to.now").alias("to_ticks_after")))
+
+
+VOICE_USER_MIGRATION_SQL = """
+WITH per AS (
+    SELECT user_id, CAST(date_trunc('week', datetime) AS DATE) AS week, server_id,
+           count(DISTINCT datetime) AS ticks
+    FROM voice_users
+    WHERE user_id IS NOT NULL AND server_id IS NOT NULL AND datetime IS NOT NULL
+    GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, week ORDER BY ticks DESC, server_id) AS rn FROM per
+),
+main AS (SELECT user_id, week, server_id, ticks FROM ranked WHERE rn = 1)
+SELECT c.user_id, c.week, p.server_id AS from_server_id, c.server_id AS to_server_id,
+       p.ticks AS from_ticks_before, coalesce(fa.ticks, 0) AS from_ticks_after,
+       coalesce(tb.ticks, 0) AS to_ticks_before, c.ticks AS to_ticks_after
+FROM main c
+JOIN main p ON p.user_id = c.user_id AND p.week + 7 = c.week AND p.server_id <> c.server_id
+LEFT JOIN per fa ON fa.user_id = c.user_id AND fa.week = c.week AND fa.server_id = p.server_id
+LEFT JOIN per tb ON tb.user_id = c.user_id AND tb.week + 7 = c.week AND tb.server_id = c.server_id
+"""
