@@ -60,14 +60,32 @@ def _dynamic(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def _by_day_ranges(df: DataFrame) -> DataFrame:
+    """Range-partition on (day, other columns) before a day-partitioned write.
+
+    Each task then holds a run of days, so a batch spanning many days (a
+    backfill) writes files growing with tasks plus days, not their product;
+    the bounds come from a sample, so a busy day still splits across tasks.
+    """
+    order = ["day"] + [c for c, t in df.dtypes
+                       if c != "day" and not t.startswith(("array", "map", "struct"))]
+    return df.repartitionByRange(*order)
+
+
 def write_partials(partials: DataFrame, path: str, batch_id: int) -> list:
     """Replace this batch's partials; returns the days they touch."""
+    from pyspark.sql import Observation
+
     spark = partials.sparkSession
     _dynamic(spark)
-    out = partials.withColumn("batch", F.lit(int(batch_id)))
+    # The touched days are gathered while the partials are written, so the
+    # batch is computed once; they are few (a batch spans hours or days, not
+    # data volume), and a set is unchanged by a retried task.
+    touched = Observation(f"partial_days_{int(batch_id)}")
+    out = (_by_day_ranges(partials).withColumn("batch", F.lit(int(batch_id)))
+           .observe(touched, F.collect_set("day").alias("days")))
     out.write.mode("overwrite").partitionBy("day", "batch").parquet(path)
-    # The touched days are few (a batch spans hours or days, not data volume).
-    return [r["day"] for r in partials.select("day").distinct().collect()]
+    return sorted((touched.get or {}).get("days") or [])
 
 
 def refresh_days(spark: SparkSession, partials_path: str, result_path: str, days: list,
@@ -77,7 +95,7 @@ def refresh_days(spark: SparkSession, partials_path: str, result_path: str, days
         return
     _dynamic(spark)
     partials = spark.read.parquet(partials_path).filter(F.col("day").isin(days))
-    combine(partials).write.mode("overwrite").partitionBy("day").parquet(result_path)
+    _by_day_ranges(combine(partials)).write.mode("overwrite").partitionBy("day").parquet(result_path)
 
 
 def incremental_job(spark: SparkSession, stream: DataFrame, root: str,
