@@ -385,8 +385,6 @@ def reference_sql() -> dict[str, str]:
     hours_end = f"CAST({voice_day} + INTERVAL 1 DAY AS TIMESTAMPTZ)"
     day_after_voice = f"CAST({voice_day} + INTERVAL 1 DAY AS DATE)"
     return {
-        "overlap_report": report.overlap_report_sql(),
-        "sql_over_tables": report.overlap_report_sql(),
         "current_season_servers": report.CURRENT_SEASON_SERVERS_SQL,
         "display_name_history": members.DISPLAY_NAME_HISTORY_SQL,
         "latest_user_profile": members.LATEST_USER_PROFILE_SQL,

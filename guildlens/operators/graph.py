@@ -4,8 +4,8 @@ Pair generation joins rows that share a key: (tick, channel) for users,
 user for servers. The groups are bounded by what the platform allows (the
 occupants of one channel at one tick, the servers one account belongs to),
 and adaptive execution splits any skewed join partition. Connected
-components use min-label propagation with pointer jumping, each round
-checkpointed to the shared checkpoint folder so lineage stays short.
+components are found by linking whole groups to their smallest node, each
+round checkpointed to the shared checkpoint folder so lineage stays short.
 """
 
 from __future__ import annotations
@@ -73,47 +73,43 @@ GROUP BY 1, 2 HAVING count(DISTINCT a.datetime) >= {int(min_ticks)}
 """
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``edges`` has columns (src, dst); ``nodes`` (id) adds isolated nodes.
-    Each round takes the minimum label over a node's neighbours, then
-    replaces each label by its own label (pointer jumping), which roughly
-    halves the remaining distance per round. Rounds end when no label
-    changes; the test is a distributed count, not a collect.
+    Two steps alternate until the edges stop changing. In the first, every
+    node links its larger neighbours to the smallest node it knows; in the
+    second, it links its smaller neighbours and itself to that node. Whole
+    groups thus move to their smallest node together, and even a long chain
+    ends as a star within a logarithmic number of rounds. Each round is
+    checkpointed to the shared folder.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).filter(F.col("src") != F.col("dst")).distinct()
-    ids = both.select(F.col("src").alias("id"))
+    cur = (edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+           .filter(F.col("hi") != F.col("lo")).distinct().checkpoint())
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id"))
     if nodes is not None:
         ids = ids.unionByName(nodes.select("id"))
-    labels = ids.distinct().select("id", F.col("id").alias("label")).checkpoint()
-    both = both.checkpoint()
-    for _ in range(max_rounds):
-        hooked = (
-            both.join(labels.withColumnRenamed("id", "dst"), "dst")
-            .select(F.col("src").alias("id"), "label")
-            .unionByName(labels)
-            .groupBy("id").agg(F.min("label").alias("label"))
-        )
-        parent = hooked.select(F.col("id").alias("label"), F.col("label").alias("root"))
-        jumped = (
-            hooked.join(parent, "label", "left")
-            .select("id", F.least("label", F.coalesce("root", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
+    seen = None
+    while True:
+        state = cur.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    return labels
+        seen = state
+        both = cur.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            cur.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.filter(F.col("v") > F.col("u")).join(low, "u")
+                 .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+        root = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        linked = large.join(root, "hi")
+        cur = (root.select("hi", F.col("m").alias("lo"))
+               .unionByName(linked.filter(F.col("lo") != F.col("m"))
+                            .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+               .distinct().checkpoint())
+    return (ids.filter(F.col("id").isNotNull()).distinct().join(cur, F.col("id") == F.col("hi"), "left")
+            .select("id", F.coalesce("lo", "id").alias("label")))
 
 
 def copresence_groups(voice_users: DataFrame, min_ticks: int = DEFAULT_MIN_TICKS) -> DataFrame:

@@ -301,13 +301,6 @@ def report_preview(user_guild: DataFrame, voice_users: DataFrame, server_full_in
     )
 
 
-def overlap_report_sql() -> str:
-    """Reference SQL (DuckDB) for the report with the scheduled job's defaults."""
-    from importlib.resources import files
-
-    return files(__package__).joinpath("overlap_report.sql").read_text(encoding="utf-8")
-
-
 CURRENT_SEASON_SERVERS_SQL = """
 SELECT DISTINCT server_id, server_name, language, faction, clan_name, season, datetime, created_at,
        vanity_url, owner_id, faction IS NOT NULL AS classified

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -41,16 +41,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
-def cluster_settings(input_bytes: int, partition_bytes: int = 256 << 20,
-                     max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and read it back.
+
+    This cuts the lineage at a table that survives lost executors. The shuffle
+    files of the write are removed as soon as it ends, so a job of several
+    steps needs the disk of its largest step, not of all steps together.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings sized for reading ``input_bytes`` of Parquet.
 
     Scan splits and the adaptive target partition size are ``partition_bytes``;
-    the initial shuffle width covers the input at that size (capped), and
+    the initial shuffle width covers the input at that size, and
     adaptive execution coalesces it to what each shuffle really carries and
     splits skewed join partitions. Apply with ``SparkSession.builder.config``.
     """
-    width = int(min(max(200, input_bytes // partition_bytes), max_shuffle_partitions))
+    width = max(200, input_bytes // partition_bytes)
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",

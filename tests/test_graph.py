@@ -106,3 +106,12 @@ def test_copresence_counts_a_tick_once_across_channels(spark):
     got = graph.copresence_pairs(vu, 1).collect()
     assert [(r.user_a, r.user_b, r.ticks_together, r.channels) for r in got] == [(1, 2, 3, 2)]
     assert graph.copresence_pairs(vu, 4).count() == 0
+
+
+def test_long_chain_in_alternating_order_is_one_component(spark):
+    n = 1000
+    order = [x for i in range(n // 2) for x in (i + 1, n - i)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(5000,), (7,)], "id long")
+    got = {r["id"]: r["label"] for r in graph.connected_components(edges, nodes).collect()}
+    assert got == {**{i: 1 for i in order}, 5000: 5000}
