@@ -17,11 +17,18 @@ from pyspark.sql import functions as F
 
 from . import grams
 
-Q = 8
+Q = 12
 _MAP_BITS = 20
 _BLANK = np.where(grams.SPACE, 32, grams.LOWER).astype(np.uint8)
 
 
+def _qgrams(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the Q bytes at each position, and whether they lie in one row."""
+    gram, whole = grams.byte_grams(text, starts, 8)
+    step = Q - 8
+    return grams.join_hashes(gram[:-step], gram[step:]), whole[:-step] & whole[step:]
+
+
 class PassageIndex:
     """Sorted q-grams of benchmark texts (lower-case UTF-8), with each item's edit budget."""
 
@@ -34,7 +41,7 @@ class PassageIndex:
         self.needed = size - Q + 1 - Q * self.edits
         gram, item, place = [], [], []
         for i, text in enumerate(self.texts):
-            own, whole = grams.byte_grams(text, np.array([0, len(text)]), Q)
+            own, whole = _qgrams(text, np.array([0, len(text)]))
             gram.append(own[whole])
             item.append(np.full(len(gram[-1]), i))
             place.append(np.arange(len(gram[-1])))
@@ -47,7 +54,7 @@ class PassageIndex:
     def search(self, data: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(row, item, place in the row, edits) of the best occurrence of each item in each row."""
         text = _BLANK[data]
-        gram, whole = grams.byte_grams(text, starts, Q)
+        gram, whole = _qgrams(text, starts)
         at = np.flatnonzero(self.seen[grams.buckets(gram, _MAP_BITS)] & whole)
         lo, hi = np.searchsorted(self.gram, gram[at]), np.searchsorted(self.gram, gram[at], "right")
         count = hi - lo
@@ -90,13 +97,13 @@ def align(item: np.ndarray, text: np.ndarray, first: int, width: int, lo: int, h
     return int(row.min())
 
 
-def passages(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, block_bytes: int = 4 << 20) -> Column:
+def passages(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.07, block_bytes: int = 4 << 20) -> Column:
     """Benchmark items found in the text column, as an array of (item_id, place, edits).
 
     ``benchmark`` has item_id and text. An item counts as found when a part of
     the text differs from it by at most ``edit_rate`` edits per byte, case and
     kind of white space aside; ``place`` is the byte near which it starts.
-    Null texts hold nothing. Items without text, and those shorter than 8
+    Null texts hold nothing. Items without text, and those shorter than 12
     bytes, which occur anywhere by chance, are not searched. A large benchmark
     is searched in blocks of about ``block_bytes``, so no task holds more.
     """

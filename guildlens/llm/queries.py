@@ -39,15 +39,15 @@ def document_languages(spark: SparkSession, base: str, per_language: int = 1000)
     documents = _table(spark, base, "documents")
     held_out = id_remainder(F.col("doc_id"), 4) == 2
     learned = documents.filter(~held_out & F.col("lang").isNotNull())
-    model = language.train(*labelled_texts(learned, learned, "lang", per_language), *language.document_counts(learned))
+    model = language.train(*labelled_texts(learned, learned, "lang", per_language, each=True), *language.document_counts(learned))
     return language.identify(documents, model).select(
         "doc_id", (id_remainder(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame, per_label: int = 2500) -> toxicity.ToxicityModel:
+def toxicity_model(documents: DataFrame, labels: DataFrame, most: int = 5000) -> toxicity.ToxicityModel:
     """Learn from labels of two thirds of the ids."""
     learned = labels.filter(id_remainder(F.col("doc_id"), 3) != 1)
-    return toxicity.train(*labelled_texts(documents, learned, "toxic", per_label))
+    return toxicity.train(*labelled_texts(documents, learned, "toxic", most))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
@@ -58,11 +58,11 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
-def document_quality(spark: SparkSession, base: str, per_label: int = 4000) -> DataFrame:
+def document_quality(spark: SparkSession, base: str, most: int = 8000) -> DataFrame:
     """The quality of every document, learned from labels of two thirds of the ids."""
     documents = _table(spark, base, "documents")
     learned = _table(spark, base, "labels").filter(id_remainder(F.col("doc_id"), 3) != 1)
-    texts, labels = labelled_texts(documents, learned, "quality", per_label)
+    texts, labels = labelled_texts(documents, learned, "quality", most)
     model = quality.train(quality.measures_of(texts), labels)
     return documents.select(
         "doc_id", (id_remainder(F.col("doc_id"), 3) == 1).alias("held_out"), quality.score(documents, model).alias("score")).withColumn(

@@ -63,28 +63,41 @@ def _bags(texts: list[str]):
     return np.concatenate(ids), np.concatenate(shares), np.concatenate(owners)
 
 
-def train(texts: list[str], labels: list[int], dim: int = 8, epochs: int = 12, batch: int = 256,
-          rate: float = 0.05, scale: float = 60.0, decay: float = 1e-4, seed: int = 5) -> ToxicityModel:
-    """Fit embeddings and softmax jointly with Adam.
-
-    ``scale`` multiplies the average embedding, so that a few toxic words in a
-    long text can outweigh the rest. Without both labels, the model returns
-    the share of label 1 for every text.
+def train(texts: list[str], labels: list[int], dim: int = 8, epochs: int = 8, batch: int = 256,
+          rate: float = 0.1, least_z: float = 5.0,
+          least_link: float = 0.12, seed: int = 5) -> ToxicityModel:
+    """Fit embeddings and softmax jointly by normalised gradient steps with momentum.
+
+    Each bucket's share of a text is divided by its deviation over the texts,
+    so that a few toxic words in a long text can outweigh the rest. Buckets stay
+    neutral unless the shares of texts with them differ between the labels by
+    ``least_z`` standard errors, and correlate with the label by ``least_link``; the others only help to learn texts by heart.
+    Without both labels or any such bucket, every text gets the share of label 1.
     """
     y = np.asarray(labels, dtype=np.int64)
     prior = (y.sum() + 0.5) / (len(y) + 1)
+    neutral = ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(prior / (1 - prior))))
     if len(set(y.tolist())) < 2:
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(prior / (1 - prior))))
+        return neutral
     random = np.random.Generator(np.random.PCG64(seed))
     ids, shares, owners = _bags(texts)
-    spread = np.bincount(ids, minlength=1 << BITS)
-    keep = spread[ids] > 1  # a bucket of a single text says nothing about others
+    size = np.bincount(y)
+    held = [np.bincount(ids[y[owners] == k], minlength=1 << BITS) for k in (0, 1)]
+    part = (held[0] + held[1] + 1) / (len(y) + 2)
+    z = (held[1] / size[1] - held[0] / size[0]) / np.sqrt(part * (1 - part) * (1 / size[0] + 1 / size[1]))
+    telling = np.abs(z) >= max(least_z, least_link * np.sqrt(len(y)))
+    if not telling.any():
+        return neutral
+    keep = telling[ids]
     ids, shares, owners = ids[keep], shares[keep], owners[keep]
+    mean = np.bincount(ids, shares, 1 << BITS) / len(y)
+    spread = np.sqrt(np.maximum(np.bincount(ids, shares * shares, 1 << BITS) / len(y) - mean**2, 1e-12))
+    shares = (shares / spread[ids] / np.sqrt(telling.sum())).astype(np.float32)
     first = np.searchsorted(owners, np.arange(len(y) + 1))
-    params = [random.normal(0, 0.1, (1 << BITS, dim)).astype(np.float32),
+    params = [random.normal(0, 1e-3, (1 << BITS, dim)).astype(np.float32),
               random.normal(0, 0.5, (dim, 2)).astype(np.float32),
               np.array([0, np.log(prior / (1 - prior))], np.float32)]
-    moments = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
+    moved, size = [np.zeros_like(p) for p in params], [0.0] * 3
     step, steps = 0, epochs * -(-len(y) // batch)
     for _ in range(epochs):
         order = random.permutation(len(y))
@@ -94,28 +107,21 @@ def train(texts: list[str], labels: list[int], dim: int = 8, epochs: int = 12, b
             row = np.repeat(np.arange(len(docs)), first[docs + 1] - first[docs])
             embed, out, bias = params
             folded = embed @ out
-            logit = np.stack([np.bincount(row, shares[at] * folded[ids[at], k], len(docs))
-                              for k in (0, 1)], 1) * scale + bias
-            logit -= logit.max(1, keepdims=True)
-            p = np.exp(logit)
+            logit = np.stack([np.bincount(row, shares[at] * folded[ids[at], k], len(docs)) for k in (0, 1)], 1) + bias
+            p = np.exp(logit - logit.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
             p[np.arange(len(docs)), y[docs]] -= 1
             error = p / len(docs)
             pull = np.stack([np.bincount(ids[at], shares[at] * error[row, k], 1 << BITS)
-                             for k in (0, 1)], 1).astype(np.float32) * scale
+                             for k in (0, 1)], 1).astype(np.float32)
             slopes = [pull @ out.T, embed.T @ pull, error.sum(0).astype(np.float32)]
             step += 1
-            now = rate * (1 - (step - 1) / steps)
-            for i, (g, (m, v)) in enumerate(zip(slopes, moments, strict=True)):
-                m *= 0.9
-                m += 0.1 * g
-                v *= 0.99
-                v += 0.01 * g * g
-                params[i] = params[i] - now * (m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-                                               + decay * params[i])
+            for i, slope in enumerate(slopes):
+                size[i] = max(size[i], float(np.sqrt((slope * slope).sum() / (telling.sum() * dim if i == 0 else slope.size))))
+                moved[i] = 0.9 * moved[i] + slope
+                params[i] = params[i] - rate * (1 - (step - 1) / steps) * moved[i] / (size[i] + 1e-12)
     embed, out, bias = params
-    margins = embed @ (out[:, 1] - out[:, 0]) * scale
-    margins[spread < 2] = 0
+    margins = np.where(telling, embed @ (out[:, 1] - out[:, 0]) / spread / np.sqrt(telling.sum()), 0)
     return ToxicityModel(margins.astype(np.float32), float(bias[1] - bias[0]))
 
 
