@@ -69,32 +69,35 @@ def chunks(documents: DataFrame) -> DataFrame:
             .filter(F.col("length") >= LEAST_BYTES).drop("length"))
 
 
-def _equal_lines(a: str, b: str) -> Column:
-    """How many lines two arrays have in common at their start."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    other = F.array_position(same, False)
-    return F.when(other > 0, other - 1).otherwise(F.size(same))
-
-
 def repeated(documents: DataFrame) -> DataFrame:
-    """(key, start, end): lines that repeat those of an earlier place, checked byte by byte."""
+    """(key, lines): places of lines that repeat those of an earlier place, checked byte by byte.
+
+    Repeated chunks that lie alike in two documents form one span. A span
+    and the lines around it are compared with the first document line by line.
+    """
     place = F.struct("doc_id", "key", "start")
-    every = chunks(documents)
+    every = stored(chunks(documents), "line-chunks")
     first = every.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    again = (every.join(first, "chunk").select("key", F.struct("chunk", "start", "size", (place == F.col("first")).alias("kept")).alias("c"))
-             .groupBy("key").agg(F.array_distinct(F.collect_list("c")).alias("found")))
-    again = stored(again, "repeated-chunks")
-    text = (_with_lines(documents).select("doc_id", "key", "bare").join(again, "key")
-            .select("doc_id", "key", "bare", F.explode("found").alias("c"))
-            .select("doc_id", "key", "c.*",
-                    F.slice("bare", F.col("c.start") + 1, F.col("c.size")).alias("lines"),
-                    F.reverse(F.slice("bare", F.greatest(F.col("c.start") + 1 - REACH, F.lit(1)),
-                                      F.least("c.start", F.lit(REACH)))).alias("before"),
-                    F.slice("bare", F.col("c.start") + F.col("c.size") + 1, F.lit(REACH)).alias("after")))
-    kept = text.filter("kept").select("chunk", *(F.col(c).alias(f"{c}_1") for c in ("lines", "before", "after")))
-    return text.filter("not kept").join(kept, "chunk").filter("lines = lines_1").select(
-        "key", (F.col("start") - _equal_lines("before", "before_1")).alias("start"),
-        (F.col("start") + F.col("size") + _equal_lines("after", "after_1")).alias("end"))
+    shift = F.col("start") - F.col("first.start")
+    spans = (every.join(first, "chunk").filter(place != F.col("first"))
+             .groupBy("key", F.col("first.key").alias("from_key"), shift.alias("shift"))
+             .agg(F.min("start").alias("lo"), F.max(F.col("start") + F.col("size")).alias("hi"))
+             .select("key", "from_key", F.greatest(F.col("lo") - REACH, F.lit(0), "shift").alias("lo"),
+                     (F.col("hi") + REACH).alias("hi"), "shift"))
+    spans = stored(spans.select("key", "lo", "hi", "from_key", (F.col("lo") - F.col("shift")).alias("from_lo")), "line-spans")
+    asked = spans.unionByName(spans.select(
+        F.col("from_key").alias("key"), F.col("from_lo").alias("lo"), (F.col("hi") - F.col("lo") + F.col("from_lo")).alias("hi")
+    ).distinct(), allowMissingColumns=True)
+    text = (_with_lines(documents).select("key", "bare")
+            .join(asked.groupBy("key").agg(F.collect_set(F.struct("lo", "hi", "from_key", "from_lo")).alias("spans")), "key")
+            .select("key", "bare", F.explode("spans").alias("s"))
+            .select("key", "s.*", F.slice("bare", F.col("s.lo") + 1, F.col("s.hi") - F.col("s.lo")).alias("lines"),
+                    (F.col("s.hi") - F.col("s.lo")).alias("size")))
+    source = text.filter("from_key IS NULL").select(
+        F.col("key").alias("from_key"), F.col("lo").alias("from_lo"), "size", F.col("lines").alias("old"))
+    same = F.zip_with("lines", "old", lambda x, y: F.coalesce(x == y, F.lit(False)))
+    return text.filter("from_key IS NOT NULL").join(source.distinct(), ["from_key", "from_lo", "size"]).select(
+        "key", F.filter(F.transform(same, lambda x, i: F.when(x, i + F.col("lo"))), F.isnotnull).alias("lines"))
 
 
 def remove_repeated(documents: DataFrame) -> DataFrame:
@@ -104,13 +107,13 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     Rows equal in id and text count as one document. Null texts stay null; a
     text that only repeats others becomes empty. All other columns are kept.
     """
-    ranges = stored(repeated(documents), "repeated-lines").groupBy("key").agg(
-        F.collect_set(F.struct("start", "end")).alias("ranges"))
+    old = stored(repeated(documents), "repeated-lines").groupBy("key").agg(
+        F.array_distinct(F.flatten(F.collect_list("lines"))).alias("old"))
     keyed = documents.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
     lines = split_lines(F.col("doc.text"))
-    kept = F.filter(lines, lambda _, i: ~F.exists("ranges", lambda r: (r["start"] <= i) & (i < r["end"])))
-    repeats = F.col("ranges").isNotNull()
+    kept = F.filter(lines, lambda _, i: ~F.array_contains("old", i))
+    repeats = F.col("old").isNotNull()
     text = F.when(repeats, F.array_join(kept, "")).otherwise(F.col("doc.text")).alias("text")
-    return keyed.join(ranges, "key", "left").select(
+    return keyed.join(old, "key", "left").select(
         *(text if c == "text" else F.col(f"doc.`{c}`") for c in documents.columns if c != "removed_lines"),
         F.when(repeats, F.size(lines) - F.size(kept)).otherwise(0).alias("removed_lines"))
