@@ -22,6 +22,8 @@ from ..operators.graph import connected_components
 from ..session import stored
 from . import grams
 
+PLACE_BITS = 24
+
 
 def shingle_sets(column: pa.Array, words: int = 5):
     """Yield the sorted, distinct shingle hashes of each text.
@@ -56,13 +58,13 @@ def _classes(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, class long, size long")
 
 
-def _shingles(texts: DataFrame, words: int, half: bool) -> DataFrame:
-    """(class, shingle) for a table with a text column; ``half`` keeps every other shingle hash."""
+def _own_half(documents: DataFrame, words: int) -> DataFrame:
+    """(class, shingle) for every other shingle hash of each document."""
     def rows(batches):
         for batch in batches:
             ids, parts = [], []
             for s in shingle_sets(batch.column(0), words):
-                part = s[s & np.uint64(1) == 0] if half else s
+                part = s[s & np.uint64(1) == 0]
                 ids.append(np.full(len(part), _set_id(s)))
                 parts.append(part)
             if parts:
@@ -70,7 +72,43 @@ def _shingles(texts: DataFrame, words: int, half: bool) -> DataFrame:
                     [pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(parts).view(np.int64))],
                     ["class", "shingle"])
 
-    return texts.select("text").mapInArrow(rows, "class long, shingle long")
+    return documents.select("text").mapInArrow(rows, "class long, shingle long")
+
+
+def _chosen(documents: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
+    """(class, shingle) for the documents and classes in ``chosen`` (doc_id, class).
+
+    A bitmap of fixed size drops most other documents before the join.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << PLACE_BITS))
+    # Spark's bitmaps number their bits from 1.
+    maps = chosen.select((place + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()
+    bits = np.zeros(1 << PLACE_BITS, bool)
+    for r in maps:
+        own = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
+        bits[(r["bucket"] - 1) * len(own):r["bucket"] * len(own)] = own
+    held = documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    @F.arrow_udf("boolean")
+    def maybe(column: pa.Array) -> pa.Array:
+        at = column.to_numpy(zero_copy_only=False)
+        return pa.array(held.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1)
+
+    def rows(batches):
+        for batch in batches:
+            ids, parts = [], []
+            for own, s in zip(batch.column(1).to_numpy(), shingle_sets(batch.column(0), words), strict=True):
+                if len(s) and _set_id(s) == own:
+                    ids.append(np.full(len(s), own))
+                    parts.append(s)
+            if parts:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(parts).view(np.int64))],
+                    ["class", "shingle"])
+
+    return (documents.select("doc_id", "text").filter(maybe(place)).join(chosen.select("doc_id", "class"), "doc_id")
+            .select("text", "class").mapInArrow(rows, "class long, shingle long"))
 
 
 def _enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
@@ -96,16 +134,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _comparable_sets(documents: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Classes that may have a partner: size, common (shingles seen elsewhere) and first ones by order."""
     few = F.floor((100 - percent) * F.col("size") / 100)
-    own = (_shingles(documents, words, half=True).groupBy("shingle")
+    own = (_own_half(documents, words).groupBy("shingle")
            .agg(F.min("class").alias("class"), F.max("class").alias("last")).filter(F.col("class") == F.col("last"))
            .groupBy("class").agg(F.count("*").alias("own")))
     left = stored(classes.join(own, "class", "left").filter(F.coalesce("own", F.lit(0)) <= few)
                   .select("class", "size", "doc_id"), "comparable-classes")
-    texts = documents.select("doc_id", "text").join(left.select("doc_id").distinct(), "doc_id")
-    shingles = _shingles(texts, words, half=False).distinct().join(left.select("class"), "class", "left_semi")
+    shingles = _chosen(documents, left, words)
     spread = shingles.groupBy("shingle").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     sets = (shingles.join(spread, "shingle").groupBy("class").agg(
-        F.collect_list(F.struct("n", "shingle")).alias("found")).join(left, "class"))
+        F.collect_set(F.struct("n", "shingle")).alias("found")).join(left, "class"))
     places = (few + 1 - F.col("size") + F.size("found")).cast("int")
     orders = [lambda x: x, F.bitwise_not, F.xxhash64]
 
@@ -135,11 +172,17 @@ def links(documents: DataFrame, classes: DataFrame, words: int = 5, percent: int
         F.min("label").alias("lo"), F.max("label").alias("hi"), F.min("size").alias("least")).filter("lo != hi")
     open_ = placed.join(mixed.select("shingle", "least"), "shingle").filter(
         _enough(F.col("common"), F.col("size"), F.col("least"), percent)).drop("least")
-    a, b = (open_.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "common", "label"))) for s in "ab")
+    firsts = [f"first_{i}" for i in range(3)]
+    wide = open_.join(sets.select("class", *firsts), "class")
+    a, b = (wide.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "common", "label", *firsts)))
+            for s in "ab")
     across = a.join(b, "shingle").filter(
         (F.col("class_a") < F.col("class_b")) & (F.col("label_a") != F.col("label_b"))
-        & _enough(F.least("common_a", "common_b"), F.col("size_a"), F.col("size_b"), percent))
-    more = _verified(across.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), sets, percent)
+        & _enough(F.least("common_a", "common_b"), F.col("size_a"), F.col("size_b"), percent)
+        & F.arrays_overlap("first_1_a", "first_1_b") & F.arrays_overlap("first_2_a", "first_2_b")
+        # A pair meets at each common shingle and counts at one of them.
+        & (F.array_min(F.array_intersect("first_0_a", "first_0_b")) == F.col("shingle")))
+    more = _verified(across.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")), sets, percent)
     return near.unionByName(more)
 
 
