@@ -160,9 +160,12 @@ def links(documents: DataFrame, classes: DataFrame, words: int = 5, percent: int
     """Links (src, dst) between classes that connect all classes which similar pairs connect."""
     sets = stored(_comparable_sets(documents, classes, words, percent), "comparable-sets")
     places = sets.select("class", "size", F.size("common").alias("common"), F.explode("first_0").alias("shingle"))
-    alone = F.struct(((F.col("size") - F.col("common")) / F.col("size")).alias("own"), "class")
-    hubs = places.groupBy("shingle").agg(F.min(alone)["class"].alias("b"), F.count("*").alias("n")).filter(F.col("n") > 1)
-    stars = places.join(hubs, "shingle").select(F.col("class").alias("a"), "b").filter("a != b").distinct()
+    alone = F.struct(((F.col("size") - F.col("common")) / F.col("size")).alias("own"), "class", "size", "common")
+    hubs = places.groupBy("shingle").agg(F.min(alone).alias("hub"), F.count("*").alias("n")).filter(F.col("n") > 1)
+    stars = (places.join(hubs, "shingle")
+             .filter((F.col("class") != F.col("hub.class"))
+                     & _enough(F.least("common", "hub.common"), F.col("size"), F.col("hub.size"), percent))
+             .select(F.col("class").alias("a"), F.col("hub.class").alias("b")).distinct())
     near = stored(_verified(stars, sets, percent), "similar-to-hub")
     group = stored(connected_components(near, sets.select(F.col("class").alias("id"))), "similar-groups")
 
