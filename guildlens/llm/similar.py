@@ -13,6 +13,8 @@ its own. Further pairs are compared only where they would join two groups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -58,19 +60,30 @@ def _classes(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, class long, size long")
 
 
+def _batches(found: Iterator[tuple[int, np.ndarray]], most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """(class, shingle) for pairs of a class and its shingles, in batches of about ``most`` rows."""
+    ids, parts, size = [], [], 0
+    for own, shingles in found:
+        ids.append(np.full(len(shingles), own))
+        parts.append(shingles)
+        size += len(shingles)
+        if size >= most:
+            yield _batch(ids, parts)
+            ids, parts, size = [], [], 0
+    if parts:
+        yield _batch(ids, parts)
+
+
+def _batch(ids: list[np.ndarray], parts: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(parts).view(np.int64))], ["class", "shingle"])
+
+
 def _own_half(documents: DataFrame, words: int) -> DataFrame:
     """(class, shingle) for every other shingle hash of each document."""
     def rows(batches):
         for batch in batches:
-            ids, parts = [], []
-            for s in shingle_sets(batch.column(0), words):
-                part = s[s & np.uint64(1) == 0]
-                ids.append(np.full(len(part), _set_id(s)))
-                parts.append(part)
-            if parts:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(parts).view(np.int64))],
-                    ["class", "shingle"])
+            yield from _batches((_set_id(s), s[s & np.uint64(1) == 0]) for s in shingle_sets(batch.column(0), words))
 
     return documents.select("text").mapInArrow(rows, "class long, shingle long")
 
@@ -78,36 +91,22 @@ def _own_half(documents: DataFrame, words: int) -> DataFrame:
 def _chosen(documents: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     """(class, shingle) for the documents and classes in ``chosen`` (doc_id, class).
 
-    A bitmap of fixed size drops most other documents before the join.
+    A bitmap of fixed size, 2 MB, drops most other documents before the join.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << PLACE_BITS))
-    # Spark's bitmaps number their bits from 1.
-    maps = chosen.select((place + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()
-    bits = np.zeros(1 << PLACE_BITS, bool)
-    for r in maps:
-        own = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
-        bits[(r["bucket"] - 1) * len(own):r["bucket"] * len(own)] = own
-    held = documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
-
-    @F.arrow_udf("boolean")
-    def maybe(column: pa.Array) -> pa.Array:
-        at = column.to_numpy(zero_copy_only=False)
-        return pa.array(held.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << PLACE_BITS)) + 1  # Spark's bitmaps number their bits from 1
+    bits = chosen.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    maybe = (documents.select("doc_id", "text", F.bitmap_bucket_number(place).alias("bucket"))
+             .join(F.broadcast(bits), "bucket").filter(F.getbit(byte, (at % 8).cast("int")) == 1))
 
     def rows(batches):
         for batch in batches:
-            ids, parts = [], []
-            for own, s in zip(batch.column(1).to_numpy(), shingle_sets(batch.column(0), words), strict=True):
-                if len(s) and _set_id(s) == own:
-                    ids.append(np.full(len(s), own))
-                    parts.append(s)
-            if parts:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(parts).view(np.int64))],
-                    ["class", "shingle"])
-
-    return (documents.select("doc_id", "text").filter(maybe(place)).join(chosen.select("doc_id", "class"), "doc_id")
+            sets = zip(batch.column(1).to_numpy(), shingle_sets(batch.column(0), words), strict=True)
+            yield from _batches((own, s) for own, s in sets if len(s) and _set_id(s) == own)
+
+    return (maybe.select("doc_id", "text").join(chosen.select("doc_id", "class"), "doc_id")
             .select("text", "class").mapInArrow(rows, "class long, shingle long"))
 
 
