@@ -3,7 +3,7 @@
 Documents with equal shingle sets form one class and are compared once. If two
 classes are similar enough, few shingles of either can be missing in the other;
 so a class with more shingles of its own than that has no partner. This is
-settled on half of all shingles, and takes most documents out. For the others,
+settled on a third of all shingles, and takes most documents out. For the others,
 candidates must share one of their first shingles under every one of several
 global orders, all of which put rare shingles first. Only then are sets compared.
 
@@ -79,11 +79,11 @@ def _batch(ids: list[np.ndarray], parts: list[np.ndarray]) -> pa.RecordBatch:
         [pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(parts).view(np.int64))], ["class", "shingle"])
 
 
-def _own_half(documents: DataFrame, words: int) -> DataFrame:
-    """(class, shingle) for every other shingle hash of each document."""
+def _own_third(documents: DataFrame, words: int) -> DataFrame:
+    """(class, shingle) for the shingles of each document whose hash is divisible by 3."""
     def rows(batches):
         for batch in batches:
-            yield from _batches((_set_id(s), s[s & np.uint64(1) == 0]) for s in shingle_sets(batch.column(0), words))
+            yield from _batches((_set_id(s), s[s % np.uint64(3) == 0]) for s in shingle_sets(batch.column(0), words))
 
     return documents.select("text").mapInArrow(rows, "class long, shingle long")
 
@@ -133,7 +133,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _comparable_sets(documents: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Classes that may have a partner: size, common (shingles seen elsewhere) and first ones by order."""
     few = F.floor((100 - percent) * F.col("size") / 100)
-    own = (_own_half(documents, words).groupBy("shingle")
+    own = (_own_third(documents, words).groupBy("shingle")
            .agg(F.min("class").alias("class"), F.max("class").alias("last")).filter(F.col("class") == F.col("last"))
            .groupBy("class").agg(F.count("*").alias("own")))
     left = stored(classes.join(own, "class", "left").filter(F.coalesce("own", F.lit(0)) <= few)
