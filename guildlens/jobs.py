@@ -352,7 +352,7 @@ def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
     sinks.append_batches(voice_rows, f"{root}/voice_users")
     sinks.append_batches(snapshots.server_sizes_from_snapshots(t.server_snapshots), f"{root}/server_info")
     sinks.append_batches(snapshots.playing_games(t.server_snapshots), f"{root}/user_activity")
-    return sinks.read_batches(spark, f"{root}/voice_users").drop("snapshot_date")
+    return sinks.read_batches(spark, f"{root}/voice_users", voice_rows.schema).drop("snapshot_date")
 
 
 def voice_backfill_merge(spark: SparkSession, base: str) -> DataFrame:

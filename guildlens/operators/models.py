@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, Normalizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -36,11 +36,11 @@ SEED = 7
 
 # --- game taste --------------------------------------------------------------
 
-def game_taste_clusters(user_activity: DataFrame, k: int = 8, vocab_size: int = 4096) -> DataFrame:
+def game_taste_clusters(user_activity: DataFrame, k: int = 8, buckets: int = 1 << 16) -> DataFrame:
     """Cluster users by the set of games they play.
 
-    Each user is a binary bag of games over the ``vocab_size`` most common
-    games, L2-normalised so that heavy and light players compare by taste.
+    Each user is a binary bag of all their games, hashed into ``buckets``
+    places and L2-normalised so that heavy and light players compare by taste.
     Output: user_id, cluster, games (distinct games played), top_game (the
     user's game with most samples, ties by name).
     """
@@ -49,7 +49,7 @@ def game_taste_clusters(user_activity: DataFrame, k: int = 8, vocab_size: int =
     top = (g.groupBy("user_id", "game").agg(F.countDistinct("datetime").alias("n"))
            .groupBy("user_id").agg(F.min_by("game", F.struct(-F.col("n"), F.col("game"))).alias("top_game")))
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="games", outputCol="bag", vocabSize=vocab_size, binary=True),
+        HashingTF(inputCol="games", outputCol="bag", numFeatures=buckets, binary=True),
         Normalizer(inputCol="bag", outputCol="features"),
         KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster"),
     ])

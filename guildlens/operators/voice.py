@@ -165,7 +165,7 @@ def compare_servers_hourly(voice_users: DataFrame, server_a: int, server_b: int,
     start_c, end_c = _ts(start), _ts(end)
     spark = voice_users.sparkSession
     spine = spark.range(1).select(
-        F.explode(F.sequence(start_c, end_c - F.expr("INTERVAL 1 HOUR"),
+        F.explode(F.sequence(start_c, F.greatest(start_c, end_c - F.expr("INTERVAL 1 HOUR")),
                              F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     ).filter(F.col("hour_start") < end_c)
     rows = on_dates(voice_users, F.to_date(start_c), F.to_date(end_c)).filter(

@@ -63,9 +63,8 @@ def write_export(df: DataFrame, order: list[Column], path: str,
                  run_ts: _dt.datetime | str) -> None:
     """Replace the export at ``path`` with ``df`` in ``order``, labelled with run_ts."""
     spark = df.sparkSession
-    numbered = number_rows(as_text(df), order)
-    cols = ["row_no", *df.columns]
-    (numbered.select(*cols).orderBy("row_no")
+    numbered = number_rows(df, order).orderBy("row_no")
+    (as_text(numbered.select("row_no", *df.columns))
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/rows"))
     label = spark.range(1).select(F.lit(str(run_ts)).alias("run_ts"))
     label.write.mode("overwrite").json(f"{path}/label")

@@ -59,7 +59,7 @@ def voice_channel_list(channel_responses: DataFrame) -> DataFrame:
     Only status 200 bodies that parse as a JSON array count; an error
     object, a NULL or malformed body gives no channels.
     """
-    is_array = F.regexp_like(F.col("body"), F.lit(r"^\s*\["))
+    is_array = F.regexp_like(F.col("body"), F.lit(r"(?s)^\s*\[.*\]\s*$"))
     ok = channel_responses.filter((F.col("status") == 200) & F.coalesce(is_array, F.lit(False)))
     parsed = ok.select("captured_at", "guild_id",
                        F.explode(F.from_json("body", CHANNEL_LIST)).alias("c"))

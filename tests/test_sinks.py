@@ -31,7 +31,7 @@ def test_retry_replaces_only_its_batch(spark, tmp_path):
     assert {r.snapshot_date for r in first} == {dt.date(2024, 1, 1), dt.date(2024, 1, 2)}
     sinks.append_batches(retry, path)
     sinks.append_batches(retry, path)
-    again = Counter(tuple(r)[:5] for r in sinks.read_batches(spark, path).drop("snapshot_date").collect())
+    again = Counter(tuple(r)[:5] for r in sinks.read_batches(spark, path, VOICE_USERS).drop("snapshot_date").collect())
     assert again == Counter(_rows())
 
 
@@ -52,6 +52,26 @@ def test_backfill_merge_is_idempotent(spark, tmp_path):
     assert parts == [f"snapshot_date={d}" for d in ("2024-01-01", "2024-01-02", "2024-01-06")]
 
 
+def test_batches_are_told_apart_by_the_whole_stamp_and_can_be_merged_into(spark, tmp_path):
+    path = str(tmp_path / "voice")
+    one, two = (spark.createDataFrame([(T + dt.timedelta(seconds=s), 1, 1, "ch", 10)], VOICE_USERS) for s in (0, 30))
+    sinks.append_batches(one.limit(0), path)
+    assert sinks.read_batches(spark, path, VOICE_USERS).count() == 0
+    for batch in (one, two, two):
+        sinks.append_batches(batch, path)
+    assert sinks.read_batches(spark, path, VOICE_USERS).count() == 2
+    late = spark.createDataFrame([(T, 1, 1, "ch", 10), (T, 2, 1, "ch", 10)], VOICE_USERS)
+    assert [sinks.merge_into_date_partitions(spark, path, late) for _ in range(2)] == [1, 0]
+    assert sinks.read_batches(spark, path, VOICE_USERS).count() == 3
+
+
+def test_export_numbers_follow_values_not_their_text(spark, tmp_path):
+    path = str(tmp_path / "export")
+    export.write_export(spark.range(12).withColumnRenamed("id", "n"), [F.desc("n")], path, "now")
+    back = export.read_export(spark, path, ["n"]).orderBy("row_no").collect()
+    assert [r.n for r in back] == [str(n) for n in range(11, -1, -1)]
+
+
 def test_export_round_trip_keeps_text_exactly(spark, tmp_path):
     # made-up report rows with awkward text
     cols = list(report.REPORT_COLUMNS)

@@ -107,3 +107,10 @@ def test_run_stamps(spark):
     df = spark.createDataFrame([("05-03-2024 12:30",), ("2024-03-05 12:30",), ("5 March",)], "s string")
     got = [r[0] for r in df.select(parse_run_stamp("s")).collect()]
     assert got == [dt.datetime(2024, 3, 5, 12, 30), dt.datetime(2024, 3, 5, 12, 30), None]
+
+
+def test_channel_list_with_text_after_the_array_is_malformed(spark):
+    body = '[{"id": "5", "type": 2, "name": "Lobby"}]'
+    rows = spark.createDataFrame([(dt.datetime(2024, 1, 1), "1", 200, b) for b in (body, body + " trailing")],
+                                 "captured_at timestamp, guild_id string, status int, body string")
+    assert snapshots.voice_channel_list(rows).count() == 1
