@@ -51,16 +51,13 @@ def _features(data: np.ndarray, starts: np.ndarray):
 
 
 def _bags(texts: list[str]):
-    """Buckets, their share of the text and the text's number, for all texts."""
-    ids, shares, owners, first = [], [], [], 0
-    for at, data, starts in grams.text_blocks(pa.array(texts, pa.large_string())):
+    """Yield buckets, their share of the text and the text's number, for blocks of texts."""
+    for at, data, starts in grams.text_blocks(pa.array(texts, pa.large_string()), 1 << 18):
         row, bucket = (np.concatenate(x) for x in zip(*_features(data, starts), strict=True))
         key, count = np.unique(row << BITS | bucket, return_counts=True)
         total = np.bincount(row, minlength=len(starts) - 1)
-        ids.append((key & (1 << BITS) - 1).astype(np.int32))
-        shares.append((count / total[key >> BITS]).astype(np.float32))
-        owners.append((at + (key >> BITS)).astype(np.int32))
-    return np.concatenate(ids), np.concatenate(shares), np.concatenate(owners)
+        yield ((key & (1 << BITS) - 1).astype(np.int32), (count / total[key >> BITS]).astype(np.float32),
+               (at + (key >> BITS)).astype(np.int32))
 
 
 def train(texts: list[str], labels: list[int], dim: int = 8, epochs: int = 8, batch: int = 256,
@@ -80,16 +77,19 @@ def train(texts: list[str], labels: list[int], dim: int = 8, epochs: int = 8, ba
     if len(set(y.tolist())) < 2:
         return neutral
     random = np.random.Generator(np.random.PCG64(seed))
-    ids, shares, owners = _bags(texts)
     size = np.bincount(y)
-    held = [np.bincount(ids[y[owners] == k], minlength=1 << BITS) for k in (0, 1)]
+    held = np.zeros((2, 1 << BITS))
+    for ids, _, owners in _bags(texts):
+        for k in (0, 1):
+            held[k] += np.bincount(ids[y[owners] == k], minlength=1 << BITS)
     part = (held[0] + held[1] + 1) / (len(y) + 2)
     z = (held[1] / size[1] - held[0] / size[0]) / np.sqrt(part * (1 - part) * (1 / size[0] + 1 / size[1]))
     telling = np.abs(z) >= max(least_z, least_link * np.sqrt(len(y)))
     if not telling.any():
         return neutral
-    keep = telling[ids]
-    ids, shares, owners = ids[keep], shares[keep], owners[keep]
+    # The texts are read again, so that only telling buckets are ever held for all of them.
+    ids, shares, owners = (np.concatenate(x) for x in zip(
+        *([x[telling[bag[0]]] for x in bag] for bag in _bags(texts)), strict=True))
     mean = np.bincount(ids, shares, 1 << BITS) / len(y)
     spread = np.sqrt(np.maximum(np.bincount(ids, shares * shares, 1 << BITS) / len(y) - mean**2, 1e-12))
     shares = (shares / spread[ids] / np.sqrt(telling.sum())).astype(np.float32)
