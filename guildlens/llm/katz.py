@@ -181,16 +181,28 @@ def train(documents: DataFrame, order: int = 2, least: int = 2, most_discounted:
                      math.log10(left / (kept + left)))
 
 
-def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 16) -> DataFrame:
+def _frequent(table: DataFrame, most: int) -> DataFrame:
+    """The n-grams above some count, chosen so that they are ``most`` at the most."""
+    level = F.floor(F.log2("n") * 8)
+    total, least = 0, None
+    for row in table.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    return table.limit(0) if least is None else table.filter(level >= least)
+
+
+def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 19) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for the whole text of each document.
 
     A null or empty text consists of its end mark. Rows that share an id are
     scored as one document. ``base_score`` is that of single words with one
-    added to each count. The ``frequent`` most frequent n-grams, a bounded
-    table, are looked up where the text is read, so no hot n-gram is shuffled;
-    all others are joined with the model.
+    added to each count. The most frequent n-grams, a table of ``frequent`` rows
+    at the most, are looked up where the text is read, so no hot n-gram is
+    shuffled; all others are joined with the model.
     """
-    top = model.table.orderBy(F.desc("n"), "gram").limit(frequent).toPandas().sort_values("gram")
+    top = _frequent(model.table, frequent).toPandas().sort_values("gram")
     held = documents.sparkSession.sparkContext.broadcast(
         [top["gram"].to_numpy(np.int64), top["value"].to_numpy(float), top["length"].to_numpy() == 1, top["n"].to_numpy(float)])
     order, fields = model.order, ["tokens", "known", "base", "value"]
