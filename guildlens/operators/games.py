@@ -67,15 +67,17 @@ FROM g WHERE game <> '' GROUP BY 1, 2
 """
 
 
-def approx_top_games(user_activity: DataFrame, k: int = 10, rsd: float = 0.005) -> DataFrame:
+def approx_top_games(user_activity: DataFrame, k: int = 10, sketch_bits: int = 16) -> DataFrame:
     """Top-k games by estimated distinct players, in one pass.
 
-    Players are counted with HyperLogLog++ sketches that merge map-side, so
+    Players are counted with HyperLogLog sketches that merge map-side, so
     the shuffle carries one sketch per game and task instead of user ids.
-    The default relative error (0.5%) keeps each estimate well inside 3%.
+    A sketch grows with its players up to 2 ** ``sketch_bits`` registers, so
+    the many games with few players take little room. The default's relative
+    error (0.4%) keeps each estimate well inside 3%.
     """
     per_game = game_rows(user_activity).groupBy("game").agg(
-        F.approx_count_distinct("user_id", rsd).alias("players_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).alias("players_estimate")
     )
     top = per_game.orderBy(F.desc("players_estimate"), F.asc("game")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("players_estimate"), F.asc("game")))

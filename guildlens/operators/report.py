@@ -24,7 +24,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import day_text, hour_text, sorted_distinct_join, utc_date
+from ..functions import day_text, hour_text, on_dates, sorted_distinct_join, utc_date
+from ..functions.columns import PARTITION_DATE
 
 REPORT_COLUMNS = (
     "user_name", "datetime_s2_role", "server1_roles", "server2_roles", "server2_name",
@@ -42,6 +43,12 @@ def _date_lit(d: _dt.date | str) -> Column:
     return F.to_date(F.lit(str(d)))
 
 
+def _latest_day(rows: DataFrame) -> Column:
+    """The newest UTC date, read from the partition column where the table has one."""
+    day = F.col(PARTITION_DATE) if PARTITION_DATE in rows.columns else utc_date("datetime")
+    return rows.agg(F.max(day)).scalar()
+
+
 def current_season(server_full_info: DataFrame) -> DataFrame:
     """Dimension rows of the single global maximum season."""
     top = server_full_info.agg(F.max("season")).scalar()
@@ -69,16 +76,15 @@ def home_cohort(user_guild: DataFrame, server_full_info: DataFrame,
                 home_id: int, excluded_id: int) -> DataFrame:
     """Role-holding home members at the home server's latest roster date."""
     home = user_guild.filter(F.col("server_id") == F.lit(home_id))
-    latest = home.agg(F.max(utc_date("datetime"))).scalar()
+    latest = _latest_day(home)
     names = (
         current_season(server_full_info)
         .filter(F.col("server_id") == F.lit(home_id))
         .select("server_id", "server_name")
     )
     members = (
-        home.withColumn("snapshot_date", utc_date("datetime"))
-        .filter((F.col("snapshot_date") == latest)
-                & (F.col("user_id") != F.lit(excluded_id)) & _has_roles())
+        on_dates(home, latest, latest).withColumn("snapshot_date", utc_date("datetime"))
+        .filter((F.col("user_id") != F.lit(excluded_id)) & _has_roles())
         .select("snapshot_date", "user_id", "user_role_name", "server_id", "joined_at")
     )
     return (
@@ -92,7 +98,7 @@ def home_cohort(user_guild: DataFrame, server_full_info: DataFrame,
 def peer_cohort(user_guild: DataFrame, server_full_info: DataFrame,
                 home_id: int, excluded_id: int) -> DataFrame:
     """Role-holding members of classified peer servers at the global latest date."""
-    latest = user_guild.agg(F.max(utc_date("datetime"))).scalar()
+    latest = _latest_day(user_guild)
     classified = (
         current_season(server_full_info)
         .filter(F.col("faction").isNotNull())
@@ -100,9 +106,8 @@ def peer_cohort(user_guild: DataFrame, server_full_info: DataFrame,
                 "faction", "clan_name")
     )
     members = (
-        user_guild.withColumn("snapshot_date", utc_date("datetime"))
-        .filter((F.col("snapshot_date") == latest)
-                & (F.col("server_id") != F.lit(home_id))
+        on_dates(user_guild, latest, latest).withColumn("snapshot_date", utc_date("datetime"))
+        .filter((F.col("server_id") != F.lit(home_id))
                 & (F.col("user_id") != F.lit(excluded_id)) & _has_roles())
         .select("snapshot_date", "user_id", "user_role_name", "server_id", "joined_at")
     )
@@ -206,7 +211,7 @@ def pair_voice_summary(voice_users: DataFrame, as_of: _dt.date | str | Column,
 def _report_rows(user_guild: DataFrame, voice_users: DataFrame, server_full_info: DataFrame,
                  home_id: int, excluded_id: int, as_of: _dt.date | str) -> DataFrame:
     pairs = membership_overlap_pairs(user_guild, server_full_info, home_id, excluded_id)
-    roster_day = user_guild.agg(F.max(utc_date("datetime"))).scalar()
+    roster_day = _latest_day(user_guild)
 
     # Every lookup is restricted to the home cohort's users: a filtered scan
     # of one server's roster (the home id is pushed into the Parquet scan),

@@ -89,31 +89,25 @@ def _joined_or_null(names: Column) -> Column:
 def snapshot_members(server_snapshots: DataFrame) -> DataFrame:
     """One row per member of each snapshot, with its voice channel and games.
 
-    The member's channel is looked up in a per-row map from occupant id to
-    the smallest channel id holding it, built from the row's own voice
-    channels, so no shuffle is needed.
+    Members and channel occupants are exploded apart and joined on snapshot
+    and user, so memory does not grow with members times occupants.
+    Snapshots that agree in the hashed columns have the same occupants, so
+    they can share them. The smallest channel id wins.
     """
-    pairs = F.flatten(F.transform(
-        "voice_channels",
-        lambda vc: F.transform(F.coalesce(vc["member_ids"], F.array().cast("array<bigint>")),
-                               lambda u: F.struct(u.alias("k"), vc["id"].alias("v")))))
-    with_occ = server_snapshots.select(
-        "captured_at", "collector", "server_id", "members",
-        F.array_sort(F.filter(pairs, lambda p: p["k"].isNotNull())).alias("_occ"))
-    occ = F.col("_occ")
-    firsts = F.filter(occ, lambda p, i: (i == 0) | (p["k"] != F.element_at(occ, i)["k"]))
-    with_map = with_occ.select(
-        "captured_at", "collector", "server_id", "members",
-        F.map_from_entries(firsts).alias("_room"))
-    return with_map.select(
-        "captured_at", "collector", "server_id", "_room", F.explode("members").alias("m")
+    rows = server_snapshots.withColumn(
+        "snapshot", F.xxhash64("captured_at", "collector", "server_id", "voice_channels"))
+    rooms = (rows.select("snapshot", F.explode("voice_channels").alias("vc"))
+             .select("snapshot", F.col("vc.id").alias("voice_id"), F.explode("vc.member_ids").alias("user_id"))
+             .groupBy("snapshot", "user_id").agg(F.min("voice_id").alias("voice_id")))
+    members = rows.select(
+        "captured_at", "collector", "server_id", "snapshot", F.explode("members").alias("m")
     ).select(
-        "captured_at", "collector", "server_id",
-        F.col("m.id").alias("user_id"),
-        F.try_element_at("_room", F.col("m.id")).alias("voice_id"),
+        "captured_at", "collector", "server_id", "snapshot", F.col("m.id").alias("user_id"),
         F.coalesce(F.size("m.activities"), F.lit(0)).cast("int").alias("activities"),
         _joined_or_null(playing_names(F.col("m.activities"))).alias("playing"),
     )
+    return members.join(rooms, ["snapshot", "user_id"], "left").select(
+        "captured_at", "collector", "server_id", "user_id", "voice_id", "activities", "playing")
 
 
 def playing_games(server_snapshots: DataFrame) -> DataFrame:
@@ -172,13 +166,17 @@ def snapshot_ingest(server_snapshots: DataFrame, channel_responses: DataFrame) -
     """
     listed = voice_channel_list(channel_responses).select(
         minute("captured_at").alias("datetime"), "server_id", "voice_id", "voice_name")
-    occupants = server_snapshots.select(
+    return channel_occupants(server_snapshots).join(listed, ["datetime", "server_id", "voice_id"]).select(
+        "datetime", "user_id", "server_id", "voice_name", "voice_id")
+
+
+def channel_occupants(server_snapshots: DataFrame) -> DataFrame:
+    """One row per user in each voice channel of each snapshot."""
+    return server_snapshots.select(
         minute("captured_at").alias("datetime"), "server_id",
         F.explode("voice_channels").alias("vc"),
     ).select("datetime", "server_id", F.col("vc.id").alias("voice_id"),
              F.explode("vc.member_ids").alias("user_id"))
-    return occupants.join(listed, ["datetime", "server_id", "voice_id"]).select(
-        "datetime", "user_id", "server_id", "voice_name", "voice_id")
 
 
 SERVER_SIZES_FROM_SNAPSHOTS_SQL = """

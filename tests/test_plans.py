@@ -66,6 +66,22 @@ def test_date_bounds_prune_partitions(spark, sf001, tmp_path):
     assert sorted(df.collect()) == sorted(want.collect())
 
 
+def test_report_cohorts_read_one_roster_date(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from guildlens.operators import report
+    from guildlens.tables import read_table
+
+    rosters, servers = (read_table(spark, sf001, t) for t in ("user_guild", "server_full_info"))
+    rosters.withColumn("snapshot_date", F.to_date("datetime")).write.partitionBy("snapshot_date").parquet(str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    home = rosters.groupBy("server_id").count().orderBy(F.desc("count"), "server_id").first()["server_id"]
+    for cohort in (report.home_cohort, report.peer_cohort):
+        got = cohort(stored, servers, home, -1)
+        assert "PartitionFilters: [isnotnull(snapshot_date" in _plan(got)
+        assert sorted(map(str, got.collect())) == sorted(map(str, cohort(rosters, servers, home, -1).collect()))
+
+
 def test_cluster_settings_scale_with_input():
     from guildlens.session import cluster_settings
 

@@ -135,7 +135,7 @@ def test_sessions_route_late_samples_to_backfill(spark, data_dir, tmp_path):
                      rows_of_spark(sessions.voice_sessions(every)))
 
 
-def test_roster_stream_processes_each_file_once(spark, data_dir, tmp_path):
+def test_roster_stream_processes_each_file_once(spark, data_dir, tmp_path, monkeypatch):
     src = os.path.join(data_dir, "odd")
     table = pq.read_table(os.path.join(src, "roster_lines.parquet"))
     paths = sorted(set(table.column("file_path").to_pylist()))
@@ -149,6 +149,7 @@ def test_roster_stream_processes_each_file_once(spark, data_dir, tmp_path):
     ingest.roster_stream_ingest(spark, stream(), root)
     _land(src, base, "roster_lines", by_file[half:])
     _drop_last_commit(f"{root}/checkpoint")
+    monkeypatch.setattr(ingest, "current_minute", lambda: "2031-01-01T00:00:00+00:00")  # the replay runs on a later day
     got = ingest.roster_stream_ingest(spark, stream(), root).drop("datetime")
     want = roster_files.roster_ingest(read_table(spark, src, "roster_lines"), "2024-01-01").drop("datetime")
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
@@ -160,8 +161,8 @@ def test_presence_stream_keeps_each_sample_once(spark, data_dir, tmp_path):
     src = os.path.join(data_dir, "sf0.01")
     base, root = str(tmp_path / "landing"), str(tmp_path / "presence")
     hours = [lambda t, h=h: pc.equal(pc.hour(t["captured_at"]), h) for h in range(24)]
-    _land(src, base, "server_snapshots", hours[:12])
-    _land(src, base, "channel_responses", hours[:12])
+    _land(src, base, "server_snapshots", hours[1:12])
+    _land(src, base, "channel_responses", hours[:2] + hours[3:12])
     def snaps():
         return common.table_stream(spark, base, "server_snapshots", 4)
 
@@ -169,8 +170,9 @@ def test_presence_stream_keeps_each_sample_once(spark, data_dir, tmp_path):
         return common.table_stream(spark, base, "channel_responses", 4)
 
     ingest.presence_stream_ingest(spark, snaps(), resp(), root)
-    _land(src, base, "server_snapshots", hours[12:] + hours[3:4])
-    _land(src, base, "channel_responses", hours[12:])
+    # Snapshots of the first hour and channel lists of the third land half a day late; one hour repeats.
+    _land(src, base, "server_snapshots", hours[12:] + hours[:1] + hours[3:4])
+    _land(src, base, "channel_responses", hours[12:] + hours[2:3])
     got = ingest.presence_stream_ingest(spark, snaps(), resp(), root)
     want = snapshots.snapshot_ingest(read_table(spark, src, "server_snapshots"),
                                      read_table(spark, src, "channel_responses")).distinct()
