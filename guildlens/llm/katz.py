@@ -202,9 +202,9 @@ def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 19) -> Da
     at the most, are looked up where the text is read, so no hot n-gram is
     shuffled; all others are joined with the model.
     """
-    top = _frequent(model.table, frequent).toPandas().sort_values("gram")
+    top = _frequent(model.table, frequent).toArrow().sort_by("gram")
     held = documents.sparkSession.sparkContext.broadcast(
-        [top["gram"].to_numpy(np.int64), top["value"].to_numpy(float), top["length"].to_numpy() == 1, top["n"].to_numpy(float)])
+        [top["gram"].to_numpy(), top["value"].to_numpy(), top["length"].to_numpy() == 1, top["n"].to_numpy().astype(float)])
     order, fields = model.order, ["tokens", "known", "base", "value"]
 
     def rows(batches):
