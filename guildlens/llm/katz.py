@@ -246,7 +246,8 @@ def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 19) -> Da
     single = F.col("length") == 1
     joined = asked.join(model.table.select("gram", "value", F.when(single, F.log10(F.col("n") + 1)).alias("base")), "gram", "left")
     own = F.col("own").isNotNull()
-    total = joined.groupBy("doc_id").agg(
+    # n-grams missing from the model add nothing; without them, few rows are left to sum.
+    total = joined.filter(own | F.col("value").isNotNull()).groupBy("doc_id").agg(
         F.sum("own.tokens").alias("n_tokens"),
         F.sum(F.when(own, F.col("own.known")).when(F.col("base").isNotNull(), 1).otherwise(0)).alias("n_known"),
         F.sum(F.when(own, F.col("own.base")).otherwise(F.coalesce("base", F.lit(0.0)))).alias("base"),
