@@ -67,6 +67,8 @@ def count_grams(documents: DataFrame, order: int) -> DataFrame:
     def counted(parts, length):
         context, lower = (np.concatenate(x) for x in zip(*parts, strict=True))
         _, at, n = np.unique(grams.join_hashes(context, lower), return_index=True, return_counts=True)
+        order = np.argsort(context[at], kind="stable")  # equal neighbours take less room in a shuffle
+        at, n = at[order], n[order]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(at), length, np.int32)), pa.array(context[at].view(np.int64)),
              pa.array(lower[at].view(np.int64)), pa.array(n)], names)
@@ -193,14 +195,15 @@ def _frequent(table: DataFrame, most: int) -> DataFrame:
     return table.limit(0) if least is None else table.filter(level >= least)
 
 
-def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 19) -> DataFrame:
+def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 19, parts: int = 2) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for the whole text of each document.
 
     A null or empty text consists of its end mark. Rows that share an id are
     scored as one document. ``base_score`` is that of single words with one
     added to each count. The most frequent n-grams, a table of ``frequent`` rows
     at the most, are looked up where the text is read, so no hot n-gram is
-    shuffled; all others are joined with the model.
+    shuffled; all others are joined with the model. The documents are scored in
+    ``parts``, one after the other, which divides the disk that shuffles need.
     """
     top = _frequent(model.table, frequent).toArrow().sort_by("gram")
     held = documents.sparkSession.sparkContext.broadcast(
@@ -241,8 +244,18 @@ def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 19) -> Da
                     [ids.take(pa.array(tail_rows)), pa.array(tail), pa.nulls(len(tail), sums.type)], ["doc_id", "gram", "own"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    asked = documents.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {kind}, gram long, own struct<tokens:long,known:long,base:double,value:double>")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    found = None
+    for k in range(parts):
+        asked = documents.filter(part == k).select("doc_id", "text").mapInArrow(
+            rows, f"doc_id {kind}, gram long, own struct<tokens:long,known:long,base:double,value:double>")
+        scored = stored(_summed(asked, model), "text-scores")
+        found = found.unionByName(scored) if found else scored
+    return found
+
+
+def _summed(asked: DataFrame, model: KatzModel) -> DataFrame:
+    """Scores from each document's own sums and its n-grams (doc_id, gram, own) still to be looked up."""
     single = F.col("length") == 1
     joined = asked.join(model.table.select("gram", "value", F.when(single, F.log10(F.col("n") + 1)).alias("base")), "gram", "left")
     own = F.col("own").isNotNull()
