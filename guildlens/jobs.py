@@ -18,6 +18,7 @@ from . import params as P
 from .functions import utc_date
 from .operators import approx, games, graph, members, report, servers, sessions, voice
 from .session import fresh_dir
+from .sources import collector_runs as runs
 from .sources import export, roster_files, sinks, snapshots
 from .tables import Tables
 
@@ -355,6 +356,15 @@ def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_batches(spark, f"{root}/voice_users", voice_rows.schema).drop("snapshot_date")
 
 
+def collector_runs(spark: SparkSession, base: str, tracked: dict[str, str] | None = None,
+                   root: str | None = None) -> DataFrame:
+    """Append every collector's landed runs to the fact tables below ``root``; return the log of runs."""
+    t = Tables(spark, base)
+    stored = {"voice_users": t.voice_users, "server_info": t.server_info, "user_activity": t.user_activity}
+    return runs.collector_runs(t.server_snapshots, t.channel_responses, stored,
+                               root or fresh_dir(spark, "collector-runs"), tracked)
+
+
 def voice_backfill_merge(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     incoming = snapshots.snapshot_ingest(t.server_snapshots, t.channel_responses)

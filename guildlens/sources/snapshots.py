@@ -110,19 +110,19 @@ def snapshot_members(server_snapshots: DataFrame) -> DataFrame:
         "captured_at", "collector", "server_id", "user_id", "voice_id", "activities", "playing")
 
 
-def playing_games(server_snapshots: DataFrame) -> DataFrame:
-    """``user_activity`` rows as the collector stores them."""
-    members = server_snapshots.select(minute("captured_at").alias("datetime"),
+def playing_games(server_snapshots: DataFrame, *carried: str) -> DataFrame:
+    """``user_activity`` rows as the collector stores them, with the ``carried`` snapshot columns."""
+    members = server_snapshots.select(minute("captured_at").alias("datetime"), *carried,
                                       F.explode("members").alias("m"))
     games = playing_names(F.col("m.activities"))
     return members.filter(F.size(games) > 0).select(
         "datetime", F.col("m.id").alias("user_id"),
-        F.array_join(games, ", ").alias("user_activity_name"))
+        F.array_join(games, ", ").alias("user_activity_name"), *carried)
 
 
-def server_sizes_from_snapshots(server_snapshots: DataFrame) -> DataFrame:
+def server_sizes_from_snapshots(server_snapshots: DataFrame, *carried: str) -> DataFrame:
     """``server_info`` rows: one per snapshot row, tracked server or not."""
-    return server_snapshots.select(minute("captured_at").alias("datetime"), "server_id", "member_count")
+    return server_snapshots.select(minute("captured_at").alias("datetime"), "server_id", "member_count", *carried)
 
 
 def server_profile_ingest(server_snapshots: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def collector_overlap(server_snapshots: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_ingest(server_snapshots: DataFrame, channel_responses: DataFrame) -> DataFrame:
+def snapshot_ingest(server_snapshots: DataFrame, channel_responses: DataFrame, *carried: str) -> DataFrame:
     """``voice_users`` rows: occupants of listed voice channels per snapshot.
 
     A snapshot matches the channel lists of its server captured in the same
@@ -166,16 +166,16 @@ def snapshot_ingest(server_snapshots: DataFrame, channel_responses: DataFrame) -
     """
     listed = voice_channel_list(channel_responses).select(
         minute("captured_at").alias("datetime"), "server_id", "voice_id", "voice_name")
-    return channel_occupants(server_snapshots).join(listed, ["datetime", "server_id", "voice_id"]).select(
-        "datetime", "user_id", "server_id", "voice_name", "voice_id")
+    return channel_occupants(server_snapshots, *carried).join(listed, ["datetime", "server_id", "voice_id"]).select(
+        "datetime", "user_id", "server_id", "voice_name", "voice_id", *carried)
 
 
-def channel_occupants(server_snapshots: DataFrame) -> DataFrame:
+def channel_occupants(server_snapshots: DataFrame, *carried: str) -> DataFrame:
     """One row per user in each voice channel of each snapshot."""
     return server_snapshots.select(
-        minute("captured_at").alias("datetime"), "server_id",
+        minute("captured_at").alias("datetime"), "server_id", *carried,
         F.explode("voice_channels").alias("vc"),
-    ).select("datetime", "server_id", F.col("vc.id").alias("voice_id"),
+    ).select("datetime", "server_id", *carried, F.col("vc.id").alias("voice_id"),
              F.explode("vc.member_ids").alias("user_id"))
 
 

@@ -101,6 +101,26 @@ def test_tracked_servers_and_collector_union(spark):
     assert snapshots.union_collectors(sizes, sizes, ["datetime", "server_id"]).count() == 3
 
 
+def test_collector_runs_log_what_each_run_adds(spark, tmp_path):
+    from guildlens.sources.collector_runs import collector_runs
+
+    later = T0 + dt.timedelta(minutes=30)
+    room, games = [(10, [100, 101])], [(100, [("playing", "Chess")])]
+    snaps = spark.createDataFrame([
+        _snap(1, "alpha", channels=room, members=games), _snap(2, "alpha", channels=room),
+        _snap(1, "beta", channels=room, members=games), _snap(1, "beta", at=later, channels=room),
+    ], SERVER_SNAPSHOTS)
+    lists = spark.createDataFrame([_resp(i, _channels((10, 2, "A")), at=at) for i in (1, 2) for at in (T0, later)],
+                                  CHANNEL_RESPONSES)
+    stored = {"voice_users": spark.range(5), "server_info": spark.range(0), "user_activity": spark.range(1)}
+    for _ in range(2):  # running again replaces the same runs
+        got = collector_runs(snaps, lists, stored, str(tmp_path), {"alpha": " 2 ,", "beta": ""}).orderBy("datetime", "collector")
+        assert [tuple(r)[1:] for r in got.collect()] == [
+            ("alpha", 2, 2, 1, 7, 2, 2), ("beta", 0, 1, 1, 7, 3, 3), ("beta", 0, 1, 0, 7, 4, 3)]
+    every = collector_runs(snaps, lists, stored, str(tmp_path / "all")).orderBy("datetime", "collector").collect()
+    assert [r.voice_rows for r in every] == [4, 2, 2]
+
+
 def test_run_stamps(spark):
     from guildlens.functions import parse_run_stamp
 
