@@ -1,14 +1,13 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
+"""Removal of passages that repeat across documents, by short runs of lines.
 
 A line ends with a line feed or with a sentence, so that passages are found
-inside paragraphs too. Rolling hashes over the hashes of two lines choose where
-chunks begin and end: after two given lines, or before them. A passage is thus cut
-alike wherever it stands, whatever surrounds it. Several such rules run side by
-side, for a single one may cut a short passage badly.
-
-Chunks of several lines that occur more than once are compared byte by byte with
-their first occurrence, together with the lines around them, and all but that one
-are removed.
+inside paragraphs too. A run begins at every line and is as short as a repeat may
+be: two lines or more with 40 bytes together, or one line of 50 words. Any
+longer passage that repeats thus has a whole run in common with its first
+occurrence, wherever it stands and whatever surrounds it.
+
+Runs that occur more than once are compared line by line with their first
+occurrence, together with the lines around them, and all but that one are removed.
 """
 
 from __future__ import annotations
@@ -18,11 +17,11 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 
-RULES = 3
-ONE_IN = 3
 MARK = "\x01"
 REACH = 4
 LEAST_BYTES = 40
+LONG_LINE = 50
+MOST_LINES = 2 * LEAST_BYTES  # fewer lines have as many bytes unless most are blank
 
 
 def split_lines(text: Column) -> Column:
@@ -46,40 +45,42 @@ def _with_lines(documents: DataFrame) -> DataFrame:
             .select("doc_id", "key", "bare", F.explode(F.array(F.transform("bare", lambda line: F.xxhash64(line)))).alias("hashes")))
 
 
-def chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, key, start, size, chunk) for each chunk of two or more lines under each rule."""
-    lined = _with_lines(documents)
+def runs(documents: DataFrame) -> DataFrame:
+    """(doc_id, key, start, size, run) for the shortest run of lines from each line on that counts as a passage."""
+    def counted(i: Column) -> Column:
+        """How many lines from i on have the least bytes together; null when the text ends before."""
+        return F.aggregate(
+            F.slice("bare", i + 1, F.lit(MOST_LINES)), F.struct(F.lit(0).alias("n"), F.lit(0).alias("bytes")),
+            lambda s, x: F.when(s["bytes"] >= LEAST_BYTES, s).otherwise(
+                F.struct((s["n"] + 1).alias("n"), (s["bytes"] + F.octet_length(x)).alias("bytes"))),
+            lambda s: F.when(s["bytes"] >= LEAST_BYTES, s["n"]))
 
-    def at(i: Column) -> Column:
-        return F.get("hashes", i)
+    def size(line: Column, i: Column) -> Column:
+        own = F.octet_length(line)
+        long = (own >= 2 * LONG_LINE - 1) & (own - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) >= LONG_LINE - 1)
+        return F.when(long, 1).when(own + F.octet_length(F.get("bare", i + 1)) >= LEAST_BYTES, 2).otherwise(counted(i))
 
-    def starts(rule: int) -> Column:
-        def cut(i: Column) -> Column:
-            before = F.pmod(F.xxhash64(at(i - 2), at(i - 1), F.lit(2 * rule)), F.lit(ONE_IN)) == 0
-            after = F.pmod(F.xxhash64(at(i), at(i + 1), F.lit(2 * rule + 1)), F.lit(ONE_IN)) == 0
-            return before | after | (i == 0) | (i == F.size("hashes"))
-        return F.filter(F.sequence(F.lit(0), F.size("hashes")), cut)
+    def run(n: Column, i: Column) -> Column:
+        return F.when(n == 2, F.xxhash64(F.get("hashes", i), F.get("hashes", i + 1))).otherwise(
+            F.xxhash64(F.slice("hashes", i + 1, n)))
 
-    cuts = lined.select("doc_id", "key", "bare", "hashes", F.explode(F.array(*map(starts, range(RULES)))).alias("cuts"))
-    return (cuts.select("doc_id", "key", "bare", "hashes", F.explode(F.zip_with(
-                "cuts", F.slice("cuts", F.lit(2), F.size("cuts")), lambda a, b: F.struct(a.alias("start"), (b - a).alias("size")))).alias("c"))
-            .filter("c.size > 1")
-            .select("doc_id", "key", "c.start", "c.size", F.xxhash64(F.slice("hashes", F.col("c.start") + 1, F.col("c.size"))).alias("chunk"),
-                    F.aggregate(F.slice("bare", F.col("c.start") + 1, F.col("c.size")), F.lit(0), lambda n, x: n + F.length(x)).alias("length"))
-            .filter(F.col("length") >= LEAST_BYTES).drop("length"))
+    sized = _with_lines(documents).select("doc_id", "key", "hashes", F.explode(F.array(F.transform("bare", size))).alias("sizes"))
+    found = F.transform("sizes", lambda n, i: F.struct(n.alias("size"), run(n, i).alias("run")))
+    return (sized.select("doc_id", "key", F.posexplode(found).alias("start", "r"))
+            .filter("r.size IS NOT NULL").select("doc_id", "key", "start", "r.size", "r.run"))
 
 
 def repeated(documents: DataFrame) -> DataFrame:
     """(key, lines): places of lines that repeat those of an earlier place, checked byte by byte.
 
-    Repeated chunks that lie alike in two documents form one span. A span
+    Repeated runs that lie alike in two documents form one span. A span
     and the lines around it are compared with the first document line by line.
     """
     place = F.struct("doc_id", "key", "start")
-    every = stored(chunks(documents), "line-chunks")
-    first = every.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    every = stored(runs(documents), "line-runs")
+    first = every.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     shift = F.col("start") - F.col("first.start")
-    spans = (every.join(first, "chunk").filter(place != F.col("first"))
+    spans = (every.join(first, "run").filter(place != F.col("first"))
              .groupBy("key", F.col("first.key").alias("from_key"), shift.alias("shift"))
              .agg(F.min("start").alias("lo"), F.max(F.col("start") + F.col("size")).alias("hi"))
              .select("key", "from_key", F.greatest(F.col("lo") - REACH, F.lit(0), "shift").alias("lo"),
@@ -110,10 +111,11 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     old = stored(repeated(documents), "repeated-lines").groupBy("key").agg(
         F.array_distinct(F.flatten(F.collect_list("lines"))).alias("old"))
     keyed = documents.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
-    lines = split_lines(F.col("doc.text"))
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("old", i))
+    # As a lambda's argument, the lines are split once, not for each line kept.
+    kept = F.transform(F.array(split_lines(F.col("doc.text"))), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "old"), lambda i: F.get(lines, i)), ""))
     repeats = F.col("old").isNotNull()
-    text = F.when(repeats, F.array_join(kept, "")).otherwise(F.col("doc.text")).alias("text")
+    text = F.when(repeats, F.get(kept, F.lit(0))).otherwise(F.col("doc.text")).alias("text")
     return keyed.join(old, "key", "left").select(
         *(text if c == "text" else F.col(f"doc.`{c}`") for c in documents.columns if c != "removed_lines"),
-        F.when(repeats, F.size(lines) - F.size(kept)).otherwise(0).alias("removed_lines"))
+        F.when(repeats, F.size("old")).otherwise(0).alias("removed_lines"))

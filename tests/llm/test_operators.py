@@ -148,6 +148,31 @@ def test_repeated_passage_goes_everywhere_but_once(spark):
     assert got[20].text is None and got[21].text == "" and got[22].text == "" and got[3].lines == 5
 
 
+def test_short_repeated_passages_are_all_found(spark):
+    rnd = random.Random(5)
+    line = lambda n: prose(rnd, n).capitalize() + ". "
+    rows, left = [], Counter()
+    for size in range(1, 7):  # passages of just over 50 words in so many lines
+        for _ in range(20):
+            passage = "".join(line(50 // size + 1) for _ in range(size))
+            rows += [(len(rows) + k, size, line(9) + line(7), passage, line(8) + line(9)) for k in range(2)]
+    table = spark.createDataFrame([(i, a + p + b) for i, _, a, p, b in rows], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.remove_repeated(table).collect()}
+    for i, size, before, passage, after in rows:
+        left[size] += i % 2 and got[i] != before + after
+        assert i % 2 or got[i] == before + passage + after
+    assert not +left
+
+
+def test_repeated_passage_of_very_short_lines_is_found(spark):
+    rnd = random.Random(7)
+    passage = "".join(prose(rnd, 2) + "\n" for _ in range(26))
+    made_up = [(prose(rnd, 9) + ".\n", prose(rnd, 9) + ".") for _ in range(2)]
+    table = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(made_up)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.remove_repeated(table).collect()}
+    assert got == {0: passage.join(made_up[0]), 1: "".join(made_up[1])}
+
+
 def test_benchmark_passages_survive_case_and_small_edits(spark):
     rnd = random.Random(3)
     items = [prose(rnd, 40, "abcdefghijklmnop") for _ in range(5)]
