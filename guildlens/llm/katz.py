@@ -139,7 +139,7 @@ def _discounted(n: Column, factors: list[float]) -> Column:
     return n * F.coalesce(F.get(F.array(*map(F.lit, factors)), (n - 1).cast("int")), F.lit(1.0))
 
 
-def train(documents: DataFrame, order: int = 2, least: int = 2, most_discounted: int = 5) -> KatzModel:
+def train(documents: DataFrame, order: int = 2, least: int = 1, most_discounted: int = 5) -> KatzModel:
     """Learn from the text column of all ``documents``; a null text counts as an empty one.
 
     n-grams of two and more words enter the table when seen ``least`` times;

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildlens.llm import (
-    contamination, katz, language, lines, mixing, neighbours, quality, similar, tokens, toxicity,
+    contamination, katz, language, lines, mixing, neighbours, quality, queries, similar, tokens, toxicity,
 )
 from guildlens.llm.sampling import labelled_texts
 
@@ -83,6 +83,15 @@ def test_language_model_equals_the_recursion_and_sums_to_one(spark, docs, texts)
         assert got[i].score == pytest.approx(want, rel=1e-6) and got[i].n_tokens == len(seq)
 
 
+def test_document_scores_use_word_pairs_seen_once(spark, docs, texts, tmp_path):
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    p, _ = katz_by_hand([t for i, t in enumerate(texts) if not got[i].held_out], 1, 5)
+    for i, t in enumerate(texts):
+        seq = [*words(t), "END"]
+        assert got[i].score == pytest.approx(sum(math.log10(p(w, v)) for v, w in zip([None, *seq], seq)), rel=1e-6)
+
+
 def test_neighbours_find_nearly_all_and_rank_ties_by_id(spark):
     x = np.random.default_rng(1).normal(size=(600, 16))
     x[1:5] = x[0]
