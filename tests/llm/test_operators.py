@@ -194,6 +194,19 @@ def test_benchmark_passages_survive_case_and_small_edits(spark):
     assert table.filter(F.size(contamination.passages(table, benchmark.limit(0))) == 0).count() == len(found)
 
 
+def test_benchmark_passages_survive_edits_of_nine_percent(spark):
+    rnd = random.Random(9)
+    items = [prose(rnd, 60, "abcdefghijklmnop") for _ in range(10)]
+    found = []  # deliberately damaged copies, made up for the test
+    for item in items:
+        wrong = set(rnd.sample(range(len(item)), int(0.09 * len(item))))
+        found.append(prose(rnd, 20) + " " + "".join("z" if k in wrong else c for k, c in enumerate(item)) + " " + prose(rnd, 20))
+    table = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    hits = table.select("doc_id", F.explode(contamination.passages(table, benchmark)).alias("h")).collect()
+    assert {(r.doc_id, r.h.item_id) for r in hits} == {(i, i) for i in range(len(items))}
+
+
 def test_classifiers_on_held_out_texts(spark, docs):
     rnd = random.Random(6)
     made_up = []  # insults are invented stems with changing ends
