@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, katz, language, lines, mixing, neighbours, quality, similar, tokens, toxicity
+from ..session import stored
+from . import (
+    alignment, contamination, katz, language, lines, middle, mixing, neighbours, prefix_bpe, quality, similar, tokens,
+    toxicity,
+)
 from .sampling import id_remainder, labelled_texts
 
 TOXIC_FROM = 0.7
@@ -99,3 +103,38 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.8 over five-word shingles."""
     return similar.components(_table(spark, base, "documents"))
+
+
+def tokenizer_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again, as digests of its ids and of the decoded bytes."""
+    ranks = prefix_bpe.shared_ranks(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = _table(spark, base, "documents").select("doc_id", prefix_bpe.encode(F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(prefix_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, base: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training and restored, as digests."""
+    documents = _table(spark, base, "documents")
+    moved = documents.select("doc_id", middle.rearrange(F.col("text"), middle.draws(F.col("doc_id"))).alias("m")).select("doc_id", "m.*")
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in all."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    documents = _table(spark, base, "documents").select("doc_id", "text")
+    aligned = alignment.align(documents, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
+    groups = F.transform("tokens.groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"])))
+    rows = stored(aligned.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "tokens.n_a", "tokens.n_b",
+        F.size("tokens.groups").cast("long").alias("n_groups"), F.size("tokens.links").cast("long").alias("n_links"),
+        F.when(F.size("tokens.groups") == 0, "").otherwise(F.sha2(F.array_join(groups, ";"), 256)).alias("groups_sha256"),
+        "tokens.links"), "token-links")
+    return alignment.with_link_counts(rows).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
