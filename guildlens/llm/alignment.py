@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -160,7 +161,7 @@ def align_long(sides: Sides, text: str) -> pa.Array:
     whole = pa.concat_arrays(found)
     joined = [whole.field(k).flatten() for k in ("groups", "links")]
     return pa.StructArray.from_arrays(
-        [*(pa.array([pa.compute.sum(whole.field(k)).as_py()]) for k in ("n_a", "n_b")),
+        [*(pa.array([pc.sum(whole.field(k)).as_py()]) for k in ("n_a", "n_b")),
          *(_lists(x, np.array([len(x)])) for x in joined)], ["n_a", "n_b", "groups", "links"])
 
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def _marks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _strings(data: np.ndarray, starts: np.ndarray, null: np.ndarray | None = None) -> pa.Array:
     rows = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data))
-    return (rows if null is None else pa.compute.if_else(pa.array(null), None, rows)).cast(pa.string())
+    return (rows if null is None else pc.if_else(pa.array(null), None, rows)).cast(pa.string())
 
 
 def _rearrange(data: np.ndarray, starts: np.ndarray, h: np.ndarray, rate: int, suffix_first: int) -> pa.Array:
@@ -151,7 +152,7 @@ def restore(output: Column, form: Column) -> Column:
     @F.arrow_udf("string")
     def texts(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for column, forms in columns:
-            spm, psm = (np.asarray(pa.compute.equal(forms, f).fill_null(False)) for f in ("spm", "psm"))
+            spm, psm = (np.asarray(pc.equal(forms, f).fill_null(False)) for f in ("spm", "psm"))
             found = [_restore(data, starts, *(x[at:at + len(starts) - 1] for x in (spm, psm)))
                      for at, data, starts in text_blocks(column)]
             yield pa.concat_arrays(found) if found else pa.array([], pa.string())

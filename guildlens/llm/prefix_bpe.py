@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -224,6 +225,6 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
             null = np.asarray(column.is_null()) | (np.diff(wrong) > 0)
             rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [
                 None, pa.py_buffer(ends[at].astype(np.int64)), joined.buffers()[2] or pa.py_buffer(b"")])
-            yield pa.compute.if_else(pa.array(null), None, rows).cast(pa.binary())
+            yield pc.if_else(pa.array(null), None, rows).cast(pa.binary())
 
     return data(ids)
