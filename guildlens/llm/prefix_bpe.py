@@ -10,9 +10,11 @@ can be appended without looking back, and an edit only changes what lies near it
 from __future__ import annotations
 
 import base64
+import uuid
 from array import array
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,21 +36,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Vocabulary:
-    """Tokens by rank, and which of them may follow each other."""
+    """Tokens by rank, how to find them in bytes, and which of them may follow each other."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self._edges: dict[bytes, tuple | None] = {}
-        self._fits: dict[tuple[bytes, bytes], bool] = {}
-
-    def edges(self, token: bytes) -> tuple[list, list] | None:
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.finder.make_automaton()
+        self._edges: dict[int, tuple | None] = {}
+        self._fits: dict[int, bool] = {}
+
+    def edges(self, rank: int) -> tuple[list, list] | None:
         """What stood at the token's end and at its start while it was merged, newest first.
 
         Each entry is (bytes, rank of the merge that used them up). None if
         merging never leads to the token: then only a whole piece can be it.
         """
-        if token not in self._edges:
+        if rank not in self._edges:
+            token = self.tokens[rank]
             pieces = [token[i:i + 1] for i in range(len(token))]
             last, first = [pieces[-1]], [pieces[0]]
             while len(pieces) > 1:
@@ -60,18 +68,20 @@ class Vocabulary:
                     last.append(pieces[-1])
                 if i == 0:
                     first.append(pieces[0])
-            self._edges[token] = None if len(pieces) > 1 else tuple(
+            self._edges[rank] = None if len(pieces) > 1 else tuple(
                 [(part, self.ranks[after] if after else NEVER) for part, after in zip(side, [*side[1:], None])][::-1]
                 for side in (last, first))
-        return self._edges[token]
+        return self._edges[rank]
 
-    def fits(self, left: bytes, right: bytes) -> bool:
+    def fits(self, left: int, right: int) -> bool:
         """Whether encoding the two tokens' bytes together gives just these two."""
-        known = self._fits.get((left, right))
+        pair = left << 32 | right
+        known = self._fits.get(pair)
         if known is None:
-            if len(self._fits) > 1_000_000:
+            if len(self._fits) > 500_000:
                 self._fits.clear()
-            known = self._fits[left, right] = self._apart(self.edges(left)[0], self.edges(right)[1])
+            ends, starts = self.edges(left), self.edges(right)
+            known = self._fits[pair] = starts is not None and self._apart(ends[0], starts[1])
         return known
 
     def _apart(self, ends: list, starts: list) -> bool:
@@ -91,49 +101,57 @@ class Vocabulary:
 
 
 class Prefixes:
-    """The tokens of one piece of text, as the length of each prefix's last token."""
+    """The tokens of one piece of text, as the last token of each of its prefixes."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.vocabulary, self.data, self.last = vocabulary, b"", array("i", [0])
+        self.vocabulary, self._data, self.last = vocabulary, "", array("i", [-1])
         self.append(data)
 
-    def _last(self, end: int) -> int:
-        data, v = self.data, self.vocabulary
-        for size in range(min(end, v.longest), 0, -1):
-            token, start = data[end - size:end], end - size
-            if token in v.ranks and v.edges(token) and (
-                    not start or v.fits(data[start - self.last[start]:start], token)):
-                return size
-        raise ValueError(f"no token for byte {data[end - 1]}")
+    @property
+    def data(self) -> bytes:
+        return self._data.encode("latin-1")
+
+    def _extend(self, stop: int) -> None:
+        """Find the last tokens of the prefixes up to ``stop`` bytes."""
+        v, last = self.vocabulary, self.last
+        fits, done = v.fits, len(last)
+        for at, (token, size) in v.finder.iter(self._data, max(done - v.longest, 0), stop):
+            if at + 1 == done:  # this prefix has none yet
+                start = done - size
+                if fits(last[start], token) if start else v.edges(token):
+                    last.append(token)
+                    done += 1
+        if done <= stop:
+            raise ValueError(f"no token for byte {ord(self._data[done - 1])}")
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what is stored stays as it is."""
-        self.data += more
-        for end in range(len(self.last), len(self.data) + 1):
-            self.last.append(self._last(end))
+        self._data += more.decode("latin-1")
+        self._extend(len(self._data))
 
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in the place of data[start:stop]; return how many prefixes were encoded again.
 
-        A last token depends on the two tokens' lengths before it. Once as
-        many prefixes behind the edit end as they did before, so do all others.
+        A last token depends on no more than the two longest tokens' bytes
+        before it. Once so many prefixes behind the edit end as they did
+        before, so do all others.
         """
         old, moved, edit = self.last, len(new) - (stop - start), start + len(new)
-        self.data = self.data[:start] + new + self.data[stop:]
-        self.last, same = old[:start + 1], 0
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last(end))
-            same = same + 1 if end > edit and self.last[end] == old[end - moved] else 0
-            if same >= 2 * self.vocabulary.longest:
-                self.last.extend(old[end - moved + 1:])
-                return end - start
-        return len(self.data) - start
+        self._data = self._data[:start] + new.decode("latin-1") + self._data[stop:]
+        self.last, reach, end = old[:start + 1], 2 * self.vocabulary.longest, start
+        while end < len(self._data):
+            end = min(max(end, edit) + reach, len(self._data))
+            self._extend(end)
+            if self.last[end - reach + 1:] == old[end - reach + 1 - moved:end + 1 - moved] and end - reach >= edit:
+                self.last.extend(old[end + 1 - moved:])
+                break
+        return end - start
 
     def ids(self) -> array:
-        found, end = array("i"), len(self.data)
+        found, end, last, tokens = array("i"), len(self._data), self.last, self.vocabulary.tokens
         while end:
-            found.append(self.vocabulary.ranks[self.data[end - self.last[end]:end]])
-            end -= self.last[end]
+            found.append(token := last[end])
+            end -= len(tokens[token])
         found.reverse()
         return found
 
@@ -141,7 +159,7 @@ class Prefixes:
 class WordIds(dict):
     """The ids (int32 bytes) of words behind ``before``; forgotten beyond ``room`` of them."""
 
-    def __init__(self, vocabulary: Vocabulary, split: str, before: str, room: int = 500_000):
+    def __init__(self, vocabulary: Vocabulary, split: str, before: str, room: int = 200_000):
         super().__init__()
         self.vocabulary, self.find, self.before, self.room = vocabulary, regex.compile(split).findall, before, room
         self.pieces: dict[str, bytes] = {}
@@ -171,6 +189,20 @@ class WordIds(dict):
                 held.clear()
 
 
+_in_worker: dict[str, tuple[WordIds, WordIds]] = {}
+
+
+def _word_ids(name: str, ranks: Broadcast, split: str) -> tuple[WordIds, WordIds]:
+    """Known ids of first and other words; a Python worker keeps them for its next task."""
+    if name not in _in_worker:
+        vocabulary = Vocabulary(ranks.value)
+        first, other = (WordIds(vocabulary, split, before) for before in ("", " "))
+        other.pieces = first.pieces
+        _in_worker.clear()
+        _in_worker[name] = first, other
+    return _in_worker[name]
+
+
 def shared_ranks(spark: SparkSession, path: str) -> Broadcast:
     """A vocabulary file, read by the driver and sent to the tasks; its size doesn't depend on the data."""
     return spark.sparkContext.broadcast(read_ranks(path))
@@ -183,11 +215,11 @@ def encode(text: Column, ranks: Broadcast, split: str = PIECES) -> Column:
     Strings of special tokens are plain text. The split pattern must begin a
     new match at a single space between two other characters.
     """
+    name = uuid.uuid4().hex
+
     @F.arrow_udf("array<int>")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(ranks.value)
-        first, other = (WordIds(vocabulary, split, before) for before in ("", " "))
-        other.pieces = first.pieces
+        first, other = _word_ids(name, ranks, split)
         for column in columns:
             found, ends = [], [0]
             for value in column:
