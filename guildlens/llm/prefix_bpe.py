@@ -24,7 +24,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .tokens import PIECES
-from .words import CUT, parts
+from .words import CUT, Recent, parts
 
 NEVER = 1 << 62
 
@@ -42,12 +42,13 @@ class Vocabulary:
         self.ranks = ranks
         self.longest = max(map(len, ranks))
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.finder = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
         self.finder.make_automaton()
         self._edges: dict[int, tuple | None] = {}
-        self._fits: dict[int, bool] = {}
+        self.fits = Fits(self)
 
     def edges(self, rank: int) -> tuple[list, list] | None:
         """What stood at the token's end and at its start while it was merged, newest first.
@@ -73,16 +74,23 @@ class Vocabulary:
                 for side in (last, first))
         return self._edges[rank]
 
-    def fits(self, left: int, right: int) -> bool:
-        """Whether encoding the two tokens' bytes together gives just these two."""
-        pair = left << 32 | right
-        known = self._fits.get(pair)
-        if known is None:
-            if len(self._fits) > 500_000:
-                self._fits.clear()
-            ends, starts = self.edges(left), self.edges(right)
-            known = self._fits[pair] = starts is not None and self._apart(ends[0], starts[1])
-        return known
+
+class Fits(dict):
+    """Whether encoding two tokens' bytes together gives just these two, by left rank << 32 | right rank.
+
+    The left rank is -1 at the start of a piece.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, room: int = 500_000):
+        super().__init__()
+        self.edges, self.ranks, self.room = vocabulary.edges, vocabulary.ranks, room
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= self.room:
+            self.clear()
+        starts = self.edges(pair & 0xFFFFFFFF)
+        self[pair] = fits = starts is not None and (pair < 0 or self._apart(self.edges(pair >> 32)[0], starts[1]))
+        return fits
 
     def _apart(self, ends: list, starts: list) -> bool:
         i = j = 0
@@ -116,11 +124,9 @@ class Prefixes:
         v, last = self.vocabulary, self.last
         fits, done = v.fits, len(last)
         for at, (token, size) in v.finder.iter(self._data, max(done - v.longest, 0), stop):
-            if at + 1 == done:  # this prefix has none yet
-                start = done - size
-                if fits(last[start], token) if start else v.edges(token):
-                    last.append(token)
-                    done += 1
+            if at + 1 == done and fits[last[done - size] << 32 | token]:
+                last.append(token)
+                done += 1
         if done <= stop:
             raise ValueError(f"no token for byte {ord(self._data[done - 1])}")
 
@@ -148,58 +154,39 @@ class Prefixes:
         return end - start
 
     def ids(self) -> array:
-        found, end, last, tokens = array("i"), len(self._data), self.last, self.vocabulary.tokens
+        found, end, last, sizes = array("i"), len(self._data), self.last, self.vocabulary.sizes
         while end:
             found.append(token := last[end])
-            end -= len(tokens[token])
+            end -= sizes[token]
         found.reverse()
         return found
 
 
-class WordIds(dict):
-    """The ids (int32 bytes) of words behind ``before``; forgotten beyond ``room`` of them."""
+class WordIds:
+    """The ids (int32 bytes) of texts, from those of their words."""
 
-    def __init__(self, vocabulary: Vocabulary, split: str, before: str, room: int = 200_000):
-        super().__init__()
-        self.vocabulary, self.find, self.before, self.room = vocabulary, regex.compile(split).findall, before, room
-        self.pieces: dict[str, bytes] = {}
+    def __init__(self, vocabulary: Vocabulary, split: str):
+        self.vocabulary, self.find = vocabulary, regex.compile(split).findall
+        self.pieces = Recent(self.piece)
+        self.spaced = Recent(lambda word: self.of(" " + word))
 
     def piece(self, text: str) -> bytes:
         data = text.encode()
         whole = self.vocabulary.ranks.get(data)
         return array("i", [whole]).tobytes() if whole is not None else Prefixes(self.vocabulary, data).ids().tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        found = []
-        for piece in self.find(self.before + word):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self.piece(piece)
-                if len(piece) < 100:
-                    self.pieces[piece] = ids
-            found.append(ids)
-        ids = b"".join(found)
-        if len(word) < 100:
-            self[word] = ids
-        return ids
-
-    def trim(self) -> None:
-        for held in (self, self.pieces):
-            if len(held) > self.room:
-                held.clear()
+    def of(self, word: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.find(word)))
 
 
-_in_worker: dict[str, tuple[WordIds, WordIds]] = {}
+_in_worker: dict[str, WordIds] = {}
 
 
-def _word_ids(name: str, ranks: Broadcast, split: str) -> tuple[WordIds, WordIds]:
-    """Known ids of first and other words; a Python worker keeps them for its next task."""
+def _word_ids(name: str, ranks: Broadcast, split: str) -> WordIds:
+    """Known ids of words; a Python worker keeps them for its next task."""
     if name not in _in_worker:
-        vocabulary = Vocabulary(ranks.value)
-        first, other = (WordIds(vocabulary, split, before) for before in ("", " "))
-        other.pieces = first.pieces
         _in_worker.clear()
-        _in_worker[name] = first, other
+        _in_worker[name] = WordIds(Vocabulary(ranks.value), split)
     return _in_worker[name]
 
 
@@ -219,19 +206,17 @@ def encode(text: Column, ranks: Broadcast, split: str = PIECES) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        first, other = _word_ids(name, ranks, split)
+        ids_of = _word_ids(name, ranks, split)
         for column in columns:
             found, ends = [], [0]
             for value in column:
-                size, begins = 0, True
+                size, first = 0, True
                 for part in parts(value.as_py() or ""):
                     words = CUT.split(part)
-                    own = [first[words.pop(0)]] if begins else []
-                    own = b"".join([*own, *map(other.__getitem__, words)])
+                    start = [ids_of.of(words.pop(0))] if first else []
+                    own = b"".join([*start, *map(ids_of.spaced.__getitem__, words)])
                     found.append(own)
-                    size, begins = size + len(own) // 4, False
-                    first.trim()
-                    other.trim()
+                    size, first = size + len(own) // 4, False
                 ends.append(ends[-1] + size)
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 

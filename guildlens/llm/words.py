@@ -8,7 +8,7 @@ it, and a word that returns needs no second encoding.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 
@@ -20,3 +20,25 @@ def parts(text: str, size: int = 1 << 20) -> Iterator[str]:
         yield text[at:cut.start()]
         at = cut.end()
     yield text[at:]
+
+
+class Recent(dict):
+    """Values by word, made when first asked for; words not used lately are forgotten.
+
+    The newest ``room`` words stay, and the ``room`` before them that were used again.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], room: int = 200_000):
+        super().__init__()
+        self.make, self.room, self.older = make, room, {}
+
+    def __missing__(self, word: str) -> bytes:
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
+        if len(word) < 100:
+            if len(self) >= self.room:
+                self.older = dict(self)
+                self.clear()
+            self[word] = value
+        return value
