@@ -8,7 +8,9 @@ border, and these borders cut a text into groups of tokens with equal bytes.
 
 from __future__ import annotations
 
+import itertools
 import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +23,9 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from .tokens import supported
-from .words import CUT, parts
+from .words import CUT, Recent, blocks, parts
 
 BLOCK_CHARS = 1 << 20
-ROOM = 500_000
 RESULT = ("struct<n_a:bigint,n_b:bigint,groups:array<struct<a:array<int>,b:array<int>>>,"
           "links:array<struct<a:int,b:int>>>")
 
@@ -51,23 +52,29 @@ class Sides:
                 bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else
                 b"" if self.right.is_unknown(i) or self.right.is_control(i) else piece.replace("▁", " ").encode())
         self.left_size, self.right_size = (np.array([len(b) for b in side]) for side in (self.left_bytes, self.right_bytes))
-        self.a: dict[str, bytes] = {}
-        self.b: dict[str, bytes] = {}
-        self.odd: set[str] = set()
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words; those whose tokens have other bytes than the text are ``odd``."""
-        if len(self.a) > ROOM:
-            self.a, self.b, self.odd = {}, {}, set()
-        new = list(set(words).difference(self.a))
-        if not new:
-            return
-        for word, left, right in zip(new, self.left.encode_batch_fast([" " + w for w in new], add_special_tokens=False),
-                                     self.right.encode(new, num_threads=1), strict=True):
-            text = (" " + word).encode()
-            if b"".join(map(self.left_bytes.__getitem__, left.ids)) != text or b"".join(map(self.right_bytes.__getitem__, right)) != text:
-                self.odd.add(word)
-            self.a[word], self.b[word] = np.array(left.ids, np.int32).tobytes(), np.array(right, np.int32).tobytes()
+        self.left_bytes, self.right_bytes = (pa.array(side, pa.large_binary()) for side in (self.left_bytes, self.right_bytes))
+        self.recent = Recent(self.encode)
+
+    def encode(self, words: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """The ids (int32 bytes) of a space and each word on both sides."""
+        if words:
+            for left, right in zip(self.left.encode_batch_fast([" " + w for w in words], add_special_tokens=False),
+                                   self.right.encode(words, num_threads=1), strict=True):
+                yield array("i", left.ids).tobytes(), array("i", right).tobytes()
+
+    def odd_rows(self, texts: list[list[str]], ids: list[np.ndarray], row_ends: list[np.ndarray]) -> set[int]:
+        """Texts whose tokens have other bytes than a space and the text on one side."""
+        wanted = [(" " + " ".join(words)).encode() if words else b"" for words in texts]
+        ends = np.cumsum([len(w) for w in wanted])
+        odd = set()
+        for tokens, own, at in zip((self.left_bytes, self.right_bytes), ids, row_ends, strict=True):
+            joined = tokens.take(pa.array(own))
+            places = np.frombuffer(joined.buffers()[1], np.int64, len(own) + 1) if len(own) else np.zeros(1, np.int64)
+            data = (joined.buffers()[2] or pa.py_buffer(b"")).to_pybytes()[:places[-1]]
+            if not np.array_equal(places[at], ends) or data != b"".join(wanted):
+                starts = [0, *places[at][:-1]]
+                odd.update(i for i, (lo, hi) in enumerate(zip(starts, places[at], strict=True)) if data[lo:hi] != wanted[i])
+        return odd
 
 
 def overlaps(row_a: np.ndarray, start_a: np.ndarray, row_b: np.ndarray, start_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,16 +94,18 @@ def _lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
 
 
 def align_block(sides: Sides, texts: list[list[str]]) -> pa.Array:
-    """Align texts that are given as words; a text with an odd word has no tokens."""
-    sides.learn([w for words in texts for w in words])
-    texts = [[] if sides.odd and not sides.odd.isdisjoint(words) else words for words in texts]
+    """Align texts that are given as words; a text whose tokens have other bytes has none."""
+    known = sides.recent.of(set().union(*texts))
+    words = [[known[word] for word in text] for text in texts]
     ids, rows, ends, counts = [], [], [], []
-    for known, size in ((sides.a, sides.left_size), (sides.b, sides.right_size)):
-        own = [b"".join(map(known.__getitem__, words)) for words in texts]
+    for side, size in enumerate((sides.left_size, sides.right_size)):
+        own = [b"".join([word[side] for word in text]) for text in words]
         ids.append(np.frombuffer(b"".join(own), np.int32))
         counts.append(np.array([len(x) // 4 for x in own], np.int64))
         rows.append(np.repeat(np.arange(len(texts)), counts[-1]))
         ends.append(np.cumsum(size[ids[-1]]))
+    if odd := sides.odd_rows(texts, ids, [np.cumsum(c) for c in counts]):
+        return align_block(sides, [[] if i in odd else text for i, text in enumerate(texts)])
     (a, b), (end_a, end_b) = ids, ends
     at_a, at_b = overlaps(rows[0], np.concatenate([[0], end_a])[:-1], rows[1], np.concatenate([[0], end_b])[:-1])
     together = end_a[at_a] == end_b[at_b]
@@ -133,20 +142,11 @@ def align(documents: DataFrame, byte_level_path: str, pieces_path: str) -> DataF
     @F.arrow_udf(RESULT)
     def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sides = Sides(*held.value)
-        for column in columns:
-            found, block, size = [], [], 0
-            for value in column:
-                text = value.as_py() or ""
-                if len(text) > BLOCK_CHARS:
-                    found += [align_block(sides, block), align_long(sides, text)]
-                    block, size = [], 0
-                    continue
-                block.append(CUT.split(text) if text else [])
-                size += len(text)
-                if size > BLOCK_CHARS:
-                    found.append(align_block(sides, block))
-                    block, size = [], 0
-            yield pa.concat_arrays([*found, align_block(sides, block)])
+        for texts in itertools.chain.from_iterable(map(blocks, columns)):
+            long = texts.pop() if texts and len(texts[-1]) > BLOCK_CHARS else None
+            yield align_block(sides, [CUT.split(text) if text else [] for text in texts])
+            if long:
+                yield align_long(sides, long)
 
     return documents.withColumn("tokens", tokens(documents["text"]))
 
@@ -156,7 +156,7 @@ def align_long(sides: Sides, text: str) -> pa.Array:
     found = []
     for part in parts(text, BLOCK_CHARS):
         found.append(align_block(sides, [CUT.split(part)]))
-        if sides.odd and not found[-1].field("n_a")[0].as_py():
+        if not found[-1].field("n_a")[0].as_py():
             return align_block(sides, [[]])
     whole = pa.concat_arrays(found)
     joined = [whole.field(k).flatten() for k in ("groups", "links")]

@@ -10,7 +10,8 @@ can be appended without looking back, and an edit only changes what lies near it
 from __future__ import annotations
 
 import base64
-import uuid
+import itertools
+import os
 from array import array
 from collections.abc import Iterator
 
@@ -24,9 +25,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .tokens import PIECES
-from .words import CUT, Recent, parts
+from .words import Recent, blocks, parts
 
 NEVER = 1 << 62
+ROWS = 500  # decoded at once
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -135,6 +137,14 @@ class Prefixes:
         self._data += more.decode("latin-1")
         self._extend(len(self._data))
 
+    def become(self, data: bytes) -> None:
+        """Hold other bytes; what they begin with in common is not encoded again."""
+        text = data.decode("latin-1")
+        same = len(os.path.commonprefix([text, self._data]))
+        self._data = text
+        del self.last[same + 1:]
+        self._extend(len(text))
+
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in the place of data[start:stop]; return how many prefixes were encoded again.
 
@@ -162,32 +172,15 @@ class Prefixes:
         return found
 
 
-class WordIds:
-    """The ids (int32 bytes) of texts, from those of their words."""
-
-    def __init__(self, vocabulary: Vocabulary, split: str):
-        self.vocabulary, self.find = vocabulary, regex.compile(split).findall
-        self.pieces = Recent(self.piece)
-        self.spaced = Recent(lambda word: self.of(" " + word))
-
-    def piece(self, text: str) -> bytes:
-        data = text.encode()
-        whole = self.vocabulary.ranks.get(data)
-        return array("i", [whole]).tobytes() if whole is not None else Prefixes(self.vocabulary, data).ids().tobytes()
-
-    def of(self, word: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.find(word)))
-
-
-_in_worker: dict[str, WordIds] = {}
-
-
-def _word_ids(name: str, ranks: Broadcast, split: str) -> WordIds:
-    """Known ids of words; a Python worker keeps them for its next task."""
-    if name not in _in_worker:
-        _in_worker.clear()
-        _in_worker[name] = WordIds(Vocabulary(ranks.value), split)
-    return _in_worker[name]
+def piece_ids(vocabulary: Vocabulary, pieces: list[str]) -> Iterator[bytes]:
+    """The ids (int32 bytes) of each piece; sorted pieces share the work on common beginnings."""
+    grown = Prefixes(vocabulary)
+    for piece in pieces:
+        data = piece.encode()
+        whole = vocabulary.ranks.get(data)
+        if whole is None:
+            grown.become(data)
+        yield (grown.ids() if whole is None else array("i", [whole])).tobytes()
 
 
 def shared_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -202,21 +195,18 @@ def encode(text: Column, ranks: Broadcast, split: str = PIECES) -> Column:
     Strings of special tokens are plain text. The split pattern must begin a
     new match at a single space between two other characters.
     """
-    name = uuid.uuid4().hex
-
     @F.arrow_udf("array<int>")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = _word_ids(name, ranks, split)
-        for column in columns:
+        vocabulary, find = Vocabulary(ranks.value), regex.compile(split).findall
+        recent = Recent(lambda pieces: piece_ids(vocabulary, pieces))
+        for texts in itertools.chain.from_iterable(map(blocks, columns)):
             found, ends = [], [0]
-            for value in column:
-                size, first = 0, True
-                for part in parts(value.as_py() or ""):
-                    words = CUT.split(part)
-                    start = [ids_of.of(words.pop(0))] if first else []
-                    own = b"".join([*start, *map(ids_of.spaced.__getitem__, words)])
-                    found.append(own)
-                    size, first = size + len(own) // 4, False
+            for text in texts:
+                size = 0
+                for k, part in enumerate(parts(text)):
+                    pieces = find(" " + part if k else part)
+                    found.append(b"".join(map(recent.of(set(pieces)).__getitem__, pieces)))
+                    size += len(found[-1]) // 4
                 ends.append(ends[-1] + size)
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
@@ -231,17 +221,18 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
         tokens = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.large_binary())
         known = np.array([i in by_id for i in range(len(tokens))])
         for column in columns:
-            flat = column.flatten().fill_null(-1).to_numpy()
-            good = (flat >= 0) & (flat < len(tokens))
-            good[good] = known[flat[good]]
-            joined = tokens.take(pa.array(np.where(good, flat, 0)))
-            size = np.where(column.is_valid(), np.asarray(column.value_lengths().fill_null(0)), 0)
-            at = np.concatenate([[0], np.cumsum(size)])
-            ends = np.frombuffer(joined.buffers()[1], np.int64, len(flat) + 1) if len(flat) else np.zeros(1, np.int64)
-            wrong = np.concatenate([[0], np.cumsum(~good)])[at]
-            null = np.asarray(column.is_null()) | (np.diff(wrong) > 0)
-            rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [
-                None, pa.py_buffer(ends[at].astype(np.int64)), joined.buffers()[2] or pa.py_buffer(b"")])
-            yield pc.if_else(pa.array(null), None, rows).cast(pa.binary())
+            for at in range(0, len(column), ROWS):
+                rows = column.slice(at, ROWS)
+                flat = rows.flatten().fill_null(-1).to_numpy()
+                good = (flat >= 0) & (flat < len(tokens))
+                good[good] = known[flat[good]]
+                joined = tokens.take(pa.array(np.where(good, flat, 0)))
+                ends = np.frombuffer(joined.buffers()[1], np.int64, len(flat) + 1) if len(flat) else np.zeros(1, np.int64)
+                row_ends = np.concatenate([[0], np.cumsum(np.asarray(rows.value_lengths().fill_null(0)))])
+                wrong = np.concatenate([[0], np.cumsum(~good)])[row_ends]
+                null = np.asarray(rows.is_null()) | (np.diff(wrong) > 0)
+                texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [
+                    None, pa.py_buffer(ends[row_ends]), joined.buffers()[2] or pa.py_buffer(b"")])
+                yield pc.if_else(pa.array(null), None, texts).cast(pa.binary())
 
     return data(ids)

@@ -8,7 +8,7 @@ it, and a word that returns needs no second encoding.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 
@@ -22,23 +22,40 @@ def parts(text: str, size: int = 1 << 20) -> Iterator[str]:
     yield text[at:]
 
 
-class Recent(dict):
-    """Values by word, made when first asked for; words not used lately are forgotten.
+class Recent:
+    """Values by word, made for many new words at once; words not used lately are forgotten.
 
-    The newest ``room`` words stay, and the ``room`` before them that were used again.
+    About ``room`` words stay, and the ``room`` before them until they are used again.
     """
 
-    def __init__(self, make: Callable[[str], bytes], room: int = 200_000):
-        super().__init__()
-        self.make, self.room, self.older = make, room, {}
-
-    def __missing__(self, word: str) -> bytes:
-        value = self.older.get(word)
-        if value is None:
-            value = self.make(word)
-        if len(word) < 100:
-            if len(self) >= self.room:
-                self.older = dict(self)
-                self.clear()
-            self[word] = value
-        return value
+    def __init__(self, make: Callable[[list[str]], Iterable], room: int = 200_000):
+        self.make, self.room, self.known, self.older, self.long = make, room, {}, {}, []
+
+    def of(self, words: set[str]) -> dict:
+        """A dictionary that has a value for each of these words until the next call."""
+        for word in self.long:
+            self.known.pop(word, None)
+        if len(self.known) > self.room:
+            self.known, self.older = {}, self.known
+        new = []
+        for word in words.difference(self.known):
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                new.append(word)
+        new.sort()
+        self.long = [word for word in new if len(word) > 100]
+        self.known.update(zip(new, self.make(new), strict=True))
+        return self.known
+
+
+def blocks(column: Iterable, size: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts of an Arrow column in lists of about ``size`` characters; null counts as empty."""
+    block, held = [], 0
+    for value in column:
+        block.append(value.as_py() or "")
+        held += len(block[-1])
+        if held > size:
+            yield block
+            block, held = [], 0
+    yield block
