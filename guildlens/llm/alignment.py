@@ -26,8 +26,8 @@ from .tokens import supported
 from .words import CUT, Recent, blocks, parts
 
 BLOCK_CHARS = 1 << 20
-RESULT = ("struct<n_a:bigint,n_b:bigint,groups:array<struct<a:array<int>,b:array<int>>>,"
-          "links:array<struct<a:int,b:int>>>")
+FIELDS = ["n_a", "n_b", "n_groups", "groups", "links"]
+RESULT = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups:string,links:array<bigint>>"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -53,6 +53,9 @@ class Sides:
                 b"" if self.right.is_unknown(i) or self.right.is_control(i) else piece.replace("▁", " ").encode())
         self.left_size, self.right_size = (np.array([len(b) for b in side]) for side in (self.left_bytes, self.right_bytes))
         self.left_bytes, self.right_bytes = (pa.array(side, pa.large_binary()) for side in (self.left_bytes, self.right_bytes))
+        self.ids = max(len(self.left_size), len(self.right_size))
+        # Each id as text, before another of its side, before the other side, before the next group and at the end.
+        self.texts = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(self.ids)], pa.large_string())
         self.recent = Recent(self.encode)
 
     def encode(self, words: list[str]) -> Iterator[tuple[bytes, bytes]]:
@@ -89,8 +92,20 @@ def overlaps(row_a: np.ndarray, start_a: np.ndarray, row_b: np.ndarray, start_b:
             np.concatenate([over_a["b"], over_b["b"]]).astype(np.int64))
 
 
-def _lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
+def group_texts(sides: Sides, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray,
+                last: np.ndarray, row_ends: np.ndarray) -> pa.Array:
+    """The ids of each row's groups as text, like 1,2|3;4|5; groups end at ``ends_a`` and ``ends_b``, rows in groups ``last``."""
+    kind_a, kind_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    kind_a[ends_a - 1], kind_b[ends_b - 1] = 1, 2
+    kind_b[ends_b[last] - 1] = 3
+    order = np.empty(len(a) + len(b), np.int64)
+    before_b = np.concatenate([[0], ends_b])[:-1]
+    order[np.arange(len(a)) + np.repeat(before_b, np.diff(ends_a, prepend=0))] = a + sides.ids * kind_a
+    order[np.arange(len(b)) + np.repeat(ends_a, np.diff(ends_b, prepend=0))] = b + sides.ids * kind_b
+    text = sides.texts.take(pa.array(order))
+    places = np.frombuffer(text.buffers()[1], np.int64, len(text) + 1) if len(text) else np.zeros(1, np.int64)
+    return pa.LargeStringArray.from_buffers(len(row_ends), pa.py_buffer(places[np.concatenate([[0], row_ends])]),
+                                            text.buffers()[2] or pa.py_buffer(b"")).cast(pa.string())
 
 
 def align_block(sides: Sides, texts: list[list[str]]) -> pa.Array:
@@ -111,17 +126,19 @@ def align_block(sides: Sides, texts: list[list[str]]) -> pa.Array:
     together = end_a[at_a] == end_b[at_b]
     link_a, link_b = np.sort(at_a[together]), np.sort(at_b[together])  # borders stand in one order on both sides
     links = np.searchsorted(rows[0][link_a], np.arange(len(texts)), "right")
-    groups = pa.StructArray.from_arrays([_lists(pa.array(a), link_a + 1), _lists(pa.array(b), link_b + 1)], ["a", "b"])
-    pairs = pa.StructArray.from_arrays([pa.array(a[link_a]), pa.array(b[link_b])], ["a", "b"])
-    return pa.StructArray.from_arrays(
-        [*map(pa.array, counts), _lists(groups, links), _lists(pairs, links)], ["n_a", "n_b", "groups", "links"])
+    n_groups = np.diff(links, prepend=0)
+    groups = group_texts(sides, a, b, link_a + 1, link_b + 1, links[n_groups > 0] - 1, np.cumsum(counts[0] + counts[1]))
+    pairs = pa.array(a[link_a].astype(np.int64) << 32 | b[link_b])
+    return pa.StructArray.from_arrays([*map(pa.array, counts), pa.array(n_groups), groups, pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], links]), pa.int32()), pairs)], FIELDS)
 
 
 def align(documents: DataFrame, byte_level_path: str, pieces_path: str) -> DataFrame:
-    """The documents with ``tokens``, new or in place of a column of that name: (n_a, n_b, groups, links) of space and text.
+    """The documents with ``tokens``, new or in place of a column of that name: (n_a, n_b, n_groups, groups, links) of space and text.
 
-    ``groups`` holds the ids on both sides between common borders, ``links``
-    the ids of the two tokens that end at each border. A text that is null or
+    ``groups`` names the ids on both sides between common borders, like
+    1,2|3;4|5. ``links`` holds the two tokens that end at each border, as
+    a << 32 | b. A text that is null or
     empty, or whose tokens have other bytes than itself, has no tokens. The
     model files are read by the driver; they must cut texts at single spaces
     (no normalisation, no piece that crosses from a letter to a space).
@@ -159,23 +176,24 @@ def align_long(sides: Sides, text: str) -> pa.Array:
         if not found[-1].field("n_a")[0].as_py():
             return align_block(sides, [[]])
     whole = pa.concat_arrays(found)
-    joined = [whole.field(k).flatten() for k in ("groups", "links")]
+    links = whole.field("links").flatten()
     return pa.StructArray.from_arrays(
-        [*(pa.array([pc.sum(whole.field(k)).as_py()]) for k in ("n_a", "n_b")),
-         *(_lists(x, np.array([len(x)])) for x in joined)], ["n_a", "n_b", "groups", "links"])
+        [*(pa.array([pc.sum(whole.field(k)).as_py()]) for k in FIELDS[:3]), pa.array([";".join(whole.field("groups").to_pylist())]),
+         pa.ListArray.from_arrays(pa.array([0, len(links)], pa.int32()), links)], FIELDS)
 
 
 def link_counts(links: DataFrame) -> DataFrame:
-    """(a, b, count, best) for each linked pair of ids, over all rows of ``links`` (an array column of that name).
+    """(link, count, best) for each pair of ids in the array column ``links``, over all rows.
 
     ``best`` marks the highest count of a ``b`` id, ties included. Of two linked
     tokens, one ends in the bytes of the other. So there are fewer pairs than
     all tokens have bytes: half a million or so for two large vocabularies,
     however large the corpus.
     """
-    counts = links.select(F.explode("links").alias("l")).groupBy("l.a", "l.b").count()
-    most = counts.groupBy("b").agg(F.max("count").alias("most"))
-    return counts.join(most, "b").select("a", "b", "count", (F.col("count") == F.col("most")).alias("best"))
+    counts = links.select(F.explode("links").alias("link")).groupBy("link").count()
+    b = F.col("link").bitwiseAND((1 << 32) - 1).alias("b")
+    most = counts.groupBy(b).agg(F.max("count").alias("most"))
+    return counts.withColumn("b", b).join(most, "b").select("link", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:
@@ -185,6 +203,6 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     all rows, ``count_sum`` sums the pairs' counts. Rows without links get 0.
     """
     counts = F.broadcast(link_counts(aligned))  # its size is bounded by the vocabularies
-    sums = (aligned.select("row", F.explode("links").alias("l")).select("row", "l.a", "l.b").join(counts, ["a", "b"])
+    sums = (aligned.select("row", F.explode("links").alias("link")).join(counts, "link")
             .groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum")))
     return aligned.join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])

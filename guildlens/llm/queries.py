@@ -129,15 +129,10 @@ def tokenizer_alignment(spark: SparkSession, base: str, tokenizer_dir: str | Non
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     documents = _table(spark, base, "documents").select("doc_id", "text")
     aligned = alignment.align(documents, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    # Spark writes the groups as [{[1, 2], [3]}, {[4], [5]}]; wanted is 1,2|3;4|5.
-    groups = F.col("tokens.groups").cast("string")
-    groups = F.substring(groups, F.lit(4), F.length(groups) - 6)
-    for old, new in (("]}, {[", ";"), ("], [", "|"), (", ", ",")):
-        groups = F.replace(groups, F.lit(old), F.lit(new))
     rows = stored(aligned.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "tokens.n_a", "tokens.n_b",
-        F.size("tokens.groups").cast("long").alias("n_groups"), F.size("tokens.links").cast("long").alias("n_links"),
-        F.when(F.size("tokens.groups") == 0, "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", "tokens.n_a", "tokens.n_b", "tokens.n_groups",
+        F.size("tokens.links").cast("long").alias("n_links"),
+        F.when(F.col("tokens.n_groups") == 0, "").otherwise(F.sha2("tokens.groups", 256)).alias("groups_sha256"),
         "tokens.links"), "token-links")
     return alignment.with_link_counts(rows).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
