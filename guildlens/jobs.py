@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from . import params as P
 from .functions import utc_date
-from .operators import approx, games, graph, members, report, servers, sessions, voice
+from .operators import approx, forecast, games, graph, history, members, report, servers, sessions, voice
 from .session import fresh_dir
 from .sources import collector_runs as runs
-from .sources import export, roster_files, sinks, snapshots
+from .sources import daily_run, erasure, export, roster_files, sinks, snapshots
 from .tables import Tables
 
 
@@ -158,6 +158,17 @@ def voice_sessions(spark: SparkSession, base: str) -> DataFrame:
     return sessions.voice_sessions(Tables(spark, base).voice_users)
 
 
+def session_backfill(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return sessions.session_backfill(t.voice_users, t.late_voice_samples)
+
+
+def voice_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """The week after the last sampled hour."""
+    vu = Tables(spark, base).voice_users
+    return forecast.voice_forecast(vu, P.hour_after_last_sample(vu))
+
+
 def approx_session_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return sessions.approx_session_length_quantiles(Tables(spark, base).voice_users)
 
@@ -184,6 +195,11 @@ def daily_game_players(spark: SparkSession, base: str) -> DataFrame:
     return games.daily_game_players(Tables(spark, base).user_activity)
 
 
+def games_in_voice(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return games.games_in_voice(t.voice_users, t.user_activity)
+
+
 def approx_top_games(spark: SparkSession, base: str) -> DataFrame:
     return games.approx_top_games(Tables(spark, base).user_activity)
 
@@ -202,6 +218,10 @@ def new_account_joins(spark: SparkSession, base: str) -> DataFrame:
     return members.new_account_joins(Tables(spark, base).user_guild)
 
 
+def membership_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.membership_history(Tables(spark, base).user_guild)
+
+
 def member_churn(spark: SparkSession, base: str) -> DataFrame:
     return members.member_churn(Tables(spark, base).user_guild)
 
@@ -286,6 +306,17 @@ def duplicate_sample_audit(spark: SparkSession, base: str) -> DataFrame:
     return servers.duplicate_sample_audit(t.voice_users, t.server_info, t.user_activity)
 
 
+def forget_users(spark: SparkSession, base: str, users: tuple[int, ...] = (), root: str | None = None) -> DataFrame:
+    """Write all tables without ``users`` below ``root``; without a request, the most active voice user and a server owner."""
+    t = Tables(spark, base)
+    if not users:
+        home = P.busiest_servers(t.voice_users, 1)[0]
+        owner = t.server_full_info.filter(F.col("server_id") == home).agg(F.max("owner_id")).first()[0]
+        users = tuple(u for u in (P.most_active_voice_user(t.voice_users), owner) if u is not None)
+    return erasure.forget_users({name: getattr(t, name) for name in erasure.TABLES}, users,
+                                root or fresh_dir(spark, "without-users"))
+
+
 # --- landed roster files -----------------------------------------------------
 
 def roster_line_fields(spark: SparkSession, base: str) -> DataFrame:
@@ -315,6 +346,20 @@ def roster_ingest(spark: SparkSession, base: str) -> DataFrame:
     return roster_files.load_rosters(lines, run_ts.isoformat(), fresh_dir(spark, "roster-load"))
 
 
+def daily_roster_run(spark: SparkSession, base: str, root: str | None = None,
+                     run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Load new roster files and publish the report below ``root``, by default as of the day after the last roster.
+
+    Schedule it with a fixed ``root``: the standing roster table and the last
+    report stay there, and files loaded once are not loaded again.
+    """
+    t = Tables(spark, base)
+    p = _report_args(t)
+    run_ts = run_ts or _dt.datetime.combine(p.as_of + _dt.timedelta(days=1), _dt.time(3))
+    return daily_run.daily_roster_run(t.roster_lines, t.user_guild, t.voice_users, t.server_full_info,
+                                      root or fresh_dir(spark, "daily-run"), p.home_id, p.excluded_id, run_ts)
+
+
 # --- landed snapshots --------------------------------------------------------
 
 def voice_channel_list(spark: SparkSession, base: str) -> DataFrame:
@@ -365,10 +410,13 @@ def collector_runs(spark: SparkSession, base: str, tracked: dict[str, str] | Non
                                root or fresh_dir(spark, "collector-runs"), tracked)
 
 
-def voice_backfill_merge(spark: SparkSession, base: str) -> DataFrame:
+def voice_backfill_merge(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Merge the landed samples into the standing voice table at ``path``, begun with the stored one."""
     t = Tables(spark, base)
-    incoming = snapshots.snapshot_ingest(t.server_snapshots, t.channel_responses)
-    return sinks.voice_backfill_merge(t.voice_users, incoming)
+    path = path or fresh_dir(spark, "voice-merge")
+    sinks.start_table(t.voice_users, path)
+    sinks.merge_into_date_partitions(spark, path, snapshots.snapshot_ingest(t.server_snapshots, t.channel_responses))
+    return sinks.read_batches(spark, path, t.voice_users.schema).select(t.voice_users.columns)
 
 
 def retry_safe_append(spark: SparkSession, base: str) -> DataFrame:
@@ -415,6 +463,9 @@ def reference_sql() -> dict[str, str]:
         "server_peak_hours": voice.server_peak_hours_sql(),
         "voice_user_migration": voice.VOICE_USER_MIGRATION_SQL,
         "voice_sessions": sessions.voice_sessions_sql(),
+        "session_backfill": sessions.session_backfill_sql(),
+        "games_in_voice": games.GAMES_IN_VOICE_SQL,
+        "membership_history": history.MEMBERSHIP_HISTORY_SQL,
         "copresence_pairs": graph.copresence_pairs_sql(),
         "top_games": games.top_games_sql(),
         "daily_game_players": games.DAILY_GAME_PLAYERS_SQL,

@@ -67,6 +67,40 @@ FROM g WHERE game <> '' GROUP BY 1, 2
 """
 
 
+def games_in_voice(voice_users: DataFrame, user_activity: DataFrame) -> DataFrame:
+    """Games played in each server's voice channels, and how often users play one together.
+
+    A party is two or more users who play the same game in one channel at one
+    sample time. Samples are joined on user and time, so a busy server or a
+    popular game spreads over its users; players and parties are counted in
+    two steps, the first of which works on such small groups.
+    """
+    in_voice = voice_users.select("datetime", "user_id", "server_id", "voice_id").distinct()
+    playing = game_rows(user_activity).distinct()
+    together = in_voice.join(playing, ["datetime", "user_id"])
+    parties = (together.groupBy("server_id", "game", "datetime", "voice_id").agg(F.count("*").alias("size"))
+               .groupBy("server_id", "game").agg(
+                   F.count_if(F.col("size") > 1).alias("parties"), F.max("size").alias("largest_party")))
+    players = (together.groupBy("server_id", "game", "user_id").agg(F.countDistinct("datetime").alias("samples"))
+               .groupBy("server_id", "game").agg(F.count("*").alias("players"), F.sum("samples").alias("samples")))
+    return players.join(parties, ["server_id", "game"]).select(
+        "server_id", "game", "players", "samples", "parties", "largest_party")
+
+
+GAMES_IN_VOICE_SQL = """
+WITH g AS (
+    SELECT DISTINCT datetime, user_id, unnest(string_split(user_activity_name, ', ')) AS game FROM user_activity
+),
+j AS (SELECT DISTINCT v.server_id, v.voice_id, v.datetime, v.user_id, g.game
+      FROM voice_users v JOIN g ON g.user_id = v.user_id AND g.datetime = v.datetime WHERE g.game <> ''),
+p AS (SELECT server_id, game, voice_id, datetime, count(DISTINCT user_id) AS size FROM j GROUP BY ALL),
+q AS (SELECT server_id, game, count(*) FILTER (size > 1) AS parties, max(size) AS largest_party FROM p GROUP BY ALL)
+SELECT server_id, game, count(DISTINCT user_id) AS players, count(DISTINCT (datetime, user_id)) AS samples,
+       any_value(parties) AS parties, any_value(largest_party) AS largest_party
+FROM j JOIN q USING (server_id, game) GROUP BY server_id, game
+"""
+
+
 def approx_top_games(user_activity: DataFrame, k: int = 10, sketch_bits: int = 16) -> DataFrame:
     """Top-k games by estimated distinct players, in one pass.
 

@@ -77,6 +77,11 @@ def most_active_voice_user(voice_users: DataFrame) -> int:
     return row["user_id"]
 
 
+def hour_after_last_sample(voice_users: DataFrame) -> _dt.datetime:
+    last = last_voice_time(voice_users) or _dt.datetime(1970, 1, 1)
+    return last.replace(minute=0, second=0, microsecond=0) + _dt.timedelta(hours=1)
+
+
 def last_voice_week(voice_users: DataFrame) -> tuple[_dt.date, _dt.date]:
     """The seven UTC dates ending with the last voice sample's date."""
     last = last_voice_time(voice_users).date()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ def collector_runs(server_snapshots: DataFrame, channel_responses: DataFrame, st
     tracks, sizes and games from all it sees; what two collectors see is stored
     twice. ``stored`` holds the rows of voice_users, server_info and
     user_activity from before. The totals add those to the rows of this and all
-    earlier runs. They need the log in one task: a few rows for each half hour.
+    earlier runs, those of earlier landings included. They need the runs in one
+    task: a few numbers for each half hour.
     """
     seen = server_snapshots.select(snapshots.minute("captured_at").alias("datetime"), "collector").distinct()
     rows = {
@@ -53,12 +56,14 @@ def collector_runs(server_snapshots: DataFrame, channel_responses: DataFrame, st
         "user_activity": snapshots.playing_games(server_snapshots, "collector"),
     }
     names = {"voice_users": "voice", "server_info": "size", "user_activity": "activity"}
-    log = seen
+    run = [F.col(c) for c in RUN]
+    parts = [seen.select(*run, F.lit(None).cast("string").alias("name"), F.lit(0).cast("bigint").alias("n"))]
     for table, name in names.items():
-        added = _append(rows[table], f"{root}/{table}").select(
-            F.col("datetime").alias("_at"), F.col("collector").alias("_by"), F.col("count").alias(f"{name}_rows"))
-        log = log.join(added, F.col("datetime").eqNullSafe(F.col("_at")) & F.col("collector").eqNullSafe(F.col("_by")),
-                       "left").drop("_at", "_by").fillna(0, [f"{name}_rows"])
+        parts.append(_append(rows[table], f"{root}/{table}").select(*run, F.lit(name).alias("name"), F.col("count").alias("n")))
+    log = reduce(DataFrame.unionByName, parts).groupBy(*RUN).agg(
+        F.bool_or(F.col("name").isNull()).alias("landed"),
+        *(F.coalesce(F.sum(F.when(F.col("name") == n, F.col("n"))), F.lit(0)).alias(f"{n}_rows") for n in names.values()))
     so_far = Window.orderBy(*RUN).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return log.select(*RUN, *(f"{n}_rows" for n in names.values()), *(
-        (F.sum(f"{n}_rows").over(so_far) + F.lit(stored[t].count())).alias(f"{n}_total") for t, n in names.items()))
+    return log.select("landed", *RUN, *(f"{n}_rows" for n in names.values()), *(
+        (F.sum(f"{n}_rows").over(so_far) + F.lit(stored[t].count())).alias(f"{n}_total") for t, n in names.items())).filter(
+            "landed").drop("landed")

@@ -6,8 +6,8 @@ unquoted field. Fields holding the separator, quotes or newlines are
 quoted (quotes doubled), and edge spaces are kept, so reading the folder
 back with :func:`read_export` gives exactly the exported rows.
 
-Row numbers follow the report order without collecting it: the sorted
-rows are checkpointed with their partition and in-partition position,
+Row numbers follow the order of the files without collecting the rows: they
+are checkpointed with their partition and in-partition position, and
 per-partition counts give each partition's offset.
 """
 
@@ -61,23 +61,26 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def write_export(df: DataFrame, order: list[Column], path: str,
                  run_ts: _dt.datetime | str) -> None:
-    """Replace the export at ``path`` with ``df`` in ``order``, labelled with run_ts."""
+    """Replace the export at ``path`` with ``df`` in ``order``, labelled with run_ts.
+
+    The files hold the rows in order, by file name and then line.
+    """
     spark = df.sparkSession
-    numbered = number_rows(df, order).orderBy("row_no")
-    (as_text(numbered.select("row_no", *df.columns))
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/rows"))
+    (as_text(df.orderBy(*order)).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/rows"))
     label = spark.range(1).select(F.lit(str(run_ts)).alias("run_ts"))
     label.write.mode("overwrite").json(f"{path}/label")
 
 
 def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an export back as text columns, with an integer ``row_no``."""
-    schema = ", ".join(["row_no int", *[f"`{c}` string" for c in columns]])
+    """Read an export back as text columns, with the place of each row as an integer ``row_no``."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
     # An unquoted empty field is NULL and a quoted one ("") the empty string:
     # the parser hands back nullValue for the first, so make it a token that
     # no text field can equal.
     opts = dict(CSV_OPTIONS, multiLine="true", emptyValue="", nullValue=_READ_NULL)
-    return spark.read.options(**opts).schema(schema).csv(f"{path}/rows")
+    rows = spark.read.options(**opts).schema(schema).csv(f"{path}/rows").select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_line"))
+    return number_rows(rows, [F.col("_file"), F.col("_line")]).select("row_no", *columns)
 
 
 def export_label(spark: SparkSession, path: str) -> str:

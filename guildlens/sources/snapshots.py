@@ -57,9 +57,13 @@ def voice_channel_list(channel_responses: DataFrame) -> DataFrame:
     """Voice channels (type 2) listed by successful channel-list responses.
 
     Only status 200 bodies that parse as a JSON array count; an error
-    object, a NULL or malformed body gives no channels.
+    object, a NULL or malformed body gives no channels. JSON functions stop
+    behind the first value, so the body is also parsed as the only element
+    of an array and of an object: only a body without anything else is both.
     """
-    is_array = F.regexp_like(F.col("body"), F.lit(r"(?s)^\s*\[.*\]\s*$"))
+    is_array = (F.json_array_length("body").isNotNull()
+                & (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
+                & (F.json_object_keys(F.concat(F.lit('{"a":'), "body", F.lit("}"))) == F.array(F.lit("a"))))
     ok = channel_responses.filter((F.col("status") == 200) & F.coalesce(is_array, F.lit(False)))
     parsed = ok.select("captured_at", "guild_id",
                        F.explode(F.from_json("body", CHANNEL_LIST)).alias("c"))

@@ -15,8 +15,9 @@ those the watermark (newest sample minus the lateness bound) has passed by
 more than the gap, and records the rest as pending. An emitted session can
 never change: an on-time sample lies after the watermark, so beyond the
 gap of every emitted session. A late sample could change one, so it goes
-to the backfill table for a batch repair instead. When the stream has
-ended, the pending sessions are emitted.
+to the backfill table for a batch repair instead. Sessions still open when
+the stream ends are part of its result, but stay pending: if it is
+resumed, later samples can still join them.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions import utc_date
 from ..operators.sessions import DEFAULT_GAP_MINUTES, SESSION_KEYS, voice_sessions
-from .common import run_available
+from .common import is_dir, run_available
 
 OUTPUT_COLUMNS = ("user_id", "server_id", "voice_id", "session_start", "session_end", "samples")
 EMPTY_SESSIONS = ("user_id long, server_id long, voice_id long, session_start timestamp, "
@@ -41,11 +42,19 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = Fal
     out.write.mode("overwrite").partitionBy(*(["day", "batch"] if by_day else ["batch"])).parquet(path)
 
 
+_KEYS = "user_id long, server_id long, voice_id long, "
+STATE = {
+    "samples": _KEYS + "datetime timestamp, day date, batch long",
+    "backfill": _KEYS + "datetime timestamp, day date, batch long",
+    "sessions": EMPTY_SESSIONS + ", batch long",
+    "pending": _KEYS + "batch long",
+    "watermarks": "newest_us long, batch long",
+}
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # the table has no batch yet
-        return None
+    """One of the state tables, or None while no batch has written it."""
+    return spark.read.schema(STATE[path.rsplit("/", 1)[1]]).parquet(path) if is_dir(spark, path) else None
 
 
 class SessionState:
@@ -73,30 +82,45 @@ class SessionState:
             return None
         return pending.filter(F.col("batch") == last).select(*SESSION_KEYS)
 
-    def emit(self, batch_id: int, keys: DataFrame | None, watermark_us: int | None) -> None:
+    def unemitted(self, keys: DataFrame, before_batch: int | None = None) -> DataFrame | None:
+        """Sessions of these keys after their last emitted one, from the on-time samples."""
         samples = _read(self.spark, self.samples)
         if samples is None:
-            return
-        samples = samples.select(*SESSION_KEYS, "datetime")
-        if keys is not None:
-            samples = samples.join(keys, list(SESSION_KEYS), "left_semi")
+            return None
+        samples = samples.select(*SESSION_KEYS, "datetime").join(keys, list(SESSION_KEYS), "left_semi")
         done = _read(self.spark, self.sessions)
         if done is not None:
-            done = done.filter(F.col("batch") != batch_id)
+            if before_batch is not None:
+                done = done.filter(F.col("batch") < before_batch)
             last_end = done.groupBy(*SESSION_KEYS).agg(F.max("session_end").alias("_last_end"))
             samples = (samples.join(last_end, list(SESSION_KEYS), "left")
                        .filter(F.col("_last_end").isNull() | (F.col("datetime") > F.col("_last_end")))
                        .drop("_last_end"))
-        sess = voice_sessions(samples, self.gap_minutes)
-        if watermark_us is None:
-            closed = F.lit(True)
-        else:
-            closed = F.unix_micros("session_end") + F.lit(self.gap_us) < F.lit(watermark_us)
+        return voice_sessions(samples, self.gap_minutes)
+
+    def emit(self, batch_id: int, keys: DataFrame, watermark_us: int) -> None:
+        sess = self.unemitted(keys, batch_id)
+        if sess is None:
+            return
+        closed = F.unix_micros("session_end") + F.lit(self.gap_us) < F.lit(watermark_us)
         sess = sess.withColumn("_closed", closed).checkpoint()
         _overwrite_batch(sess.filter("_closed").select(*OUTPUT_COLUMNS), self.sessions, batch_id)
         _overwrite_batch(sess.filter(~F.col("_closed")).select(*SESSION_KEYS).distinct(),
                          self.pending, batch_id)
 
+    def result(self, ended: bool = True) -> DataFrame:
+        """The emitted sessions, and those still open once the stream has ended."""
+        out = self.spark.createDataFrame([], EMPTY_SESSIONS)
+        emitted = _read(self.spark, self.sessions)
+        if emitted is not None:
+            out = emitted.select(*OUTPUT_COLUMNS)
+        marks = _read(self.spark, self.marks)
+        if not ended or marks is None:
+            return out
+        pending = self.previous_pending(marks.agg(F.max("batch")).first()[0] + 1)
+        still_open = None if pending is None else self.unemitted(pending)
+        return out if still_open is None else out.unionByName(still_open.select(*OUTPUT_COLUMNS))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prev = self.previous_newest(batch_id)
         rows = batch.select(*SESSION_KEYS, "datetime").distinct().withColumn("day", utc_date("datetime"))
@@ -120,34 +144,21 @@ class SessionState:
         if newest is not None:
             self.emit(batch_id, keys, newest - self.late_us)
 
-    def finish(self) -> None:
-        marks = _read(self.spark, self.marks)
-        if marks is None:
-            return
-        final_id = marks.agg(F.max("batch")).first()[0] + 1
-        self.emit(final_id, self.previous_pending(final_id), None)
-
 
 def session_stream(spark: SparkSession, stream: DataFrame, root: str,
                    gap_minutes: int = DEFAULT_GAP_MINUTES,
                    lateness: _dt.timedelta = _dt.timedelta(hours=2),
                    finish: bool = True) -> DataFrame:
-    """Run the session stream over what is available; emit open sessions at the end.
+    """Run the session stream over what is available; with ``finish``, return open sessions too.
 
-    With ``finish=False`` the open sessions stay pending, as in a stream
-    that will resume; late samples are in ``<root>/backfill``.
+    The stream can be resumed either way; late samples are in ``<root>/backfill``.
     """
     from ..session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
     state = SessionState(spark, root, gap_minutes, lateness)
     run_available(stream, state.process, f"{root}/checkpoint")
-    if finish:
-        state.finish()
-    out = _read(spark, state.sessions)
-    if out is None:
-        return spark.createDataFrame([], EMPTY_SESSIONS)
-    return out.select(*OUTPUT_COLUMNS)
+    return state.result(finish)
 
 
 def repaired_sessions(spark: SparkSession, root: str,
@@ -159,11 +170,8 @@ def repaired_sessions(spark: SparkSession, root: str,
     late samples together. The emitted table itself is never rewritten.
     """
     state = SessionState(spark, root, gap_minutes, _dt.timedelta(0))
-    emitted = _read(spark, state.sessions)
+    emitted = state.result()
     late = _read(spark, state.backfill)
-    if emitted is None:
-        return spark.createDataFrame([], EMPTY_SESSIONS)
-    emitted = emitted.select(*OUTPUT_COLUMNS)
     if late is None or late.isEmpty():
         return emitted
     touched = late.select(*SESSION_KEYS).distinct()

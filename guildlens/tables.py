@@ -11,6 +11,7 @@ Landed raw inputs (before ingest):
   roster_lines      lines of landed tab-separated roster files
   channel_responses channel-list API responses per tracked server and tick
   server_snapshots  nested per-tick server snapshots from each collector
+  late_voice_samples voice samples that arrived hours or days after their tick
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from .session import use_utc
 
 STORED = ("voice_users", "user_activity", "server_info", "user_guild", "server_full_info")
-LANDED = ("roster_lines", "channel_responses", "server_snapshots")
+LANDED = ("roster_lines", "channel_responses", "server_snapshots", "late_voice_samples")
 
 VOICE_USERS = T.StructType([
     T.StructField("datetime", T.TimestampType()),
@@ -107,7 +108,10 @@ SERVER_SNAPSHOTS = T.StructType([
     ]))),
 ])
 
+LATE_VOICE_SAMPLES = T.StructType([T.StructField("received_at", T.TimestampType()), *VOICE_USERS.fields])
+
 SCHEMAS = {
+    "late_voice_samples": LATE_VOICE_SAMPLES,
     "voice_users": VOICE_USERS,
     "user_activity": USER_ACTIVITY,
     "server_info": SERVER_INFO,

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "voice_users", "user_activity", "server_info", "user_guild", "server_full_info",
-    "roster_lines", "channel_responses", "server_snapshots",
+    "roster_lines", "channel_responses", "server_snapshots", "late_voice_samples",
 )
 
 

@@ -87,6 +87,6 @@ def test_cluster_settings_scale_with_input():
 
     small, big = cluster_settings(10 << 30), cluster_settings(100 * 10**12)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "372529"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert big["spark.sql.session.timeZone"] == "UTC"

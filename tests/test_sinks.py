@@ -97,6 +97,7 @@ def test_export_round_trip_keeps_text_exactly(spark, tmp_path):
     assert [r.row_no for r in back] == list(range(1, 6))
     assert [tuple(r)[1:] for r in back] == want
     assert export.export_label(spark, path) == "2024-03-12T03:00:00+00:00"
+    assert [tuple(r)[1:] for r in export.read_export(spark, path, cols).collect()] == want
     header = open([os.path.join(path, "rows", f) for f in sorted(os.listdir(os.path.join(path, "rows")))
                    if f.endswith(".csv")][0], encoding="utf-8").readline().strip()
-    assert header == ",".join(["row_no", *cols])
+    assert header == ",".join(cols)
