@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 from array import array
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from tokenizers import Tokenizer
 from .tokens import supported
 from .words import CUT, Recent, blocks, parts
 
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 FIELDS = ["n_a", "n_b", "n_groups", "groups", "links"]
 RESULT = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups:string,links:array<bigint>>"
 
@@ -41,6 +43,7 @@ class Sides:
     """Both tokenizers: the ids of words on either side, and the bytes of each id."""
 
     def __init__(self, byte_level: str, pieces: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.left, self.right = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
         self.left.encode_special_tokens = True  # their strings in a text are plain text
         letters = _byte_letters()
@@ -56,14 +59,13 @@ class Sides:
         self.ids = max(len(self.left_size), len(self.right_size))
         # Each id as text, before another of its side, before the other side, before the next group and at the end.
         self.texts = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(self.ids)], pa.large_string())
-        self.recent = Recent(self.encode)
+        self.recent = Recent(self.encode, 300_000)
 
     def encode(self, words: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """The ids (int32 bytes) of a space and each word on both sides."""
         if words:
-            for left, right in zip(self.left.encode_batch_fast([" " + w for w in words], add_special_tokens=False),
-                                   self.right.encode(words, num_threads=1), strict=True):
-                yield array("i", left.ids).tobytes(), array("i", right).tobytes()
+            left = [e.ids for e in self.left.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+            yield from zip(packed(left), packed(self.right.encode(words, num_threads=1)), strict=True)
 
     def odd_rows(self, texts: list[list[str]], ids: list[np.ndarray], row_ends: list[np.ndarray]) -> set[int]:
         """Texts whose tokens have other bytes than a space and the text on one side."""
@@ -80,6 +82,13 @@ class Sides:
         return odd
 
 
+def packed(ids: list[list[int]]) -> Iterator[bytes]:
+    """Each list as int32 bytes."""
+    data, at = array("i", itertools.chain.from_iterable(ids)).tobytes(), 0
+    for own in ids:
+        yield data[at:(at := at + 4 * len(own))]
+
+
 def overlaps(row_a: np.ndarray, start_a: np.ndarray, row_b: np.ndarray, start_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions (in a, in b) of all tokens that share bytes; starts ascend over all rows."""
     a = pd.DataFrame({"row": row_a, "at": start_a, "a": np.arange(len(row_a))})
@@ -111,10 +120,10 @@ def group_texts(sides: Sides, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray,
 def align_block(sides: Sides, texts: list[list[str]]) -> pa.Array:
     """Align texts that are given as words; a text whose tokens have other bytes has none."""
     known = sides.recent.of(set().union(*texts))
-    words = [[known[word] for word in text] for text in texts]
+    words = [list(map(known.__getitem__, text)) for text in texts]
     ids, rows, ends, counts = [], [], [], []
     for side, size in enumerate((sides.left_size, sides.right_size)):
-        own = [b"".join([word[side] for word in text]) for text in words]
+        own = [b"".join(map(itemgetter(side), text)) for text in words]
         ids.append(np.frombuffer(b"".join(own), np.int32))
         counts.append(np.array([len(x) // 4 for x in own], np.int64))
         rows.append(np.repeat(np.arange(len(texts)), counts[-1]))
@@ -159,7 +168,7 @@ def align(documents: DataFrame, byte_level_path: str, pieces_path: str) -> DataF
     @F.arrow_udf(RESULT)
     def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sides = Sides(*held.value)
-        for texts in itertools.chain.from_iterable(map(blocks, columns)):
+        for texts in itertools.chain.from_iterable(blocks(c, BLOCK_CHARS) for c in columns):
             long = texts.pop() if texts and len(texts[-1]) > BLOCK_CHARS else None
             yield align_block(sides, [CUT.split(text) if text else [] for text in texts])
             if long:
