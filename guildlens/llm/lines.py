@@ -7,7 +7,9 @@ longer passage that repeats thus has a whole run in common with its first
 occurrence, wherever it stands and whatever surrounds it.
 
 Runs that occur more than once are compared line by line with their first
-occurrence, together with the lines around them, and all but that one are removed.
+occurrence, together with the lines around them. Unbroken stretches of equal lines
+that are long enough for a repeat are removed; equal lines that stand alone among
+others are nobody's passage and stay.
 """
 
 from __future__ import annotations
@@ -45,6 +47,37 @@ def _with_lines(documents: DataFrame) -> DataFrame:
             .select("doc_id", "key", "bare", F.explode(F.array(F.transform("bare", lambda line: F.xxhash64(line)))).alias("hashes")))
 
 
+def _is_long(line: Column) -> Column:
+    """Whether a line is a passage by itself."""
+    own = F.octet_length(line)
+    return (own >= 2 * LONG_LINE - 1) & (own - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) >= LONG_LINE - 1)
+
+
+def equal_stretches(lines: Column, old: Column) -> Column:
+    """Positions of lines in unbroken stretches equal to ``old`` that count as passages."""
+    blank = F.struct(F.lit(None).cast("int").alias("lo"), F.lit(0).alias("bytes"), F.lit(False).alias("long"))
+    start = F.struct(F.lit(0).alias("i"), F.array().cast("array<struct<lo:int,hi:int>>").alias("found"), blank.alias("now"))
+
+    def closed(s: Column) -> Column:
+        """The stretches found so far, with the one that ends before line i."""
+        now, i = s["now"], s["i"]
+        counts = now["long"] | ((i - now["lo"] > 1) & (now["bytes"] >= LEAST_BYTES))
+        own = F.array(F.struct(now["lo"].alias("lo"), (i - 1).alias("hi")))
+        return F.when(now["lo"].isNotNull() & counts, F.concat(s["found"], own)).otherwise(s["found"])
+
+    def step(s: Column, pair: Column) -> Column:
+        line, now = pair["line"], s["now"]
+        same = F.coalesce(line == pair["old"], F.lit(False))
+        longer = F.struct(F.coalesce(now["lo"], s["i"]).alias("lo"), (now["bytes"] + F.octet_length(line)).alias("bytes"),
+                          (now["long"] | _is_long(line)).alias("long"))
+        return F.struct((s["i"] + 1).alias("i"), F.when(same, s["found"]).otherwise(closed(s)).alias("found"),
+                        F.when(same, longer).otherwise(blank).alias("now"))
+
+    pairs = F.zip_with(lines, old, lambda x, y: F.struct(x.alias("line"), y.alias("old")))
+    pairs = F.filter(pairs, lambda p: p["line"].isNotNull())
+    return F.flatten(F.transform(F.aggregate(pairs, start, step, closed), lambda r: F.sequence(r["lo"], r["hi"])))
+
+
 def runs(documents: DataFrame) -> DataFrame:
     """(doc_id, key, start, size, run) for the shortest run of lines from each line on that counts as a passage."""
     def counted(i: Column) -> Column:
@@ -56,9 +89,7 @@ def runs(documents: DataFrame) -> DataFrame:
             lambda s: F.when(s["bytes"] >= LEAST_BYTES, s["n"]))
 
     def size(line: Column, i: Column) -> Column:
-        own = F.octet_length(line)
-        long = (own >= 2 * LONG_LINE - 1) & (own - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) >= LONG_LINE - 1)
-        return F.when(long, 1).when(own + F.octet_length(F.get("bare", i + 1)) >= LEAST_BYTES, 2).otherwise(counted(i))
+        return F.when(_is_long(line), 1).when(F.octet_length(line) + F.octet_length(F.get("bare", i + 1)) >= LEAST_BYTES, 2).otherwise(counted(i))
 
     def run(n: Column, i: Column) -> Column:
         return F.when(n == 2, F.xxhash64(F.get("hashes", i), F.get("hashes", i + 1))).otherwise(
@@ -96,9 +127,8 @@ def repeated(documents: DataFrame) -> DataFrame:
                     (F.col("s.hi") - F.col("s.lo")).alias("size")))
     source = text.filter("from_key IS NULL").select(
         F.col("key").alias("from_key"), F.col("lo").alias("from_lo"), "size", F.col("lines").alias("old"))
-    same = F.zip_with("lines", "old", lambda x, y: F.coalesce(x == y, F.lit(False)))
     return text.filter("from_key IS NOT NULL").join(source.distinct(), ["from_key", "from_lo", "size"]).select(
-        "key", F.filter(F.transform(same, lambda x, i: F.when(x, i + F.col("lo"))), F.isnotnull).alias("lines"))
+        "key", F.transform(equal_stretches(F.col("lines"), F.col("old")), lambda i: i + F.col("lo")).alias("lines"))
 
 
 def remove_repeated(documents: DataFrame) -> DataFrame:

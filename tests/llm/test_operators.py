@@ -182,6 +182,17 @@ def test_repeated_passage_of_very_short_lines_is_found(spark):
     assert got == {0: passage.join(made_up[0]), 1: "".join(made_up[1])}
 
 
+def test_lines_that_are_equal_by_chance_near_a_repeat_stay(spark):
+    rnd = random.Random(8)
+    line = lambda n: prose(rnd, n).capitalize() + ". "
+    shared = [line(9) + line(9) for _ in range(2)]
+    # One text of its own between two shared passages, in which only "Yes." and blank lines are alike.
+    made_up = ["".join([line(9), shared[0], line(8), "Yes. ", line(7), "\n\n", line(8), shared[1], line(9)]) for _ in range(2)]
+    table = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.remove_repeated(table).collect()}
+    assert got == {0: made_up[0], 1: made_up[1].replace(shared[0], "").replace(shared[1], "")}
+
+
 def test_benchmark_passages_survive_case_and_small_edits(spark):
     rnd = random.Random(3)
     items = [prose(rnd, 40, "abcdefghijklmnop") for _ in range(5)]
