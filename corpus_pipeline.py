@@ -26,7 +26,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
+    """Of each group of near duplicates, the document with the smallest id; rows that share it all stay."""
     copies = similar.components(docs).filter("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
@@ -38,10 +38,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, numbered by ``copy``."""
+    """Each document as often as the mix takes it, numbered by ``copy`` (which replaces a column of that name)."""
     copies = mixing.mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("n")).select(
         F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
-    return docs.drop("copy").join(copies, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
+    return docs.drop("copy").select(F.struct("*").alias("doc")).join(
+        copies, F.col("doc.doc_id").eqNullSafe(F.col("id"))).select("doc.*", "copy")
 
 
 STAGES = [
