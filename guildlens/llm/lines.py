@@ -55,27 +55,20 @@ def _is_long(line: Column) -> Column:
 
 def equal_stretches(lines: Column, old: Column) -> Column:
     """Positions of lines in unbroken stretches equal to ``old`` that count as passages."""
-    blank = F.struct(F.lit(None).cast("int").alias("lo"), F.lit(0).alias("bytes"), F.lit(False).alias("long"))
-    start = F.struct(F.lit(0).alias("i"), F.array().cast("array<struct<lo:int,hi:int>>").alias("found"), blank.alias("now"))
-
-    def closed(s: Column) -> Column:
-        """The stretches found so far, with the one that ends before line i."""
-        now, i = s["now"], s["i"]
-        counts = now["long"] | ((i - now["lo"] > 1) & (now["bytes"] >= LEAST_BYTES))
-        own = F.array(F.struct(now["lo"].alias("lo"), (i - 1).alias("hi")))
-        return F.when(now["lo"].isNotNull() & counts, F.concat(s["found"], own)).otherwise(s["found"])
-
-    def step(s: Column, pair: Column) -> Column:
-        line, now = pair["line"], s["now"]
-        same = F.coalesce(line == pair["old"], F.lit(False))
-        longer = F.struct(F.coalesce(now["lo"], s["i"]).alias("lo"), (now["bytes"] + F.octet_length(line)).alias("bytes"),
-                          (now["long"] | _is_long(line)).alias("long"))
-        return F.struct((s["i"] + 1).alias("i"), F.when(same, s["found"]).otherwise(closed(s)).alias("found"),
-                        F.when(same, longer).otherwise(blank).alias("now"))
-
-    pairs = F.zip_with(lines, old, lambda x, y: F.struct(x.alias("line"), y.alias("old")))
-    pairs = F.filter(pairs, lambda p: p["line"].isNotNull())
-    return F.flatten(F.transform(F.aggregate(pairs, start, step, closed), lambda r: F.sequence(r["lo"], r["hi"])))
+    unequal = F.zip_with(lines, old, lambda x, y: ~F.coalesce(x == y, F.lit(False)))
+    places = F.filter(F.transform(unequal, lambda x, i: F.when(x, i)), F.isnotnull)
+
+    def counts(r: Column) -> Column:
+        n = r["hi"] - r["lo"] + 1
+        own = F.slice(lines, r["lo"] + 1, n)
+        return F.when(n == 1, _is_long(F.get(own, F.lit(0)))).when(n > 1, F.octet_length(F.array_join(own, "")) >= LEAST_BYTES).otherwise(False)
+
+    def between(at: Column) -> Column:
+        stretches = F.zip_with(F.concat(F.array(F.lit(-1)), at), F.concat(at, F.array(F.size(lines))),
+                               lambda x, y: F.struct((x + 1).alias("lo"), (y - 1).alias("hi")))
+        return F.flatten(F.transform(F.filter(stretches, counts), lambda r: F.sequence(r["lo"], r["hi"])))
+
+    return F.flatten(F.transform(F.array(places), between))  # as a lambda's argument, the places are found once
 
 
 def runs(documents: DataFrame) -> DataFrame:
