@@ -54,7 +54,10 @@ def _is_long(line: Column) -> Column:
 
 
 def equal_stretches(lines: Column, old: Column) -> Column:
-    """Positions of lines in unbroken stretches equal to ``old`` that count as passages."""
+    """Positions of lines in unbroken stretches equal to ``old`` that count as passages.
+
+    Both hold a run with equal hashes, so if all lines are equal, they are one passage.
+    """
     unequal = F.zip_with(lines, old, lambda x, y: ~F.coalesce(x == y, F.lit(False)))
     places = F.filter(F.transform(unequal, lambda x, i: F.when(x, i)), F.isnotnull)
 
@@ -68,7 +71,8 @@ def equal_stretches(lines: Column, old: Column) -> Column:
                                lambda x, y: F.struct((x + 1).alias("lo"), (y - 1).alias("hi")))
         return F.flatten(F.transform(F.filter(stretches, counts), lambda r: F.sequence(r["lo"], r["hi"])))
 
-    return F.flatten(F.transform(F.array(places), between))  # as a lambda's argument, the places are found once
+    some = F.flatten(F.transform(F.array(places), between))  # as a lambda's argument, the places are found once
+    return F.when(lines == old, F.sequence(F.lit(0), F.size(lines) - 1)).otherwise(some)
 
 
 def runs(documents: DataFrame) -> DataFrame:
