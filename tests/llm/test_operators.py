@@ -111,6 +111,27 @@ def test_neighbours_find_nearly_all_and_rank_ties_by_id(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_places_in_many_bit_sets_equal_plain_counts():
+    rng = np.random.default_rng(3)
+    for rows in (1, 2, 3, 7, 64, 128):
+        bits = rng.random((rows, 192)) < rng.random(192)
+        sets = np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
+        for least in {1, rows // 2 + 1, rows}:
+            got = np.unpackbits(neighbours.in_many(sets, least).view(np.uint8), bitorder="little")
+            assert (got == (bits.sum(0) >= least)).all()
+
+
+def test_neighbours_among_copies_and_in_small_tables(spark):
+    x = np.random.default_rng(2).normal(size=(300, 8))
+    x[100:] = x[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.filter("vec_id in (0, 200)"), 5, block_rows=64).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(0, i) for i in range(100, 105)] + [(200, i) for i in (0, 100, 101, 102, 103)]
+    few = table.filter("vec_id < 4")
+    assert neighbours.nearest(few, few, 5).groupBy("query_id").count().filter("count = 3").count() == 4
+
+
 def test_similar_documents_equal_brute_force(docs, texts):
     sets = []
     for t in texts:
