@@ -10,16 +10,19 @@ export, appends) write below the shared folder named by
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import params as P
 from .functions import utc_date
-from .operators import approx, forecast, games, graph, history, members, report, servers, sessions, voice
+from .operators import approx, forecast, games, graph, history, hosts, members, report, servers, sessions, voice
 from .session import fresh_dir
 from .sources import collector_runs as runs
-from .sources import daily_run, erasure, export, roster_files, sinks, snapshots
+from .sources import (
+    daily_run, erasure, export, release, roster_files, seasons, sinks, snapshots, voice_gaps, voice_totals,
+)
 from .tables import Tables
 
 
@@ -43,6 +46,17 @@ def report_preview(spark: SparkSession, base: str) -> DataFrame:
                                  p.home_id, p.excluded_id, p.as_of)
 
 
+def report_changes(spark: SparkSession, base: str, from_date: _dt.date | None = None,
+                   to_date: _dt.date | None = None) -> DataFrame:
+    """What changed in the report between two days, by default the home server's last two roster dates."""
+    t = Tables(spark, base)
+    p = _report_args(t)
+    if not (from_date and to_date):
+        days = P.last_roster_dates(t.user_guild, p.home_id)
+        from_date, to_date = days if len(days) == 2 else (p.as_of, p.as_of)
+    return report.report_changes(t.user_guild, t.voice_users, t.server_full_info, p.home_id, p.excluded_id, from_date, to_date)
+
+
 def overlap_report_export(spark: SparkSession, base: str) -> DataFrame:
     """Export the ordered report to a fresh folder and return it as read back."""
     t = Tables(spark, base)
@@ -163,6 +177,16 @@ def session_backfill(spark: SparkSession, base: str) -> DataFrame:
     return sessions.session_backfill(t.voice_users, t.late_voice_samples)
 
 
+def voice_hosts(spark: SparkSession, base: str) -> DataFrame:
+    return hosts.voice_hosts(Tables(spark, base).voice_users)
+
+
+def dashboard_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Bring the standing voice totals below ``root`` up to date with the late samples; return those that changed."""
+    t = Tables(spark, base)
+    return voice_totals.refresh(t.voice_users, t.late_voice_samples, root or fresh_dir(spark, "voice-totals"))
+
+
 def voice_forecast(spark: SparkSession, base: str) -> DataFrame:
     """The week after the last sampled hour."""
     vu = Tables(spark, base).voice_users
@@ -317,6 +341,13 @@ def forget_users(spark: SparkSession, base: str, users: tuple[int, ...] = (), ro
                                 root or fresh_dir(spark, "without-users"))
 
 
+def research_release(spark: SparkSession, base: str, secret: str | None = None, root: str | None = None) -> DataFrame:
+    """Write the history with pseudonyms below ``root``; without a secret of the caller, one that nobody keeps."""
+    t = Tables(spark, base)
+    return release.research_release({name: getattr(t, name) for name in release.USERS_IN}, secret or secrets.token_hex(32),
+                                    root or fresh_dir(spark, "research-release"))
+
+
 # --- landed roster files -----------------------------------------------------
 
 def roster_line_fields(spark: SparkSession, base: str) -> DataFrame:
@@ -427,6 +458,21 @@ def retry_safe_append(spark: SparkSession, base: str) -> DataFrame:
     return sinks.retry_safe_append(vu, fresh_dir(spark, "voice-users"), retry)
 
 
+def voice_gap_recovery(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Add presence lost with failed channel lists to the standing voice table at ``path``; return what was added."""
+    t = Tables(spark, base)
+    return voice_gaps.recover(t.server_snapshots, t.channel_responses, t.voice_users, path or fresh_dir(spark, "voice-recovered"))
+
+
+def season_rollover(spark: SparkSession, base: str, path: str | None = None, season: int | None = None,
+                    run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Open a season in the standing server table at ``path``; by default the next one, as of the last snapshot."""
+    t = Tables(spark, base)
+    season = season or seasons.next_season(t.server_full_info)
+    run_ts = run_ts or t.server_snapshots.agg(F.max("captured_at")).first()[0] or _dt.datetime.now(_dt.timezone.utc)
+    return seasons.open_season(t.server_full_info, t.server_snapshots, path or fresh_dir(spark, "server-seasons"), season, run_ts)
+
+
 # --- reference SQL (DuckDB, tables as views under their own names) ----------
 
 def reference_sql() -> dict[str, str]:
@@ -464,6 +510,10 @@ def reference_sql() -> dict[str, str]:
         "voice_user_migration": voice.VOICE_USER_MIGRATION_SQL,
         "voice_sessions": sessions.voice_sessions_sql(),
         "session_backfill": sessions.session_backfill_sql(),
+        "voice_gap_recovery": voice_gaps.VOICE_GAP_RECOVERY_SQL,
+        "voice_hosts": hosts.voice_hosts_sql(),
+        "dashboard_refresh": voice_totals.DASHBOARD_REFRESH_SQL,
+        "season_rollover": seasons.SEASON_ROLLOVER_SQL,
         "games_in_voice": games.GAMES_IN_VOICE_SQL,
         "membership_history": history.MEMBERSHIP_HISTORY_SQL,
         "copresence_pairs": graph.copresence_pairs_sql(),

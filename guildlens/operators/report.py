@@ -296,6 +296,34 @@ def overlap_report(user_guild: DataFrame, voice_users: DataFrame, server_full_in
     return rows.orderBy(*report_order())
 
 
+def _pairs_at(user_guild: DataFrame, voice_users: DataFrame, server_full_info: DataFrame,
+              home_id: int, excluded_id: int, day: _dt.date) -> DataFrame:
+    """The report's pairs as it stood on a day, with their names and roles as one struct ``r``."""
+    rows = _report_rows(user_guild.filter(utc_date("datetime") <= F.lit(day)),
+                        voice_users.filter(F.col("datetime") <= F.lit(day).cast("timestamp")),
+                        server_full_info, home_id, excluded_id, day)
+    return rows.groupBy("user_id", "server2_server_id").agg(F.struct(
+        F.min("user_name").alias("user_name"), F.min("server2_name").alias("server2_name"),
+        sorted_distinct_join("server2_roles", "\n").alias("roles")).alias("r"))
+
+
+def report_changes(user_guild: DataFrame, voice_users: DataFrame, server_full_info: DataFrame,
+                   home_id: int, excluded_id: int, from_date: _dt.date, to_date: _dt.date) -> DataFrame:
+    """Pairs of user and peer server that are new, gone or have other roles between two days' reports.
+
+    Each report sees only the rosters and samples that its day had. Names come
+    from the later report, or from the earlier one if the pair is gone.
+    """
+    pair = ["user_id", "server2_server_id"]
+    before, after = (_pairs_at(user_guild, voice_users, server_full_info, home_id, excluded_id, day)
+                     .withColumnRenamed("r", name) for day, name in ((from_date, "b"), (to_date, "a")))
+    change = (F.when(F.col("b").isNull(), "new").when(F.col("a").isNull(), "gone")
+              .when(~F.col("a.roles").eqNullSafe(F.col("b.roles")), "roles"))
+    named = F.when(F.col("a").isNotNull(), F.col("a")).otherwise(F.col("b"))
+    return before.join(after, pair, "full").withColumns({"change": change, "n": named}).filter("change IS NOT NULL").select(
+        *pair, "change", "n.user_name", "n.server2_name", F.col("b.roles").alias("roles_before"), F.col("a.roles").alias("roles_after"))
+
+
 def report_preview(user_guild: DataFrame, voice_users: DataFrame, server_full_info: DataFrame,
                    home_id: int, excluded_id: int, as_of: _dt.date | str, n: int = 5) -> DataFrame:
     """The first n rows of the ordered report (a top-n, not a full sort)."""

@@ -36,6 +36,12 @@ def latest_roster_date(user_guild: DataFrame) -> _dt.date:
     return user_guild.agg(F.max(utc_date("datetime"))).first()[0]
 
 
+def last_roster_dates(user_guild: DataFrame, server_id: int) -> list[_dt.date]:
+    """The last two dates with a roster of the server, the earlier first."""
+    days = user_guild.filter(F.col("server_id") == server_id).select(utc_date("datetime").alias("d")).distinct()
+    return sorted(r.d for r in days.orderBy(F.desc("d")).limit(2).collect())
+
+
 def first_roster_date(user_guild: DataFrame) -> _dt.date:
     return user_guild.agg(F.min(utc_date("datetime"))).first()[0]
 

@@ -53,11 +53,11 @@ def union_collectors(first: DataFrame, second: DataFrame, grain: list[str] | Non
     return both.dropDuplicates(grain) if grain else both
 
 
-def voice_channel_list(channel_responses: DataFrame) -> DataFrame:
-    """Voice channels (type 2) listed by successful channel-list responses.
+def usable_lists(channel_responses: DataFrame) -> DataFrame:
+    """Successful channel-list responses with their parsed ``channels``, of any type.
 
     Only status 200 bodies that parse as a JSON array count; an error
-    object, a NULL or malformed body gives no channels. JSON functions stop
+    object, a NULL or malformed body gives no list. JSON functions stop
     behind the first value, so the body is also parsed as the only element
     of an array and of an object: only a body without anything else is both.
     """
@@ -65,8 +65,12 @@ def voice_channel_list(channel_responses: DataFrame) -> DataFrame:
                 & (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
                 & (F.json_object_keys(F.concat(F.lit('{"a":'), "body", F.lit("}"))) == F.array(F.lit("a"))))
     ok = channel_responses.filter((F.col("status") == 200) & F.coalesce(is_array, F.lit(False)))
-    parsed = ok.select("captured_at", "guild_id",
-                       F.explode(F.from_json("body", CHANNEL_LIST)).alias("c"))
+    return ok.select("captured_at", "guild_id", F.from_json("body", CHANNEL_LIST).alias("channels"))
+
+
+def voice_channel_list(channel_responses: DataFrame) -> DataFrame:
+    """Voice channels (type 2) listed by usable channel-list responses."""
+    parsed = usable_lists(channel_responses).select("captured_at", "guild_id", F.explode("channels").alias("c"))
     return parsed.filter(F.col("c.type") == VOICE_CHANNEL_TYPE).select(
         "captured_at",
         F.col("guild_id").try_cast("bigint").alias("server_id"),
