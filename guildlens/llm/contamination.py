@@ -60,34 +60,68 @@ class PassageIndex:
         # A q-gram's diagonal lies in two overlapping bands, each two widths wide.
         key, shared = np.unique(np.concatenate([item * span + band, item * span + band - 1]), return_counts=True)
         good = shared >= self.needed[key // span]
-        best: dict[tuple[int, int], tuple[int, int]] = {}
+        found, items, parts = [], [], []
         for k in key[good]:
             i = int(k // span)
             wide = int(self.edits[i]) + 1
             first = (int(k % span) - 2) * wide
             middle = min(max(first + wide + len(self.texts[i]) // 2, 0), len(data) - 1)
             row = int(np.searchsorted(starts, middle, "right")) - 1
-            edits = align(self.texts[i], text, first, 2 * wide, int(starts[row]), int(starts[row + 1]))
+            found.append((row, i, max(first - int(starts[row]), 0)))
+            items.append(self.texts[i])
+            parts.append(_part(text, first, len(self.texts[i]) + 2 * wide, int(starts[row]), int(starts[row + 1])))
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for (row, i, place), edits in zip(found, align(items, parts).tolist(), strict=True):
             if edits <= self.edits[i] and edits < best.get((row, i), (edits + 1,))[0]:
-                best[row, i] = edits, max(first - int(starts[row]), 0)
+                best[row, i] = edits, place
         return [(row, i, place, edits) for (row, i), (edits, place) in sorted(best.items())]
 
 
-def align(item: np.ndarray, text: np.ndarray, first: int, width: int, lo: int, hi: int) -> int:
-    """Fewest edits that turn ``item`` into a part of text[lo:hi] on diagonals first to first + width."""
-    padded = np.full(len(item) + width, 0, np.uint8)  # 0 stands for places outside
-    a, b = max(first, lo), min(first + len(padded), hi)
+def _part(text: np.ndarray, first: int, size: int, lo: int, hi: int) -> np.ndarray:
+    """text[first:first + size], with 0 for places outside of text[lo:hi]."""
+    part = np.zeros(size, np.uint8)
+    a, b = max(first, lo), min(first + size, hi)
     if a < b:
-        padded[a - first:b - first] = text[a:b]
-    if padded.tobytes().find(item.tobytes()) >= 0:
-        return 0
-    steps = np.arange(width)
-    row = np.zeros(width, np.int64)
-    for i, letter in enumerate(item):
-        skipped = np.append(row[1:], len(item)) + 1
-        row = np.minimum(row + (padded[i:i + width] != letter), skipped)
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+        part[a - first:b - first] = text[a:b]
+    return part
+
+
+def align(items: list[np.ndarray], parts: list[np.ndarray], cells: int = 1 << 20) -> np.ndarray:
+    """Fewest edits that turn each item into a stretch of its part.
+
+    The letters by which a part is longer than its item are the width of the
+    band of diagonals. Items of like size are aligned together, letter by
+    letter, in groups of about ``cells`` letters.
+    """
+    edits = np.zeros(len(items), np.int64)
+    length, size = (np.array([len(x) for x in texts], np.int64) for texts in (items, parts))
+    order = np.lexsort((length, np.frexp(size)[1]))
+    group = np.frexp(size[order])[1] + 64 * (np.cumsum(size[order]) // cells)
+    for own in np.split(order, np.flatnonzero(np.diff(group)) + 1):
+        if len(own):
+            own = own[np.argsort(length[own], kind="stable")]
+            edits[own] = _align_together([items[j] for j in own], [parts[j] for j in own], length[own], size[own])
+    return edits
+
+
+def _align_together(items: list[np.ndarray], parts: list[np.ndarray], length: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``align`` for items sorted by length."""
+    far = np.int32(1 << 30)
+    width = size - length
+    steps = np.arange(width.max(), dtype=np.int32)
+    letters = np.zeros((len(items), length[-1]), np.uint8)
+    text = np.zeros((len(items), length[-1] + len(steps)), np.uint8)
+    for j, (item, part) in enumerate(zip(items, parts, strict=True)):
+        letters[j, :len(item)], text[j, :len(part)] = item, part
+    outside = np.where(steps >= width[:, None], far, np.int32(0))
+    row = outside.copy()
+    for i, ended in enumerate(np.searchsorted(length, np.arange(length[-1]), "right")):
+        now = row[ended:]
+        changed = now + (text[ended:, i:i + len(steps)] != letters[ended:, i:i + 1])
+        np.minimum(changed[:, :-1], now[:, 1:] + 1, out=changed[:, :-1])
+        changed = np.minimum.accumulate(changed - steps, axis=1) + steps
+        np.maximum(changed, outside[ended:], out=now)
+    return row.min(1)
 
 
 def passages(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, block_bytes: int = 4 << 20) -> Column:

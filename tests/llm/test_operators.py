@@ -111,6 +111,32 @@ def test_neighbours_find_nearly_all_and_rank_ties_by_id(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_alignments_done_together_equal_plain_edit_distances():
+    rng = np.random.default_rng(5)
+
+    def fewest(item, part):  # of all stretches of the part; the band holds them all
+        row = [0] * (len(part) + 1)
+        for x in item:
+            new = [row[0] + 1]
+            for j, y in enumerate(part):
+                new.append(min(row[j] + (x != y), row[j + 1] + 1, new[j] + 1))
+            row = new
+        return min(row)
+
+    items, parts = [], []
+    for size in (9, 30, 30, 31, 200, 8, 90):
+        item = rng.integers(97, 101, size).astype(np.uint8)
+        edited = np.delete(item, size // 2)
+        edited[size // 4] = 122
+        items.append(item)
+        parts.append(np.concatenate([rng.integers(97, 101, 4), edited, rng.integers(97, 101, 5)]).astype(np.uint8))
+    want = [fewest(i, p) for i, p in zip(items, parts, strict=True)]
+    assert max(want) == 2
+    for cells in (1, 100, 1 << 20):
+        assert contamination.align(items, parts, cells).tolist() == want
+    assert contamination.align([], []).tolist() == []
+
+
 def test_places_in_many_bit_sets_equal_plain_counts():
     rng = np.random.default_rng(3)
     for rows in (1, 2, 3, 7, 64, 128):
