@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -28,12 +28,24 @@ from pyspark.sql import functions as F
 
 from ..functions import utc_date
 from ..functions.indexing import dense_index
+from ..session import fresh_dir
 from .games import game_rows
 from .report import current_season
 
 SEED = 7
 
 
+def _fitted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """The fitted model as read back from the shared folder.
+
+    A model just fitted keeps its training summary, and with it the session,
+    which can't go to tasks once it has observed the metrics of any query.
+    """
+    path = fresh_dir(train.sparkSession, "model")
+    pipeline.fit(train).write().save(path)
+    return PipelineModel.load(path)
+
+
 # --- game taste --------------------------------------------------------------
 
 def game_taste_clusters(user_activity: DataFrame, k: int = 8, buckets: int = 1 << 16) -> DataFrame:
@@ -130,7 +142,7 @@ def churn_model(user_guild: DataFrame, voice_users: DataFrame, user_activity: Da
     train = ex.filter(F.col("missing_next").isNotNull())
     latest = ex.groupBy("server_id").agg(F.max("day").alias("day"))
     current = ex.join(latest, ["server_id", "day"], "left_semi")
-    model = _churn_pipeline().fit(train)
+    model = _fitted(_churn_pipeline(), train)
     return model.transform(current).select(
         "server_id", "user_id", "day",
         vector_to_array("probability")[1].alias("churn_probability"),
@@ -143,7 +155,7 @@ def churn_holdout_auc(user_guild: DataFrame, voice_users: DataFrame, user_activi
     """Area under ROC on the last labelled days, training on the earlier ones."""
     ex = churn_examples(user_guild, voice_users, user_activity).filter(F.col("missing_next").isNotNull())
     cut = ex.agg(F.max("day")).first()[0] - _dt.timedelta(days=holdout_days)
-    model = _churn_pipeline().fit(ex.filter(F.col("day") <= cut))
+    model = _fitted(_churn_pipeline(), ex.filter(F.col("day") <= cut))
     scored = model.transform(ex.filter(F.col("day") > cut))
     return BinaryClassificationEvaluator(labelCol="missing_next",
                                          rawPredictionCol="rawPrediction").evaluate(scored)
@@ -206,7 +218,7 @@ def faction_classifier(user_guild: DataFrame, server_full_info: DataFrame,
     indexer = StringIndexer(inputCol="faction", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     lr = LogisticRegression(family="multinomial", maxIter=100, regParam=0.05)
-    model = lr.fit(assembler.transform(indexer.transform(train)))
+    model = _fitted(Pipeline(stages=[lr]), assembler.transform(indexer.transform(train)))
     names = F.array(*[F.lit(x) for x in indexer.labels])
     scored = model.transform(assembler.transform(feats))
     best = F.array_max(vector_to_array("probability"))
@@ -290,7 +302,8 @@ def faction_cv_accuracy(user_guild: DataFrame, server_full_info: DataFrame, day:
             continue
         indexer = StringIndexer(inputCol="faction", outputCol="label").fit(train)
         assembler = VectorAssembler(inputCols=cols, outputCol="features")
-        model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.05).fit(
+        model = _fitted(
+            Pipeline(stages=[LogisticRegression(family="multinomial", maxIter=100, regParam=0.05)]),
             assembler.transform(indexer.transform(train)))
         names = F.array(*[F.lit(x) for x in indexer.labels])
         scored = model.transform(assembler.transform(test)).select(

@@ -85,3 +85,22 @@ def test_faction_cross_validation_beats_majority(spark, data_dir):
     acc, majority = models.faction_cv_accuracy(t.user_guild, t.server_full_info, day,
                                                voice_users=t.voice_users)
     assert acc > majority
+
+
+def test_churn_model_runs_after_observed_metrics(spark):
+    import datetime as dt
+
+    from pyspark.sql import Observation
+
+    from guildlens.tables import USER_ACTIVITY, USER_GUILD, VOICE_USERS
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    days = [dt.datetime(2024, 1, d, 3) for d in (1, 2, 3)]
+    ug = spark.createDataFrame([(day, u, 1, "n", None, None, "r", None, None, None, None)
+                                for i, day in enumerate(days) for u in range(9 - 2 * i)], USER_GUILD)
+    vu = spark.createDataFrame([(dt.datetime(2023, 12, 31, 12), u, 1, "c", 5) for u in range(4)], VOICE_USERS)
+    out = models.churn_model(ug, vu, spark.createDataFrame([], USER_ACTIVITY)).collect()
+    assert sorted(r.user_id for r in out) == [0, 1, 2, 3, 4]
+    assert all(0 < r.churn_probability < 1 for r in out)
