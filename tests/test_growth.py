@@ -26,3 +26,20 @@ def test_voice_hosts_joins_stored_hosts_and_arrivals(spark):
     out = hosts.voice_hosts(_voice(spark))
     assert out.inputFiles() and all("hosts-and-arrivals" in f for f in out.inputFiles())
     assert {(r.user_id, r.gatherings, r.guests) for r in out.collect()} == {(1, 1, 1), (2, 1, 0)}
+
+
+def test_a_dump_is_parsed_once(spark, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        parsed.add(1)
+        return value
+
+    read = text_dumps.read_dump
+    count = F.udf(counted, "string").asNondeterministic()
+    monkeypatch.setattr(text_dumps, "read_dump", lambda *a: read(*a).withColumn("voice_name", count("voice_name")))
+    rows = _voice(spark)
+    text_dumps.write_dump(rows.withColumn("datetime", F.date_format("datetime", "dd-MM-yyyy HH:mm")), f"{tmp_path}/dump")
+    out = text_dumps.import_dump(spark, f"{tmp_path}/dump", VOICE_USERS, f"{tmp_path}/root")
+    assert sorted(out.collect()) == sorted(rows.collect())
+    assert parsed.value == 5
