@@ -19,20 +19,27 @@ SAMPLE = ("datetime", "server_id", "user_id")
 TOTAL = ("period", "period_start", "server_id")
 
 
-def _periods(samples: DataFrame) -> DataFrame:
-    """Each sample once for every total that counts it."""
+def _periods(rows: DataFrame) -> DataFrame:
+    """Each row once for every total that counts it."""
     starts = F.array(*[F.struct(F.lit(p).alias("period"), F.date_trunc(p, "datetime").alias("period_start")) for p in PERIODS])
-    return (samples.withColumn("_p", F.explode(starts))
+    return (rows.withColumn("_p", F.explode(starts))
             .withColumn("server_id", F.explode(F.array(F.col("server_id"), F.lit(None).cast("long"))))
             .select("*", "_p.*").drop("_p"))
 
 
 def voice_totals(voice_users: DataFrame, late_samples: DataFrame) -> DataFrame:
-    """Totals before and after the late samples. Users are gathered first, so no total waits for one task."""
+    """Totals before and after the late samples.
+
+    Samples are brought together by user and counted by hour there; days, weeks
+    and all servers together follow from the hours. So the samples move once,
+    and no total waits for one task.
+    """
     known = voice_users.select(*SAMPLE, F.lit(True).alias("known"))
     late = late_samples.select(*SAMPLE, F.lit(False).alias("known"))
-    samples = known.unionByName(late).groupBy(*SAMPLE).agg(F.max("known").alias("known"))
-    users = _periods(samples).groupBy(*TOTAL, "user_id").agg(F.count("*").alias("after"), F.count_if("known").alias("before"))
+    samples = known.unionByName(late).repartition("user_id").groupBy(*SAMPLE).agg(F.max("known").alias("known"))
+    hours = samples.groupBy(F.date_trunc("hour", "datetime").alias("datetime"), "server_id", "user_id").agg(
+        F.count("*").alias("after"), F.count_if("known").alias("before"))
+    users = _periods(hours).groupBy(*TOTAL, "user_id").agg(F.sum("after").alias("after"), F.sum("before").alias("before"))
     return users.groupBy(*TOTAL).agg(
         F.count_if(F.col("before") > 0).alias("users_before"), F.count("*").alias("users_after"),
         F.sum("before").alias("samples_before"), F.sum("after").alias("samples_after"))

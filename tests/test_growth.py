@@ -43,3 +43,10 @@ def test_a_dump_is_parsed_once(spark, tmp_path, monkeypatch):
     out = text_dumps.import_dump(spark, f"{tmp_path}/dump", VOICE_USERS, f"{tmp_path}/root")
     assert sorted(out.collect()) == sorted(rows.collect())
     assert parsed.value == 5
+
+
+def test_voice_totals_move_samples_once_by_user(spark):
+    out = voice_totals.voice_totals(_voice(spark), _voice(spark).limit(0))
+    assert "RepartitionByExpression [user_id" in _plan(out)
+    hour = out.filter((F.col("period") == "hour") & F.col("server_id").isNull()).collect()
+    assert [(r.users_after, r.samples_after) for r in hour] == [(3, 4)]
