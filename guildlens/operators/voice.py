@@ -68,17 +68,21 @@ FROM voice_users GROUP BY 1, 2
 
 
 def activity_heatmap(voice_users: DataFrame, server_id: int | None = None) -> DataFrame:
-    """Distinct users, samples and days by ISO weekday (1 = Monday) and UTC hour."""
+    """Distinct users, samples and days by ISO weekday (1 = Monday) and UTC hour.
+
+    Samples hardly repeat, so they are brought together by user before any are
+    counted: a first count over each input split would only hold the whole
+    split in memory. Each user then gives one row per weekday and hour.
+    """
     rows = voice_users
     if server_id is not None:
         rows = rows.filter(F.col("server_id") == F.lit(server_id))
-    return (
-        rows.groupBy((F.weekday("datetime") + 1).cast("int").alias("weekday"),
-                     F.hour("datetime").cast("int").alias("hour"))
-        .agg(F.countDistinct("user_id").alias("users"),
-             F.countDistinct("datetime", "user_id", "server_id").alias("samples"),
-             F.countDistinct(utc_date("datetime")).alias("days"))
-    )
+    slot = [(F.weekday("datetime") + 1).cast("int").alias("weekday"), F.hour("datetime").cast("int").alias("hour")]
+    users = (rows.select("datetime", "user_id", "server_id").repartition("user_id").distinct()
+             .groupBy(*slot, "user_id").agg(F.count("*").alias("n"))
+             .groupBy("weekday", "hour").agg(F.count("*").alias("users"), F.sum("n").alias("samples")))
+    days = rows.groupBy(*slot).agg(F.countDistinct(utc_date("datetime")).alias("days"))
+    return users.join(days, ["weekday", "hour"]).select("weekday", "hour", "users", "samples", "days")
 
 
 ACTIVITY_HEATMAP_SQL = """

@@ -50,3 +50,9 @@ def test_voice_totals_move_samples_once_by_user(spark):
     assert "RepartitionByExpression [user_id" in _plan(out)
     hour = out.filter((F.col("period") == "hour") & F.col("server_id").isNull()).collect()
     assert [(r.users_after, r.samples_after) for r in hour] == [(3, 4)]
+
+
+def test_heatmap_does_not_multiply_samples(spark):
+    out = voice.activity_heatmap(_voice(spark))
+    assert "Expand" not in _plan(out)
+    assert [tuple(r) for r in out.collect()] == [(1, 12, 3, 4, 1)]
