@@ -33,13 +33,16 @@ def hourly_online(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 
 
 def channel_occupancy(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Distinct users per (tick, voice channel), kept current."""
+    """Distinct users per (tick, voice channel), kept current.
+
+    Samples hardly repeat, so repeats are left to the count, which brings the
+    samples of a tick and channel together once.
+    """
     def partial(b: DataFrame) -> DataFrame:
-        return b.select("datetime", "voice_id", "server_id", "user_id").distinct() \
-            .withColumn("day", utc_date("datetime"))
+        return b.select("datetime", "voice_id", "server_id", "user_id").withColumn("day", utc_date("datetime"))
 
     def combine(p: DataFrame) -> DataFrame:
-        return p.groupBy("day", "datetime", "voice_id").agg(
+        return p.repartition("datetime", "voice_id").groupBy("day", "datetime", "voice_id").agg(
             F.min("server_id").alias("server_id"), F.countDistinct("user_id").alias("users"))
 
     return incremental_job(spark, stream, root, partial, combine).select(

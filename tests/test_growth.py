@@ -56,3 +56,10 @@ def test_heatmap_does_not_multiply_samples(spark):
     out = voice.activity_heatmap(_voice(spark))
     assert "Expand" not in _plan(out)
     assert [tuple(r) for r in out.collect()] == [(1, 12, 3, 4, 1)]
+
+
+def test_channel_occupancy_counts_samples_once(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "incremental_job", lambda _, rows, root, partial, combine: combine(partial(rows)))
+    out = aggregates.channel_occupancy(spark, _voice(spark), "")
+    assert _plan(out).count("Aggregate") == 1
+    assert sorted(r.users for r in out.collect()) == [2, 2]
