@@ -77,15 +77,15 @@ CHURN_FEATURES = ("voice_ticks_7d", "voice_days_7d", "game_samples_7d", "tenure_
 LOOKBACK_DAYS = 7
 
 
-def _trailing(daily: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """Sum daily values over the LOOKBACK_DAYS days before each ``day``.
+def _trailing(daily: DataFrame, keys: list[str], value_cols: list[str], days: DataFrame) -> DataFrame:
+    """Sum daily values over the LOOKBACK_DAYS days before each ``day`` of ``days``.
 
     Each daily row is copied to the days it contributes to (a bounded
     7-fold expansion) and summed there: an equi-join instead of a range join.
     """
     shifted = daily.select(*keys, *value_cols, F.explode(F.sequence(
-        F.date_add("day", 1), F.date_add("day", LOOKBACK_DAYS))).alias("for_day"))
-    return shifted.groupBy(*keys, F.col("for_day").alias("day")).agg(
+        F.date_add("day", 1), F.date_add("day", LOOKBACK_DAYS))).alias("for_day")).withColumnRenamed("for_day", "day")
+    return shifted.join(days, "day", "left_semi").groupBy(*keys, "day").agg(
         *[F.sum(c).alias(c) for c in value_cols])
 
 
@@ -106,12 +106,14 @@ def churn_examples(user_guild: DataFrame, voice_users: DataFrame,
                 .groupBy("server_id", "day").agg(F.min("next_day").alias("next_day")))
     present_next = members.select("server_id", F.col("day").alias("next_day"), "user_id",
                                   F.lit(1).alias("_present"))
-    voice_daily = voice_users.groupBy("server_id", "user_id", utc_date("datetime").alias("day")).agg(
+    # By user first: the days of a user are then counted and summed without moving samples again.
+    voice_daily = voice_users.select("server_id", "user_id", "datetime").repartition("user_id").groupBy("server_id", "user_id", utc_date("datetime").alias("day")).agg(
         F.countDistinct("datetime").alias("voice_ticks_7d"), F.lit(1).alias("voice_days_7d"))
-    game_daily = user_activity.groupBy("user_id", utc_date("datetime").alias("day")).agg(
+    game_daily = user_activity.select("user_id", "datetime").repartition("user_id").groupBy("user_id", utc_date("datetime").alias("day")).agg(
         F.countDistinct("datetime").alias("game_samples_7d"))
-    voice_7d = _trailing(voice_daily, ["server_id", "user_id"], ["voice_ticks_7d", "voice_days_7d"])
-    game_7d = _trailing(game_daily, ["user_id"], ["game_samples_7d"])
+    roster_days = F.broadcast(dated.select("day").distinct())  # one row for each date of the history
+    voice_7d = _trailing(voice_daily, ["server_id", "user_id"], ["voice_ticks_7d", "voice_days_7d"], roster_days)
+    game_7d = _trailing(game_daily, ["user_id"], ["game_samples_7d"], roster_days)
     ex = (members.join(next_day, ["server_id", "day"], "left")
           .join(present_next, ["server_id", "next_day", "user_id"], "left")
           .join(voice_7d, ["server_id", "user_id", "day"], "left")

@@ -63,3 +63,10 @@ def test_channel_occupancy_counts_samples_once(spark, monkeypatch):
     out = aggregates.channel_occupancy(spark, _voice(spark), "")
     assert _plan(out).count("Aggregate") == 1
     assert sorted(r.users for r in out.collect()) == [2, 2]
+
+
+def test_churn_days_are_counted_by_user(spark):
+    rosters = spark.createDataFrame([(NOON + dt.timedelta(days=1), 1, 1, "n", None, None, "r", None, None, None, None)], USER_GUILD)
+    out = models.churn_examples(rosters, _voice(spark), spark.createDataFrame([], USER_ACTIVITY))
+    assert "RepartitionByExpression [user_id" in _plan(out)
+    assert [(r.user_id, r.voice_ticks_7d, r.voice_days_7d) for r in out.collect()] == [(1, 2.0, 1.0)]
