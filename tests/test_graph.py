@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 
 from guildlens.operators import graph
 from guildlens.tables import USER_GUILD, VOICE_USERS
@@ -115,3 +116,16 @@ def test_long_chain_in_alternating_order_is_one_component(spark):
     nodes = spark.createDataFrame([(5000,), (7,)], "id long")
     got = {r["id"]: r["label"] for r in graph.connected_components(edges, nodes).collect()}
     assert got == {**{i: 1 for i in order}, 5000: 5000}
+
+
+def test_pairs_of_a_crowded_channel_are_counted_where_they_are_made(spark):
+    # made-up rows: a hundred users in one channel, some of them in a second one at the same ticks
+    rnd = random.Random(9)
+    rows = [(T + dt.timedelta(minutes=30 * t), u, 1, f"c{ch}", ch)
+            for t in range(6) for u in range(100) for ch in (10, 11) if rnd.random() < (0.7 if ch == 10 else 0.2)]
+    pairs = graph.copresence_pairs(spark.createDataFrame(rows, VOICE_USERS), 3)
+    got = {(r.user_a, r.user_b): tuple(r)[2:] for r in pairs.collect()}
+    assert got == {p: (len({t for t, _ in v}), len({c for _, c in v}), min(v)[0], max(v)[0])
+                   for p, v in _brute_pairs(rows, 3).items()}
+    last_shuffle = re.search(r"hashpartitioning\((\w+)", pairs._jdf.queryExecution().executedPlan().toString())
+    assert last_shuffle.group(1) == "cell"
