@@ -129,3 +129,13 @@ def test_pairs_of_a_crowded_channel_are_counted_where_they_are_made(spark):
                    for p, v in _brute_pairs(rows, 3).items()}
     last_shuffle = re.search(r"hashpartitioning\((\w+)", pairs._jdf.queryExecution().executedPlan().toString())
     assert last_shuffle.group(1) == "cell"
+
+
+def test_dense_graphs_keep_their_components_with_few_edges(spark):
+    rnd = random.Random(2)
+    edges = [(a, b) for g in range(3) for a in range(g * 50, g * 50 + 50) for b in range(a + 1, g * 50 + 50) if rnd.random() < 0.5]
+    rnd.shuffle(edges)
+    fewer = [tuple(r) for r in graph.fewer_edges(spark.createDataFrame(edges, "src long, dst long").repartition(4)).collect()]
+    nodes = {n for e in edges for n in e}
+    assert len(fewer) <= 4 * len(nodes) < len(edges)
+    assert _components(nodes, fewer) == _components(nodes, edges)
