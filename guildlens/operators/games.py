@@ -75,9 +75,11 @@ def games_in_voice(voice_users: DataFrame, user_activity: DataFrame) -> DataFram
     popular game spreads over its users; players and parties are counted in
     two steps, the first of which works on such small groups.
     """
-    in_voice = voice_users.select("datetime", "user_id", "server_id", "voice_id").distinct()
-    playing = game_rows(user_activity).distinct()
-    together = in_voice.join(playing, ["datetime", "user_id"])
+    # Dealt out for the join first, the samples are in place for dropping repeats as well.
+    sample = ["datetime", "user_id"]
+    in_voice = voice_users.select(*sample, "server_id", "voice_id").repartition(*sample).distinct()
+    playing = user_activity.repartition(*sample).transform(game_rows).distinct()
+    together = in_voice.join(playing, sample)
     parties = (together.groupBy("server_id", "game", "datetime", "voice_id").agg(F.count("*").alias("size"))
                .groupBy("server_id", "game").agg(
                    F.count_if(F.col("size") > 1).alias("parties"), F.max("size").alias("largest_party")))

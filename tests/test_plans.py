@@ -1,6 +1,7 @@
 """Plan checks: built-in functions only, filters and columns pushed to the scans."""
 
 import os
+import re
 
 import pytest
 
@@ -90,3 +91,24 @@ def test_cluster_settings_scale_with_input():
     assert big["spark.sql.shuffle.partitions"] == "372529"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert big["spark.sql.session.timeZone"] == "UTC"
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """No table counts as small enough to be sent to all tasks, unless a plan asks for it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _semi_joins(df):
+    return [line for line in _plan(df).splitlines() if "LeftSemi" in line]
+
+
+def test_games_in_voice_shuffles_samples_once(spark, no_small_tables):
+    from guildlens.operators import games
+    from guildlens.tables import USER_ACTIVITY, VOICE_USERS
+
+    voice, activity = (spark.createDataFrame([], s) for s in (VOICE_USERS, USER_ACTIVITY))
+    by_sample = re.findall(r"hashpartitioning\(datetime#\d+, user_id#\d+L?, (\w+)", _plan(games.games_in_voice(voice, activity)))
+    assert by_sample and not {"server_id", "voice_id", "game"} & set(by_sample)
