@@ -216,7 +216,10 @@ def _report_rows(user_guild: DataFrame, voice_users: DataFrame, server_full_info
     # Every lookup is restricted to the home cohort's users: a filtered scan
     # of one server's roster (the home id is pushed into the Parquet scan),
     # cheap to repeat, so the pairs themselves are planned only once.
-    home_users = home_cohort(user_guild, server_full_info, home_id, excluded_id).select("user_id").distinct()
+    # The ids of one server's members fit in every task, which spares shuffling
+    # the whole voice and roster history to find their rows.
+    home_users = F.broadcast(
+        home_cohort(user_guild, server_full_info, home_id, excluded_id).select("user_id").distinct())
     peer_voice = (voice_users.filter(F.col("server_id") != F.lit(home_id))
                   .join(home_users, "user_id", "left_semi"))
     summary = pair_voice_summary(peer_voice, as_of, F.date_sub(roster_day, 1)).select(

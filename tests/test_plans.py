@@ -105,6 +105,15 @@ def _semi_joins(df):
     return [line for line in _plan(df).splitlines() if "LeftSemi" in line]
 
 
+def test_report_finds_home_members_history_without_shuffling_it(spark, no_small_tables):
+    from guildlens.operators import report
+    from guildlens.tables import SERVER_FULL_INFO, USER_GUILD, VOICE_USERS
+
+    rosters, voice, servers = (spark.createDataFrame([], s) for s in (USER_GUILD, VOICE_USERS, SERVER_FULL_INFO))
+    joins = _semi_joins(report.overlap_report(rosters, voice, servers, 1, 2, "2024-01-02"))
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_games_in_voice_shuffles_samples_once(spark, no_small_tables):
     from guildlens.operators import games
     from guildlens.tables import USER_ACTIVITY, VOICE_USERS
