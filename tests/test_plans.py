@@ -114,6 +114,15 @@ def test_report_finds_home_members_history_without_shuffling_it(spark, no_small_
     assert joins and all("BroadcastHashJoin" in line for line in joins)
 
 
+def test_merge_finds_stored_samples_of_new_ticks_without_shuffling_all(spark, no_small_tables):
+    from guildlens.sources import sinks
+    from guildlens.tables import VOICE_USERS
+
+    stored, incoming = (spark.createDataFrame([], VOICE_USERS) for _ in range(2))
+    joins = _semi_joins(sinks.new_voice_rows(stored, incoming))
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_games_in_voice_shuffles_samples_once(spark, no_small_tables):
     from guildlens.operators import games
     from guildlens.tables import USER_ACTIVITY, VOICE_USERS
