@@ -3,8 +3,11 @@
 Counts of word n-grams are discounted after Good and Turing. What a context
 loses that way goes to the words not seen after it, in proportion to their
 probability after the next shorter context, so that the probabilities of all
-words, an unknown word included, sum to exactly 1 in every context. The model is
-a table partitioned by n-gram length.
+words, an unknown word included, sum to exactly 1 in every context.
+
+n-grams travel and are kept in blocks, binary columns with the values of many
+n-grams each, dealt into buckets by the high bits of a hash. This takes a fraction
+of the disk and time of a row for each.
 
 The recursion over contexts is kept in the table as sums. The log-probability
 of a word is that of the word alone, plus, for each longer context, the
@@ -16,26 +19,41 @@ for each of its n-grams, whatever their order.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import BATCH_BYTES, setting, stored, stored_meanwhile
 from . import grams
 
 END = np.uint64(1)
 _FLUSH = 1 << 20
+_BUCKET = 1 << 20
+_TEXT = 1 << 19
+_BATCH = str(4 << 20)  # bytes of text that a task holds at once
+_KINDS = {"context": np.uint64, "lower": np.uint64, "gram": np.uint64, "n": np.int64, "shorter": np.float64,
+          "doc": np.int32}
+_COUNTS = ["context", "lower", "n", "shorter"]
+_VALUES = ["gram", "n", "value", "base"]
+_SUMS = ["tokens", "known", "base_sum", "value_sum"]
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``table``: (gram, n, value, order); ``tokens``, ``vocabulary``: of the training texts;
-    ``unknown``: log10 probability of an unknown word without context."""
+    """``table``: blocks (bucket, gram, n, value, base) of n-grams; one that is a context too has a second
+    entry, and the values add up. ``levels``: how many entries have a count of 2 ** (level / 8) or more,
+    up to the next level; ``tokens``, ``vocabulary``: of the training texts; ``unknown``: log10
+    probability of an unknown word without context."""
 
     table: DataFrame
+    levels: dict[int, int]
     order: int
     tokens: int
     vocabulary: int
@@ -56,65 +74,169 @@ def _longer(gram: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np
     return np.flatnonzero(~ends), np.concatenate([[0], np.cumsum(np.maximum(sizes - 1, 0))])
 
 
-def count_grams(documents: DataFrame, order: int) -> DataFrame:
-    """(length, context, lower, n): how often each n-gram of up to ``order`` words occurs.
+def _blocks(cuts: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """Binary columns with the values between these positions in each row."""
+    found = {}
+    for name, x in columns.items():
+        x = np.ascontiguousarray(x, _KINDS.get(name, np.float64))
+        found[name] = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+            None, pa.py_buffer((np.asarray(cuts) * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+    return found
+
+
+def _values(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    """The values of all rows of a binary column."""
+    column = batch.column(name)
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    kind = np.dtype(_KINDS.get(name, np.float64))
+    if not len(column):
+        return np.zeros(0, kind)
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8)
+    return np.frombuffer(column.buffers()[2] or b"", kind, (ends[-1] - ends[0]) // kind.itemsize, ends[0])
+
+
+def _schema(names: list[str]) -> str:
+    return ", ".join(f"{name} binary" for name in names)
+
+
+def _dealt(keys: np.ndarray, bits: int, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """A row for each bucket of the sorted ``keys``, with its part of each column."""
+    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    cuts = np.append(np.searchsorted(keys, edges), len(keys))
+    used = np.flatnonzero(np.diff(cuts))
+    return {"bucket": pa.array(used.astype(np.int32))} | _blocks(np.append(cuts[used], len(keys)), columns)
+
+
+def _bits(tokens: int) -> int:
+    return max(4, math.ceil(math.log2(tokens / _BUCKET + 1)))
+
+
+def _places(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted ``keys`` may hold each asked one, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
+    place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return place, keys[place] == asked
 
-    ``context`` is the n-gram without its last word, ``lower`` the one without
-    its first; for single words, they are 0 and the word.
-    """
-    names = ["length", "context", "lower", "n"]
 
-    def counted(parts, length):
-        context, lower = (np.concatenate(x) for x in zip(*parts, strict=True))
-        _, at, n = np.unique(grams.join_hashes(context, lower), return_index=True, return_counts=True)
-        order = np.argsort(context[at], kind="stable")  # equal neighbours take less room in a shuffle
-        at, n = at[order], n[order]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(at), length, np.int32)), pa.array(context[at].view(np.int64)),
-             pa.array(lower[at].view(np.int64)), pa.array(n)], names)
+def _starts(x: np.ndarray) -> np.ndarray:
+    """First positions of equal neighbours."""
+    return np.flatnonzero(np.append(True, x[1:] != x[:-1])[:len(x)])
+
+
+def _added(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """Each n-gram of the parts (context, lower, n, shorter) once, its counts added, sorted by context."""
+    context, lower, n, shorter = (np.concatenate(x) for x in zip(*parts, strict=True))
+    if not len(context):
+        return [context, lower, n, shorter]
+    key = grams.join_hashes(context, lower)
+    order = np.argsort(key)
+    first = _starts(key[order])
+    n, shorter, at = np.add.reduceat(n[order], first), np.maximum.reduceat(shorter[order], first), order[first]
+    by = np.argsort(context[at])
+    return [context[at[by]], lower[at[by]], n[by], shorter[by]]
+
+
+def count_words(documents: DataFrame) -> DataFrame:
+    """(gram, n): how often each word occurs, end marks included."""
+    def counted(waiting):
+        gram, n = np.unique(np.concatenate(waiting), return_counts=True)
+        return pa.RecordBatch.from_pydict({"gram": gram.view(np.int64), "n": n})
 
     def rows(batches):
-        waiting = [[] for _ in range(order + 1)]
-        size = 0
+        waiting = []
         for batch in batches:
-            for _, data, starts in grams.text_blocks(batch.column(0)):
-                gram, first = _words(data, starts)
-                size += len(gram)
-                waiting[1].append((np.zeros_like(gram), gram))
-                for length in range(2, order + 1):
-                    at, _ = _longer(gram, first, length)
-                    waiting[length].append((gram[at], gram[at + 1]))
-                    gram = grams.join_hashes(gram[at], gram[at + 1])
-                if size >= _FLUSH:
-                    yield from (counted(w, i) for i, w in enumerate(waiting) if w)
-                    waiting, size = [[] for _ in range(order + 1)], 0
-        yield from (counted(w, i) for i, w in enumerate(waiting) if w)
+            for _, data, starts in grams.text_blocks(batch.column(0), _TEXT):
+                waiting.append(_words(data, starts)[0])
+                if sum(map(len, waiting)) >= _FLUSH:
+                    yield counted(waiting)
+                    waiting = []
+        if waiting:
+            yield counted(waiting)
 
-    return (documents.select("text").mapInArrow(rows, "length int, context long, lower long, n long")
-            .groupBy("length", "context", "lower").agg(F.sum("n").alias("n")))
+    return documents.select("text").mapInArrow(rows, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _known_grams(counts: DataFrame, least: int) -> DataFrame:
-    """All words and the longer n-grams seen ``least`` times, with their own hash; rarer ones as tallies.
+def count_grams(documents: DataFrame, length: int, bits: int, low: DataFrame | None, top: np.ndarray) -> DataFrame:
+    """Blocks (context, lower, n, shorter) of all n-grams of this length, those of one context in one row.
 
-    A tally row has no n-gram: ``grams`` n-grams of this length were seen n times.
+    ``context`` is the n-gram without its last word, ``lower`` the one without
+    its first. ``shorter`` is the log-probability of ``lower`` from the table
+    ``low``, if there is one, and minus infinity for those in ``top``.
     """
-    def rows(batches):
+    held = documents.sparkSession.sparkContext.broadcast(top)
+
+    def pairs(batches):
+        for batch in batches:
+            for _, data, starts in grams.text_blocks(batch.column(0), _TEXT):
+                gram, first = _words(data, starts)
+                for k in range(2, length + 1):
+                    at, _ = _longer(gram, first, k)
+                    context, lower = gram[at], gram[at + 1]
+                    if k < length:
+                        gram = grams.join_hashes(context, lower)
+                yield context, lower
+
+    def row(found):
+        return pa.RecordBatch.from_pydict(_dealt(found[0], bits, dict(zip(_COUNTS, found, strict=True))))
+
+    def counted(waiting):
+        context, lower = (np.concatenate(x) for x in zip(*waiting, strict=True))
+        waiting.clear()
+        key = grams.join_hashes(context, lower)
+        order = np.argsort(key)
+        first = _starts(key[order])
+        n, at = np.diff(np.append(first, len(key))), order[first]
+        by = np.argsort(context[at])
+        return row([context[at[by]], lower[at[by]], n[by], np.full(len(at), -np.inf)])
+
+    def every(batches):
+        waiting, size = [], 0
+        for pair in pairs(batches):
+            waiting.append(pair)
+            size += len(pair[0])
+            if size >= _FLUSH:
+                yield counted(waiting)
+                size = 0
+        if waiting:
+            yield counted(waiting)
+
+    def rare(batches):
+        for context, lower in pairs(batches):
+            _, hit = _places(held.value, lower)
+            yield pa.RecordBatch.from_pydict({"context": context[~hit].view(np.int64), "gram": lower[~hit].view(np.int64)})
+
+    def known(batches):
+        waiting = []
         for batch in batches:
-            length, context, lower, n = (batch.column(i).to_numpy() for i in range(4))
-            keep = (length == 1) | (n >= least)
-            gram = np.where(length == 1, lower, grams.join_hashes(
-                context.view(np.uint64), lower.view(np.uint64)).view(np.int64))[keep]
-            key, tally = np.unique(length[~keep].astype(np.int64) << 32 | n[~keep], return_counts=True)
-            none = np.zeros(len(key), np.int64)
-            missing = np.arange(len(gram) + len(key)) >= len(gram)
-            column = lambda x, y, mask=None: pa.array(np.concatenate([x, y]), pa.int64(), mask=mask)
-            yield pa.RecordBatch.from_arrays([
-                column(gram, none, missing), column(context[keep], none, missing), column(lower[keep], none, missing),
-                column(n[keep], key & 0xFFFFFFFF), column(np.ones(len(gram), np.int64), tally),
-                column(length[keep], key >> 32)], ["gram", "context", "lower", "n", "grams", "length"])
-
-    return counts.mapInArrow(rows, "gram long, context long, lower long, n long, grams long, length long")
+            context, lower = (batch.column(k).to_numpy().view(np.uint64) for k in ("context", "gram"))
+            waiting.append([context, lower, np.zeros(len(context), np.int64), batch.column("p").to_numpy()])
+            if len(waiting) >= 32:
+                yield row(_added(waiting))
+                waiting = []
+        if waiting:
+            yield row(_added(waiting))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole, waiting, size = [], [], 0
+        for batch in batches:
+            waiting.append([_values(batch, k) for k in _COUNTS])
+            size += len(waiting[-1][0])
+            if size > 2 * _BUCKET + sum(len(x[0]) for x in whole):  # a very common context
+                whole, waiting, size = [_added(whole + waiting)], [], 0
+        context, *_ = found = _added(whole + waiting)
+        steps = np.arange(0, len(context), 1 << 17)
+        cuts = np.append(np.unique(np.searchsorted(context, context[steps])), len(context))
+        yield pa.RecordBatch.from_pydict(_blocks(cuts, dict(zip(_COUNTS, found, strict=True))))
+
+    texts, kind = documents.select("text"), f"bucket int, {_schema(_COUNTS)}"
+    found = texts.mapInArrow(every, kind)
+    if low is not None:
+        found = found.unionByName(texts.mapInArrow(rare, "context long, gram long").join(low.select("gram", "p"), "gram")
+                                  .mapInArrow(known, kind))
+    return found.groupBy("bucket").applyInArrow(merged, _schema(_COUNTS))
 
 
 def discounts(seen: dict[int, int], most: int) -> list[float]:
@@ -139,85 +261,191 @@ def _discounted(n: Column, factors: list[float]) -> Column:
     return n * F.coalesce(F.get(F.array(*map(F.lit, factors)), (n - 1).cast("int")), F.lit(1.0))
 
 
-def train(documents: DataFrame, order: int = 2, least: int = 1, most_discounted: int = 5) -> KatzModel:
+def _weighed(counts: DataFrame, factors: list[float], least: int, top: pa.Table) -> Callable[[Iterator], Iterator]:
+    """A function from batches of ``counts`` to (gram, n, p, value) of n-grams, and of their contexts without p."""
+    held = counts.sparkSession.sparkContext.broadcast([top["gram"].to_numpy(), top["p"].to_numpy()])
+
+    def weigh(batches):
+        keys, p_of = held.value
+        factor = np.append(factors, 1.0)
+        for batch in batches:
+            for i in range(len(batch)):
+                context, lower, n, shorter = (_values(batch.slice(i, 1), k) for k in _COUNTS)
+                first = _starts(context)
+                if not len(first):
+                    continue
+                frequent = np.isinf(shorter) & (len(keys) > 0)
+                shorter = shorter.copy()
+                shorter[frequent] = p_of[_places(keys, lower[frequent])[0]]
+                use = n >= least
+                kept = np.where(use, n * factor[np.minimum(n - 1, len(factors))], 0)
+                own, total = np.add.reduceat(kept, first), np.add.reduceat(n, first)
+                seen = np.add.reduceat(np.where(use, 10.0 ** shorter, 0), first)
+                left = np.maximum(total - own, 0.5)
+                whole = own + left
+                backoff = np.log10(left / whole) - np.log10(np.maximum(1 - seen, 1e-12))
+                of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(context))))[use]
+                p = np.log10(kept[use] / whole[of])
+                yield grams.join_hashes(context[use], lower[use]), n[use], p, p - backoff[of] - shorter[use]
+                some = own > 0
+                yield context[first][some], total[some], None, backoff[some]
+
+    return weigh
+
+
+def _model_blocks(parts: Iterator[tuple], bits: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of the model from many (gram, n, value, base)."""
+    waiting, size = [], 0
+
+    def row():
+        found = [np.concatenate(x) for x in zip(*waiting, strict=True)]
+        by = np.argsort(found[0])
+        return pa.RecordBatch.from_pydict(_dealt(found[0][by], bits, {k: x[by] for k, x in zip(_VALUES, found, strict=True)}))
+
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= _FLUSH:
+            yield row()
+            waiting, size = [], 0
+    if waiting:
+        yield row()
+
+
+def _level(n: Column) -> Column:
+    return F.floor(F.log2(n) * 8)
+
+
+def _least(levels: dict[int, int], most: int) -> float:
+    """A count that ``most`` n-grams reach at the most."""
+    total, least = 0, math.inf
+    for level in sorted(levels, reverse=True):
+        total += levels[level]
+        if total > most:
+            break
+        least = 2 ** (level / 8) - 1e-6
+    return least
+
+
+def _tallies(counts: DataFrame, most: int) -> tuple[dict[int, int], dict[int, int], dict[int, int]]:
+    """From rows (n, grams): n-grams by count up to ``most``, by level, and occurrences by count up to ``most``."""
+    seen, levels, totals = {}, {}, {}
+    for r in counts.groupBy(F.least("n", F.lit(most)).alias("n"), _level(F.col("n")).alias("level")).agg(
+            F.sum("grams").alias("grams"), F.sum(F.col("grams") * F.col("n")).alias("total")).collect():
+        seen[r["n"]] = seen.get(r["n"], 0) + r["grams"]
+        totals[r["n"]] = totals.get(r["n"], 0) + r["total"]
+        levels[r["level"]] = levels.get(r["level"], 0) + r["grams"]
+    return seen, levels, totals
+
+
+def _count_counts(batches):
+    for batch in batches:
+        n, often = np.unique(_values(batch, "n"), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"n": n, "grams": often})
+
+
+def train(documents: DataFrame, order: int = 2, least: int = 1, most_discounted: int = 5, frequent: int = 1 << 19) -> KatzModel:
     """Learn from the text column of all ``documents``; a null text counts as an empty one.
 
     n-grams of two and more words enter the table when seen ``least`` times;
     rarer ones count for the discounts, and their share goes to the backoff.
-    A context keeps at least half a count for words not seen after it.
+    A context keeps at least half a count for words not seen after it. The
+    probabilities of the most common n-grams, ``frequent`` at the most, are
+    sent to all tasks; others are joined with the n-grams that need them.
     """
-    known = stored(_known_grams(count_grams(documents, order), least), "ngram-counts", ("length",))
-    tallies = known.groupBy("length", F.least("n", F.lit(most_discounted + 2)).alias("n")).agg(
-        F.sum("grams").alias("grams"), F.sum(F.col("grams") * F.col("n")).alias("total")).collect()
-    seen = {k: {r["n"]: r["grams"] for r in tallies if r["length"] == k} for k in range(1, order + 1)}
-    factor = {k: discounts(seen[k], most_discounted) for k in seen}
-    words = [r for r in tallies if r["length"] == 1]
-    tokens, vocabulary = sum(r["total"] for r in words), sum(r["grams"] for r in words)
-    kept = sum(r["total"] * (factor[1][r["n"] - 1] if r["n"] <= most_discounted else 1) for r in words)
-    left = max(tokens - kept, 0.5)
-    low = known.filter("length = 1").select(
-        "gram", "n", F.log10(_discounted(F.col("n"), factor[1]) / F.lit(kept + left)).alias("p"))
-    low = low.withColumn("value", F.col("p"))
-    tables = []
+    with (setting(documents.sparkSession, BATCH_BYTES, _BATCH),
+          stored_meanwhile(count_words(documents), "word-counts") as words):
+        return _trained(documents, words, order, least, most_discounted, frequent)
+
+
+def _trained(documents: DataFrame, words: DataFrame, order: int, least: int, most_discounted: int, frequent: int) -> KatzModel:
+    seen, levels, totals = _tallies(words.withColumn("grams", F.lit(1)), most_discounted + 2)
+    factors = discounts(seen, most_discounted)
+    tokens, vocabulary = sum(totals.values()), sum(seen.values())
+    kept = sum(t * (factors[n - 1] if n <= most_discounted else 1) for n, t in totals.items())
+    left, bits = max(tokens - kept, 0.5), _bits(tokens)
+    low = words.select("gram", "n", F.log10(_discounted(F.col("n"), factors) / F.lit(kept + left)).alias("p"))
+    kind, every = f"bucket int, {_schema(_VALUES)}", dict(levels)
+
+    def single(batches):
+        parts = ([batch.column(k).to_numpy() for k in ("gram", "n", "p")] for batch in batches)
+        return _model_blocks(((gram.view(np.uint64), n, p, np.log10(n + 1)) for gram, n, p in parts), bits)
+
+    tables, first = [], low
     for length in range(2, order + 1):
-        own = (known.filter((F.col("length") == length) & F.col("gram").isNotNull())
-               .select("gram", "context", "lower", "n", _discounted(F.col("n"), factor[length]).alias("kept"))
-               .join(low.select(F.col("gram").alias("lower"), F.col("p").alias("shorter")), "lower"))
-        contexts = (own.groupBy("context").agg(F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), "shorter")).alias("seen"))
-                    .join(low.select(F.col("gram").alias("context"), "n"), "context")
-                    .withColumn("left", F.greatest(F.col("n") - F.col("kept"), F.lit(0.5)))
-                    .withColumn("whole", F.col("kept") + F.col("left"))
-                    .select("context", "whole", (F.log10(F.col("left") / F.col("whole"))
-                                                 - F.log10(F.greatest(1 - F.col("seen"), F.lit(1e-12)))).alias("backoff")))
-        tables.append(low.join(contexts.select(F.col("context").alias("gram"), "backoff"), "gram", "left").select(
-            "gram", "n", (F.col("value") + F.coalesce("backoff", F.lit(0.0))).alias("value"),
-            F.lit(length - 1).alias("length")))
-        low = own.join(contexts, "context").select(
-            "gram", "n", F.log10(F.col("kept") / F.col("whole")).alias("p"), "backoff", "shorter").select(
-            "gram", "n", "p", (F.col("p") - F.col("backoff") - F.col("shorter")).alias("value"))
-    tables.append(low.select("gram", "n", "value", F.lit(order).alias("length")))
-    table = tables[0]
-    for other in tables[1:]:
+        top = low.filter(F.col("n") >= _least(levels, frequent)).select("gram", "p").toArrow()
+        keys = top["gram"].to_numpy().view(np.uint64)
+        by = np.argsort(keys)
+        top = pa.table({"gram": keys[by], "p": top["p"].to_numpy()[by]})
+        rest = low if len(top) < sum(levels.values()) else None
+        with stored_meanwhile(count_grams(documents, length, bits, rest, keys[by]), "ngram-counts") as counts:
+            seen, levels, _ = _tallies(counts.select("n").mapInArrow(_count_counts, "n long, grams long"), most_discounted + 2)
+            weigh = _weighed(counts, discounts(seen, most_discounted), least, top)
+
+            def blocks(batches, weigh=weigh):
+                return _model_blocks(((gram, n, value, np.zeros(len(n))) for gram, n, _, value in weigh(batches)), bits)
+
+            def rows(batches, weigh=weigh):
+                for gram, n, p, _ in weigh(batches):
+                    if p is not None:
+                        yield pa.RecordBatch.from_pydict({"gram": gram.view(np.int64), "n": n, "p": p})
+
+            tables.append(stored(counts.mapInArrow(blocks, kind), "ngram-model"))
+            if length < order:
+                low = stored(counts.mapInArrow(rows, "gram long, n long, p double"), "ngram-probabilities")
+        levels = {k: v for k, v in levels.items() if 2 ** ((k + 1) / 8) > least}
+        for k, v in levels.items():
+            every[k] = every.get(k, 0) + 2 * v
+    table = stored(first.mapInArrow(single, kind), "ngram-model")
+    for other in tables:
         table = table.unionByName(other)
-    return KatzModel(stored(table, "ngram-model", ("length",)), order, tokens, vocabulary,
-                     math.log10(left / (kept + left)))
+    return KatzModel(table, every, order, tokens, vocabulary, math.log10(left / (kept + left)))
 
 
-def _frequent(table: DataFrame, most: int) -> DataFrame:
-    """The n-grams above some count, chosen so that they are ``most`` at the most."""
-    level = F.floor(F.log2("n") * 8)
-    total, least = 0, None
-    for row in table.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        total += row["count"]
-        if total > most:
-            break
-        least = row["level"]
-    return table.limit(0) if least is None else table.filter(level >= least)
+def _entries(batch: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    """(gram, value, base), sorted, with the values of an n-gram's entries added up."""
+    gram = _values(batch, "gram")
+    by = np.argsort(gram)
+    first = _starts(gram[by])
+    return [gram[by][first]] + [np.add.reduceat(_values(batch, k)[by], first) if len(first) else np.zeros(0)
+                                for k in ("value", "base")]
 
 
-def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 19, parts: int = 2) -> DataFrame:
+def _most_frequent(model: KatzModel, most: int) -> list[np.ndarray]:
+    """Entries of the most frequent n-grams."""
+    least = _least(model.levels, most)
+
+    def rows(batches):
+        for batch in batches:
+            use = _values(batch, "n") >= least
+            yield pa.RecordBatch.from_pydict(_blocks(np.array([0, use.sum()]), {k: _values(batch, k)[use] for k in ("gram", "value", "base")}))
+
+    return _entries(model.table.select(_VALUES).mapInArrow(rows, _schema(["gram", "value", "base"])).toArrow())
+
+
+def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 19, parts: int = 3) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for the whole text of each document.
 
     A null or empty text consists of its end mark. Rows that share an id are
     scored as one document. ``base_score`` is that of single words with one
     added to each count. The most frequent n-grams, a table of ``frequent`` rows
     at the most, are looked up where the text is read, so no hot n-gram is
-    shuffled; all others are joined with the model. The documents are scored in
-    ``parts``, one after the other, which divides the disk that shuffles need.
+    shuffled; all others meet the model in buckets. The buckets come in ``parts``,
+    one after the other, which divides the disk that shuffles need.
     """
-    top = _frequent(model.table, frequent).toArrow().sort_by("gram")
-    held = documents.sparkSession.sparkContext.broadcast(
-        [top["gram"].to_numpy(), top["value"].to_numpy(), top["length"].to_numpy() == 1, top["n"].to_numpy().astype(float)])
-    order, fields = model.order, ["tokens", "known", "base", "value"]
+    held = documents.sparkSession.sparkContext.broadcast(_most_frequent(model, frequent))
+    order, bits = model.order, _bits(model.tokens)
+    kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def rows(batches):
-        keys, values, single, n = held.value
-        bases = np.where(single, np.log10(n + 1), 0)
+    def asked(batches, k):
+        keys, values, bases = held.value
+        low, high = (np.uint64(-(-(i << bits) // parts) << (64 - bits)) if i < parts else None for i in (k, k + 1))
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at, data, starts in grams.text_blocks(batch.column(1)):
                 gram, first = _words(data, starts)
                 size = len(starts) - 1
-                own = [np.diff(first), np.zeros(size, np.int64), np.zeros(size), np.zeros(size)]
+                own = [np.diff(first) if k == 0 else np.zeros(size), np.zeros(size), np.zeros(size), np.zeros(size)]
                 tail, tail_rows = [], []
                 for length in range(1, order + 1):
                     if length > 1:
@@ -225,47 +453,60 @@ def score(documents: DataFrame, model: KatzModel, frequent: int = 1 << 19, parts
                         gram = grams.join_hashes(gram[pairs], gram[pairs + 1])
                     else:
                         share = first
-                    row, key = grams.row_numbers(share), gram.view(np.int64)
-                    place = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-                    hit = keys[place] == key if len(keys) else np.zeros(len(key), bool)
+                    use = gram >= low if high is None else (gram >= low) & (gram < high)
+                    row, some = grams.row_numbers(share)[use], gram[use]
+                    place, hit = _places(keys, some)
                     found, of = place[hit], row[hit]
-                    own[1] += np.bincount(of, single[found], size).astype(np.int64)
-                    own[2] += np.bincount(of, bases[found], size)
-                    own[3] += np.bincount(of, values[found], size)
-                    tail.append(key[~hit])
+                    for i, x in enumerate((bases[found] > 0, bases[found], values[found]), 1):
+                        own[i] += np.bincount(of, x, size)
+                    tail.append(some[~hit])
                     tail_rows.append(row[~hit])
                 tail, tail_rows = np.concatenate(tail), np.concatenate(tail_rows)
-                ids = batch.column(0).slice(at, size)
-                sums = pa.StructArray.from_arrays(list(map(pa.array, own)), fields)
-                # A document's own row needs a key as well; any will do that spreads the rows.
-                spread = pa.array(grams.mix(np.arange(at, at + size, dtype=np.uint64)).view(np.int64))
-                yield pa.RecordBatch.from_arrays([ids, spread, sums], ["doc_id", "gram", "own"])
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(tail_rows)), pa.array(tail), pa.nulls(len(tail), sums.type)], ["doc_id", "gram", "own"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+                by = np.argsort(tail)
+                found = _dealt(tail[by], bits, {"doc": tail_rows[by], "gram": tail[by]})
+                n, ids = len(found["bucket"]), batch.column(0).slice(at, size)
+                yield pa.RecordBatch.from_pydict(found | {
+                    "block": np.full(n, block), "ids": pa.nulls(n, pa.list_(ids.type))} | {k: pa.nulls(n, pa.binary()) for k in _SUMS})
+                # What is known of the documents already goes along, to any bucket.
+                ends = np.array([0, size])
+                yield pa.RecordBatch.from_pydict(
+                    {"bucket": pa.array([block % (1 << bits)], pa.int32())} | _blocks(ends, {"doc": np.arange(size)}) | {
+                        "gram": pa.nulls(1, pa.binary()), "block": [block],
+                        "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)} | _blocks(ends, dict(zip(_SUMS, own, strict=True))))
+                block += 1
+
+    def met(asked: pa.Table, known: pa.Table) -> pa.Table:
+        own = asked.filter(asked["ids"].is_valid()).select(["block", "ids", "doc", *_SUMS])
+        asked = asked.filter(asked["ids"].is_null())
+        keys, value, base = _entries(known)
+        row = np.repeat(np.arange(len(asked)), pc.binary_length(asked["doc"]).to_numpy() // 4)
+        place, hit = _places(keys, _values(asked, "gram"))
+        place = place[hit]
+        to, of = np.unique(row[hit] << 32 | _values(asked, "doc")[hit], return_inverse=True)
+        sums = [np.zeros(len(to))] + [np.bincount(of, x, len(to)) for x in (base[place] > 0, base[place], value[place])]
+        found = _blocks(np.searchsorted(to >> 32, np.arange(len(asked) + 1)),
+                        {"doc": to & 0xFFFFFFFF} | dict(zip(_SUMS, sums, strict=True)))
+        return pa.concat_tables([own, pa.table(
+            {"block": asked["block"], "ids": pa.nulls(len(asked), own["ids"].type)} | found).cast(own.schema)])
+
+    def added(rows: pa.Table) -> pa.Table:
+        ids, doc = rows["ids"].combine_chunks().flatten(), _values(rows, "doc")
+        return pa.table({"doc_id": ids} | {k: np.bincount(doc, _values(rows, k), len(ids)) for k in _SUMS})
+
+    known = model.table.select("bucket", "gram", "value", "base")
     found = None
     for k in range(parts):
-        asked = documents.filter(part == k).select("doc_id", "text").mapInArrow(
-            rows, f"doc_id {kind}, gram long, own struct<tokens:long,known:long,base:double,value:double>")
-        scored = stored(_summed(asked, model), "text-scores")
+        rows = documents.select("doc_id", "text").mapInArrow(
+            partial(asked, k=k), f"bucket int, doc binary, gram binary, block long, ids array<{kind}>, {_schema(_SUMS)}")
+        scored = (rows.groupBy("bucket").cogroup(known.filter(F.floor(F.col("bucket") * parts / 2**bits) == k).groupBy("bucket"))
+                  .applyInArrow(met, f"block long, ids array<{kind}>, doc binary, {_schema(_SUMS)}")
+                  .groupBy("block").applyInArrow(added, f"doc_id {kind}, " + ", ".join(f"{k} double" for k in _SUMS)))
+        with setting(documents.sparkSession, BATCH_BYTES, _BATCH):
+            scored = stored(scored, "text-scores")
         found = found.unionByName(scored) if found else scored
-    return found
-
-
-def _summed(asked: DataFrame, model: KatzModel) -> DataFrame:
-    """Scores from each document's own sums and its n-grams (doc_id, gram, own) still to be looked up."""
-    single = F.col("length") == 1
-    joined = asked.join(model.table.select("gram", "value", F.when(single, F.log10(F.col("n") + 1)).alias("base")), "gram", "left")
-    own = F.col("own").isNotNull()
-    # n-grams missing from the model add nothing; without them, few rows are left to sum.
-    total = joined.filter(own | F.col("value").isNotNull()).groupBy("doc_id").agg(
-        F.sum("own.tokens").alias("n_tokens"),
-        F.sum(F.when(own, F.col("own.known")).when(F.col("base").isNotNull(), 1).otherwise(0)).alias("n_known"),
-        F.sum(F.when(own, F.col("own.base")).otherwise(F.coalesce("base", F.lit(0.0)))).alias("base"),
-        F.sum(F.when(own, F.col("own.value")).otherwise(F.coalesce("value", F.lit(0.0)))).alias("value"))
-    return total.select(
-        "doc_id", "n_tokens", "n_known",
-        (F.col("base") - F.col("n_tokens") * math.log10(model.tokens + model.vocabulary + 1)).alias("base_score"),
-        (F.col("value") + (F.col("n_tokens") - F.col("n_known")) * model.unknown).alias("score"))
+    found = found.groupBy("doc_id").agg(*(F.sum(k).alias(k) for k in _SUMS))
+    n_tokens, n_known = F.col("tokens").cast("long"), F.col("known").cast("long")
+    return found.select(
+        "doc_id", n_tokens.alias("n_tokens"), n_known.alias("n_known"),
+        (F.col("base_sum") - n_tokens * math.log10(model.tokens + model.vocabulary + 1)).alias("base_score"),
+        (F.col("value_sum") + (n_tokens - n_known) * model.unknown).alias("score"))

@@ -83,6 +83,28 @@ def test_language_model_equals_the_recursion_and_sums_to_one(spark, docs, texts)
         assert got[i].score == pytest.approx(want, rel=1e-6) and got[i].n_tokens == len(seq)
 
 
+def test_language_model_of_three_words_does_not_depend_on_what_is_frequent(spark, docs):
+    model = katz.train(docs, order=3, frequent=30)
+    vocabulary = sorted({w.decode() for r in docs.collect() for w in words(r.text)})
+    start = docs.filter("doc_id = 3").first().text.split()[:2]
+    asked = [" ".join(start), *(" ".join([*start, w]) for w in [*vocabulary, "never", "seen"])]
+    table = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    whole = {r.doc_id: r.score for r in katz.score(table, model, frequent=20).collect()}
+    other = {r.doc_id: r.score for r in katz.score(table, katz.train(docs, order=3)).collect()}
+    assert whole == pytest.approx(other, rel=1e-6) and len(whole) == len(asked)
+
+
+def test_word_pairs_are_kept_in_few_rows(spark, docs, texts):
+    model = katz.train(docs, frequent=20)
+    distinct = {p for t in texts for p in zip([*words(t), "END"], [*words(t), "END"][1:])}
+    assert model.table.count() < len(distinct) / 10
+    got = {r.doc_id: r.score for r in katz.score(docs, model).collect()}
+    p, _ = katz_by_hand(texts, 1, 5)
+    for i, t in enumerate(texts):
+        seq = [*words(t), "END"]
+        assert got[i] == pytest.approx(sum(math.log10(p(w, v)) for v, w in zip([None, *seq], seq)), rel=1e-6)
+
+
 def test_document_scores_use_word_pairs_seen_once(spark, docs, texts, tmp_path):
     docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
