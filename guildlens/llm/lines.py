@@ -39,11 +39,15 @@ def _bare(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\n"))
 
 
+def _bare_lines() -> Column:
+    """The lines of ``text`` without outer blanks, to be split once however often they are used."""
+    return F.explode(F.array(F.transform(split_lines(F.col("text")), _bare))).alias("bare")
+
+
 def _with_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, key, bare, hashes): lines without outer blanks, and their hashes."""
     return (documents.filter("text is not null")
-            .select("doc_id", F.xxhash64("doc_id", "text").alias("key"),
-                    F.explode(F.array(F.transform(split_lines(F.col("text")), _bare))).alias("bare"))
+            .select("doc_id", F.xxhash64("doc_id", "text").alias("key"), _bare_lines())
             .select("doc_id", "key", "bare", F.explode(F.array(F.transform("bare", lambda line: F.xxhash64(line)))).alias("hashes")))
 
 
@@ -117,8 +121,10 @@ def repeated(documents: DataFrame) -> DataFrame:
     asked = spans.unionByName(spans.select(
         F.col("from_key").alias("key"), F.col("from_lo").alias("lo"), (F.col("hi") - F.col("lo") + F.col("from_lo")).alias("hi")
     ).distinct(), allowMissingColumns=True)
-    text = (_with_lines(documents).select("key", "bare")
+    # Only documents with spans are split again.
+    text = (documents.filter("text is not null").select(F.xxhash64("doc_id", "text").alias("key"), "text")
             .join(asked.groupBy("key").agg(F.collect_set(F.struct("lo", "hi", "from_key", "from_lo")).alias("spans")), "key")
+            .select("key", "spans", _bare_lines())
             .select("key", "bare", F.explode("spans").alias("s"))
             .select("key", "s.*", F.slice("bare", F.col("s.lo") + 1, F.col("s.hi") - F.col("s.lo")).alias("lines"),
                     (F.col("s.hi") - F.col("s.lo")).alias("size")))

@@ -251,6 +251,11 @@ def test_repeated_passage_of_very_short_lines_is_found(spark):
     assert got == {0: passage.join(made_up[0]), 1: "".join(made_up[1])}
 
 
+def test_lines_are_not_hashed_again_to_compare_passages(docs):
+    plan = lines.repeated(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction(xxhash64(" not in plan
+
+
 def test_lines_that_are_equal_by_chance_near_a_repeat_stay(spark):
     rnd = random.Random(8)
     line = lambda n: prose(rnd, n).capitalize() + ". "
