@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import itertools
-import os
+import weakref
 from array import array
 from collections.abc import Iterator
 
@@ -25,10 +25,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .tokens import PIECES
-from .words import Recent, blocks, parts
+from .words import Recent, slices, spaced_words
 
 NEVER = 1 << 62
 ROWS = 500  # decoded at once
+WORDS = 1 << 20  # encoded at once
+KEPT_WORDS = 80_000
+KEPT = weakref.WeakKeyDictionary()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,9 +52,41 @@ class Vocabulary:
         for token, rank in ranks.items():
             self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
         self.finder.make_automaton()
+        self.shorter = {}  # the longest other token that a token begins with
+        for token, rank in ranks.items():
+            self.shorter[rank] = next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
         self._edges: dict[int, tuple | None] = {}
         self.fits = Fits(self)
 
+    def split(self, data: bytes) -> list[int]:
+        """The tokens of one piece of text, looking only at prefixes that its tokens may end with.
+
+        From each prefix the longest token that fits goes on. If none leads to
+        the end, the prefix is given up for good, as its tokens are the only ones it has.
+        """
+        text, at, found, given_up = data.decode("latin-1"), 0, [-1], set()
+        fits, shorter, sizes = self.fits, self.shorter, self.sizes
+        while at < len(text):
+            token = None
+            for end, (token, size) in self.finder.iter_long(text, at):
+                if end + 1 - size != at or end + 1 in given_up or not fits[found[-1] << 32 | token]:
+                    break
+                found.append(token)
+                at = end + 1
+            if at == len(text):
+                break
+            if token is None or end + 1 - size != at:
+                raise ValueError(f"no token for byte {data[at]}")
+            while token is None or at + sizes[token] in given_up or not fits[found[-1] << 32 | token]:
+                if token is None:
+                    given_up.add(at)
+                    token = found.pop()
+                    at -= sizes[token]
+                token = shorter[token]
+            found.append(token)
+            at += sizes[token]
+        return found[1:]
+
     def edges(self, rank: int) -> tuple[list, list] | None:
         """What stood at the token's end and at its start while it was merged, newest first.
 
@@ -137,14 +172,6 @@ class Prefixes:
         self._data += more.decode("latin-1")
         self._extend(len(self._data))
 
-    def become(self, data: bytes) -> None:
-        """Hold other bytes; what they begin with in common is not encoded again."""
-        text = data.decode("latin-1")
-        same = len(os.path.commonprefix([text, self._data]))
-        self._data = text
-        del self.last[same + 1:]
-        self._extend(len(text))
-
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in the place of data[start:stop]; return how many prefixes were encoded again.
 
@@ -173,14 +200,47 @@ class Prefixes:
 
 
 def piece_ids(vocabulary: Vocabulary, pieces: list[str]) -> Iterator[bytes]:
-    """The ids (int32 bytes) of each piece; sorted pieces share the work on common beginnings."""
-    grown = Prefixes(vocabulary)
+    """The ids (int32 bytes) of each piece."""
     for piece in pieces:
         data = piece.encode()
         whole = vocabulary.ranks.get(data)
-        if whole is None:
-            grown.become(data)
-        yield (grown.ids() if whole is None else array("i", [whole])).tobytes()
+        yield array("i", vocabulary.split(data) if whole is None else [whole]).tobytes()
+
+
+class WordIds:
+    """The ids of texts, put together from those of their words; a word that returns is not split or encoded again."""
+
+    def __init__(self, vocabulary: Vocabulary, split: str):
+        self.find = regex.compile(split).findall
+        self.pieces = Recent(lambda pieces: piece_ids(vocabulary, pieces), KEPT_WORDS)
+        self.words = Recent(self._encode, KEPT_WORDS)
+
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        found = list(map(self.find, words))
+        known = self.pieces.of(set(itertools.chain.from_iterable(found)))
+        return (b"".join(map(known.__getitem__, pieces)) for pieces in found)
+
+    def of_texts(self, texts: pa.LargeStringArray) -> pa.ListArray:
+        words, rows = spaced_words(texts)
+        found, ends = [], [np.zeros(1, np.int64)]
+        for at in range(0, len(words), WORDS):
+            part = words[at:at + WORDS].dictionary_encode()
+            own = part.dictionary.to_numpy(zero_copy_only=False).tolist()
+            known = self.words.of(set(own))
+            ids = pa.array([known[word] for word in own], pa.large_binary()).take(part.indices)
+            places = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)
+            found.append(np.frombuffer(ids.buffers()[2] or b"", np.int32, places[-1] // 4))
+            ends.append(ends[-1][-1] + places[1:] // 4)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends)[rows], pa.int32()),
+                                        pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+
+
+def word_ids(ranks: Broadcast, split: str) -> WordIds:
+    """The encoder for a vocabulary, kept for a worker's next tasks for as long as Spark keeps the vocabulary there."""
+    kept = KEPT.setdefault(ranks, {})
+    if split not in kept:
+        kept[split] = WordIds(Vocabulary(ranks.value), split)
+    return kept[split]
 
 
 def shared_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -197,18 +257,10 @@ def encode(text: Column, ranks: Broadcast, split: str = PIECES) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, find = Vocabulary(ranks.value), regex.compile(split).findall
-        recent = Recent(lambda pieces: piece_ids(vocabulary, pieces))
-        for texts in itertools.chain.from_iterable(map(blocks, columns)):
-            found, ends = [], [0]
-            for text in texts:
-                size = 0
-                for k, part in enumerate(parts(text)):
-                    pieces = find(" " + part if k else part)
-                    found.append(b"".join(map(recent.of(set(pieces)).__getitem__, pieces)))
-                    size += len(found[-1]) // 4
-                ends.append(ends[-1] + size)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        words = word_ids(ranks, split)
+        for column in columns:
+            texts = column.cast(pa.large_string()).fill_null("")
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(words.of_texts, slices(texts))])
 
     return ids(text)
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -75,6 +76,24 @@ def test_appends_and_edits_equal_encoding_anew():
     assert long.ids() == prefix_bpe.Prefixes(vocabulary, long.data).ids()
 
 
+def test_a_word_that_returns_is_not_split_again():
+    words = prefix_bpe.WordIds(prefix_bpe.Vocabulary(prefix_bpe.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")), PIECES)
+    asked, find = [], words.find
+    words.find = lambda word: asked.append(word) or find(word)
+    for _ in range(2):
+        ids = words.of_texts(pa.array(["made up, made  up, made up,", "", " up, made"], pa.large_string()))
+    assert sorted(asked) == [" made", " made  up,", " up,", "made"]
+    assert [len(x) > 0 for x in ids.to_pylist()] == [True, False, True]
+
+
+def test_longest_tokens_first_lead_to_the_same_tokens():
+    vocabulary, rnd = prefix_bpe.Vocabulary(prefix_bpe.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")), random.Random(4)
+    tokens = list(vocabulary.ranks)
+    for n in range(2000):
+        data = b"".join(rnd.choices(tokens, k=n % 7)) if n % 2 else bytes(rnd.choices(b"abenst", k=n % 40))
+        assert vocabulary.split(data) == list(prefix_bpe.Prefixes(vocabulary, data).ids())
+
+
 def rearranged(text, h, rate=100, suffix_first=50):
     lines = re.findall(r"[^\n]*\n|[^\n]+", text)
     a, b = sorted(x % (len(lines) + 1) for x in h[:2])
