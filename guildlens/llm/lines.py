@@ -97,9 +97,8 @@ def runs(documents: DataFrame) -> DataFrame:
             F.xxhash64(F.slice("hashes", i + 1, n)))
 
     sized = _with_lines(documents).select("doc_id", "key", "hashes", F.explode(F.array(F.transform("bare", size))).alias("sizes"))
-    found = F.transform("sizes", lambda n, i: F.struct(n.alias("size"), run(n, i).alias("run")))
-    return (sized.select("doc_id", "key", F.posexplode(found).alias("start", "r"))
-            .filter("r.size IS NOT NULL").select("doc_id", "key", "start", "r.size", "r.run"))
+    return (sized.select("doc_id", "key", "hashes", F.posexplode("sizes").alias("start", "size")).filter("size IS NOT NULL")
+            .select("doc_id", "key", "start", "size", run(F.col("size"), F.col("start")).alias("run")))
 
 
 def repeated(documents: DataFrame) -> DataFrame:

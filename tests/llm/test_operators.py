@@ -256,6 +256,11 @@ def test_lines_are_not_hashed_again_to_compare_passages(docs):
     assert "lambdafunction(xxhash64(" not in plan
 
 
+def test_runs_are_hashed_in_compiled_code(docs):
+    plan = lines.runs(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode(sizes" in plan and "xxhash64(slice" in plan.split("Generate")[0]
+
+
 def test_lines_that_are_equal_by_chance_near_a_repeat_stay(spark):
     rnd = random.Random(8)
     line = lambda n: prose(rnd, n).capitalize() + ". "
